@@ -339,3 +339,32 @@ def run_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_summaries(spark: SparkSession, folder: str) -> DataFrame:
     return runs.run_summaries(Market(spark, folder).run_log)
+
+
+# jobs that write tables
+def ingest_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the batch ingest into a fresh store and return the resulting price table."""
+    from barlake.plans.pipeline import run_ingest
+    from barlake.session import work_dir
+
+    price_store = run_ingest(spark, folder, work_dir(spark, "ingest"))
+    return price_store.read_prices(spark)
+
+
+def refresh_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Indicators recomputed where the feed changed prices, merged into the metrics table.
+
+    Returns the refreshed rows: each changed ticker from its earliest changed
+    date onward.
+    """
+    from barlake.plans.pipeline import changed_keys, refresh_metrics as refresh
+    from barlake.plans.pipeline import PriceStore, seed_store, apply_feed
+    from barlake.session import work_dir
+
+    m = Market(spark, folder)
+    changed = changed_keys(m.stored, m.winners)
+    refreshed = refresh(m.prices, changed)
+    price_store = PriceStore(work_dir(spark, "refresh"))
+    seed_store(spark, price_store, m.stored)
+    apply_feed(spark, price_store, m.feed, m.batches)
+    return refreshed

@@ -21,12 +21,22 @@ with ``rows * n_tickers``.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+try:
+    from pyspark import cloudpickle
+
+    # Ship the grouped-map function with its code, so Python workers need not
+    # have this package on their path.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+except (ImportError, AttributeError):
+    pass
+
 BENCHMARK = "^TMX"
 
 # Relative size below which a variance counts as zero (a constant series),
