@@ -72,11 +72,12 @@ def any_differs(left: str, right: str, columns: list[str]) -> Column:
     )
 
 
-def utc_text(ts: str | Column, fmt: str) -> Column:
-    """Format a timestamp as wall-clock text in UTC, whatever the session time zone."""
-    return F.date_format(F.to_utc_timestamp(col(ts), F.current_timezone()), fmt)
+def utc_wall_clock(ts: str | Column) -> Column:
+    """A timestamp's UTC wall-clock time as a time-zone-free timestamp."""
+    local = col(ts).cast("timestamp_ntz")
+    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), local)
 
 
-def utc_day(ts: str | Column) -> Column:
-    """The UTC calendar day of a timestamp, whatever the session time zone."""
-    return F.to_date(F.to_utc_timestamp(col(ts), F.current_timezone()))
+def utc_text(ts: str | Column, fmt: str) -> Column:
+    """Format a timestamp as wall-clock text in UTC, whatever the session time zone."""
+    return F.date_format(utc_wall_clock(ts), fmt)

@@ -146,8 +146,9 @@ def candles(prices: DataFrame, n: int = 60) -> DataFrame:
 
 def stale_tickers(dates: DataFrame) -> DataFrame:
     """Tickers whose latest bar is older than the newest bar of any ticker."""
-    newest = dates.agg(F.max("max_date").alias("newest"))
-    return dates.crossJoin(newest).filter(F.col("max_date") < F.col("newest")).select(
+    # one row per ticker, so the overall maximum is taken over a small table
+    newest = F.max("max_date").over(Window.partitionBy())
+    return dates.withColumn("newest", newest).filter(F.col("max_date") < F.col("newest")).select(
         "ticker", "max_date", F.datediff("newest", "max_date").alias("days_behind")
     )
 
