@@ -234,3 +234,200 @@ FROM feed_batches i JOIN feed_batches j
  AND j.landed_at < i.landed_at
 GROUP BY ALL
 """
+
+READ_BARS_SQL = _BASE + """
+SELECT ticker, date, open, high, low, close, adj_close, volume FROM prices
+WHERE date >= DATE '2026-01-01' - INTERVAL 90 DAY AND date < DATE '2026-01-01'
+"""
+
+MOVING_AVERAGES_SQL = _BASE + "SELECT ticker, date, close, sma_10, sma_50, sma_200 FROM joined"
+
+CANDLES_SQL = _BASE + """
+SELECT ticker, date, open, high, low, close,
+  CASE WHEN open IS NULL THEN NULL ELSE close >= open END AS bullish,
+  abs(close - open) AS body_height,
+  CASE WHEN open IS NULL THEN NULL ELSE least(open, close) END AS body_bottom,
+  low AS wick_low, high AS wick_high
+FROM prices QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY date DESC) <= 60
+"""
+
+STALE_TICKERS_SQL = _BASE + """
+SELECT ticker, max_date, CAST(newest - max_date AS INTEGER) AS days_behind
+FROM (SELECT ticker, max(date) AS max_date FROM prices GROUP BY ticker),
+     (SELECT max(date) AS newest FROM prices)
+WHERE max_date < newest
+"""
+
+BATCH_AUDIT_SQL = _BASE + """,
+status AS (
+  SELECT r.batch_id, r.ticker,
+    CASE WHEN s.invalid THEN 'PARSE_ERROR' WHEN COALESCE(s.n_rows, 0) = 0 THEN 'NO_DATA' ELSE 'OK' END AS status
+  FROM (SELECT DISTINCT batch_id, unnest(requested) AS ticker FROM feed_batches) r
+  LEFT JOIN (SELECT batch_id, ticker,
+               count(DISTINCT date) FILTER (close IS NOT NULL AND NOT (lower(close::VARCHAR) LIKE '%nan')) AS n_rows,
+               bool_or(day IS NULL) AS invalid
+             FROM feed GROUP BY batch_id, ticker) s USING (batch_id, ticker)
+),
+n AS (SELECT batch_id, count(*) AS n FROM clean_bars GROUP BY batch_id),
+bad_batches AS (SELECT batch_id, bool_or(status <> 'OK') AS some_bad FROM status GROUP BY batch_id)
+SELECT b.batch_id AS run_id, b.requested_at AS run_at, array_to_string(b.requested, ',') AS tickers,
+  COALESCE(n.n, 0) AS rows_fetched, COALESCE(n.n, 0) AS rows_inserted,
+  CASE WHEN COALESCE(n.n, 0) = 0 THEN 'FAILED' WHEN COALESCE(bb.some_bad, false) THEN 'PARTIAL' ELSE 'SUCCESS' END AS status,
+  CASE WHEN COALESCE(n.n, 0) = 0 THEN 'No data fetched for any ticker' END AS error_msg,
+  COALESCE(n.n, 0) > 0 AND NOT COALESCE(bb.some_bad, false) AS run_ok
+FROM feed_batches b LEFT JOIN n USING (batch_id) LEFT JOIN bad_batches bb USING (batch_id)
+"""
+
+LATE_CORRECTIONS_SQL = _BASE + """
+SELECT s.ticker, s.date, w.batch_id, s.open AS old_open, w.open AS new_open, s.close AS old_close,
+  w.close AS new_close, s.adj_close AS old_adj_close, w.adj_close AS new_adj_close,
+  s.volume AS old_volume, w.volume AS new_volume
+FROM stored_prices s JOIN winners w USING (ticker, date)
+WHERE w.open IS DISTINCT FROM s.open OR w.high IS DISTINCT FROM s.high OR w.low IS DISTINCT FROM s.low
+   OR w.close IS DISTINCT FROM s.close OR w.adj_close IS DISTINCT FROM s.adj_close
+   OR w.volume IS DISTINCT FROM s.volume
+"""
+
+RESTATED_BAR_COUNTS_SQL = _BASE + """,
+versions AS (
+  SELECT ticker, date, batch_id, open, high, low, close, adj_close, volume, requested_at AS o1, batch_id AS o2 FROM delivered
+  UNION ALL
+  SELECT ticker, date, NULL, open, high, low, close, adj_close, volume, NULL, NULL FROM stored_prices
+),
+cmp AS (
+  SELECT batch_id,
+    lag(1) OVER w AS has_prev,
+    (lag(open) OVER w IS DISTINCT FROM open OR lag(high) OVER w IS DISTINCT FROM high
+     OR lag(low) OVER w IS DISTINCT FROM low OR lag(close) OVER w IS DISTINCT FROM close
+     OR lag(adj_close) OVER w IS DISTINCT FROM adj_close OR lag(volume) OVER w IS DISTINCT FROM volume) AS differs
+  FROM versions
+  WINDOW w AS (PARTITION BY ticker, date ORDER BY o1 ASC NULLS FIRST, o2 ASC NULLS FIRST)
+),
+c AS (
+  SELECT batch_id, count(*) AS n_delivered, count(*) FILTER (has_prev IS NULL) AS n_new,
+    count(*) FILTER (has_prev IS NOT NULL AND differs) AS n_restated,
+    count(*) FILTER (has_prev IS NOT NULL AND NOT differs) AS n_same
+  FROM cmp WHERE batch_id IS NOT NULL GROUP BY batch_id
+)
+SELECT b.batch_id, COALESCE(n_delivered, 0) AS n_delivered, COALESCE(n_new, 0) AS n_new,
+  COALESCE(n_restated, 0) AS n_restated, COALESCE(n_same, 0) AS n_same
+FROM feed_batches b LEFT JOIN c USING (batch_id)
+"""
+
+FEED_COVERAGE_SQL = (
+    "SELECT ticker, count(*) AS n_requests, count(*) FILTER (status = 'PARSE_ERROR') AS n_parse_errors, "
+    "max(requested_at) AS last_requested FROM (" + TICKER_STATUS_SQL + ") st JOIN feed_batches USING (batch_id) "
+    "GROUP BY ticker HAVING count(*) FILTER (status = 'OK') = 0"
+)
+
+PERIOD_SUMMARY_SQL = _BASE + """
+SELECT ticker, annualised_return_pct, avg_rsi, period_low, period_high, trading_days,
+  CAST(row_number() OVER (ORDER BY annualised_return_pct DESC NULLS FIRST, ticker) AS INTEGER) AS rank
+FROM (SELECT ticker, round(avg(daily_return) * 252 * 100, 2) AS annualised_return_pct,
+        round(avg(rsi_14), 1) AS avg_rsi, round(min(close), 2) AS period_low, round(max(close), 2) AS period_high,
+        count(*) AS trading_days
+      FROM joined WHERE close IS NOT NULL GROUP BY ticker)
+"""
+
+GAINERS_LOSERS_SQL = _BASE + """
+SELECT ticker, round(close, 2) AS close, round(daily_return * 100, 2) AS change_pct, round(rsi_14, 1) AS rsi,
+  CASE WHEN round(daily_return * 100, 2) >= 0 THEN 'UP' ELSE 'DOWN' END AS direction,
+  CAST(row_number() OVER (ORDER BY daily_return DESC, ticker) AS INTEGER) AS rank
+FROM latest JOIN metrics USING (ticker, date) WHERE daily_return IS NOT NULL
+"""
+
+RECENT_RUNS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY run_at DESC, run_id) AS INTEGER) AS rank, run_id, run_at, status,
+  rows_fetched, rows_inserted, error_msg, COALESCE(status = 'SUCCESS', false) AS run_ok
+FROM run_log ORDER BY run_at DESC, run_id LIMIT 20
+"""
+
+BENCHMARK_BETA_SQL = _BASE + """
+SELECT m.ticker, count(*) AS n_dates,
+  CASE WHEN count(*) >= 2 AND var_samp(b.daily_return) <> 0
+       THEN covar_samp(m.daily_return, b.daily_return) / var_samp(b.daily_return) END AS beta,
+  CASE WHEN count(*) >= 2 AND stddev_samp(b.daily_return) <> 0 AND stddev_samp(m.daily_return) <> 0
+       THEN corr(m.daily_return, b.daily_return) END AS corr
+FROM metrics m JOIN metrics b ON b.ticker = '^TMX' AND b.date = m.date
+WHERE m.ticker <> '^TMX' AND m.daily_return IS NOT NULL AND b.daily_return IS NOT NULL
+GROUP BY m.ticker
+"""
+
+_SIGNAL_ROWS = """,
+sig0 AS (
+  SELECT ticker, date, close, sma_10, sma_50, round(sma_10, 8) > round(sma_50, 8) AS above
+  FROM joined WHERE sma_10 IS NOT NULL AND sma_50 IS NOT NULL
+),
+sig AS (
+  SELECT *, CASE WHEN above AND NOT lag(above) OVER w THEN 'BUY'
+                 WHEN NOT above AND lag(above) OVER w THEN 'SELL' END AS signal,
+    above <> lag(above) OVER w AS crossed
+  FROM sig0 WINDOW w AS (PARTITION BY ticker ORDER BY date)
+)
+"""
+
+CROSSOVER_SIGNALS_SQL = _BASE + _SIGNAL_ROWS + "SELECT ticker, date, close, sma_10, sma_50, above, signal FROM sig"
+
+CROSSING_FLAGS_SQL = _BASE + _SIGNAL_ROWS + "SELECT ticker, date, above, crossed FROM sig"
+
+SIGNAL_COUNTS_SQL = _BASE + _SIGNAL_ROWS + """
+SELECT t.ticker, COALESCE(n_buy, 0) AS n_buy, COALESCE(n_sell, 0) AS n_sell
+FROM (SELECT DISTINCT ticker FROM prices) t
+LEFT JOIN (SELECT ticker, count(*) FILTER (signal = 'BUY') AS n_buy, count(*) FILTER (signal = 'SELL') AS n_sell
+           FROM sig GROUP BY ticker) c USING (ticker)
+"""
+
+ACTIVE_SIGNALS_SQL = _BASE + _SIGNAL_ROWS + """
+SELECT ticker, date, signal FROM sig WHERE signal IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY date DESC) = 1
+"""
+
+_SNAPSHOT_ROWS = """,
+snap AS (
+  SELECT ticker, date, round(close, 2) AS close, round(daily_return * 100, 2) AS daily_ret_pct,
+    round(sma_10, 2) AS sma_10, round(sma_50, 2) AS sma_50, round(rsi_14, 1) AS rsi_14,
+    round(volatility_30d * 100, 2) AS vol_30d_pct,
+    CASE WHEN round(rsi_14, 1) >= 70 THEN 'OVERBOUGHT' WHEN round(rsi_14, 1) <= 30 THEN 'OVERSOLD' ELSE 'NONE' END AS rsi_zone,
+    CASE WHEN round(daily_return * 100, 2) >= 0 THEN 'UP' ELSE 'DOWN' END AS direction
+  FROM latest LEFT JOIN metrics USING (ticker, date)
+),
+members AS (
+  SELECT list_id, min(trim(list_name)) AS list_name, upper(trim(ticker)) AS ticker, min(added_at) AS added_at
+  FROM watchlists WHERE removed_at IS NULL GROUP BY list_id, upper(trim(ticker))
+)
+"""
+
+RSI_ZONE_COUNTS_SQL = _BASE + _SNAPSHOT_ROWS + """
+SELECT z.rsi_zone, COALESCE(n, 0) AS n
+FROM (VALUES ('OVERBOUGHT'), ('OVERSOLD'), ('NONE')) z(rsi_zone)
+LEFT JOIN (SELECT rsi_zone, count(*) AS n FROM snap GROUP BY rsi_zone) c USING (rsi_zone)
+"""
+
+WATCHLIST_SNAPSHOT_SQL = _BASE + _SNAPSHOT_ROWS + """
+SELECT m.list_id, m.list_name, s.* FROM members m JOIN snap s USING (ticker)
+"""
+
+UNIVERSE_BARS_SQL = _BASE + """
+SELECT * FROM prices WHERE ticker IN (SELECT upper(trim(ticker)) FROM watchlists WHERE removed_at IS NULL)
+"""
+
+WATCHLIST_PERFORMANCE_SQL = _BASE + """,
+members AS (SELECT DISTINCT list_id, upper(trim(ticker)) AS ticker FROM watchlists WHERE removed_at IS NULL),
+daily AS (
+  SELECT list_id, date, count(*) AS n_members, avg(daily_return) AS list_return
+  FROM metrics JOIN members USING (ticker) WHERE daily_return IS NOT NULL GROUP BY list_id, date
+)
+SELECT list_id, date, n_members, list_return,
+  exp(sum(ln(1 + list_return)) OVER (PARTITION BY list_id ORDER BY date
+      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS growth
+FROM daily
+"""
+
+ADJUSTED_METRICS_SQL = _BASE.replace(
+    "FROM prices\n),\nm1", "FROM (SELECT ticker, date, adj_close AS close, volume FROM prices)\n),\nm1"
+) + "SELECT * FROM metrics"
+
+LOOKBACK_METRICS_SQL = _BASE.replace(
+    "FROM prices\n),\nm1",
+    "FROM prices WHERE date >= DATE '2026-01-01' - INTERVAL 90 DAY AND date < DATE '2026-01-01'\n),\nm1",
+) + "SELECT * FROM metrics"
