@@ -6,13 +6,13 @@ trusted (the vendor mixed up the layout for that ticker).  Rows of accepted
 tickers lose NaN values, rows without a close are dropped, and exact repeats
 count once.
 
-Everything is keyed by ``(batch_id, ticker)`` first, so one shuffle on that key
-serves the validity check, the de-duplication and the per-batch counts.
+The validity check aggregates only the unreadable rows, which are rare, and
+joins that small set back; the feed is shuffled once, for de-duplication.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.columns import nan_to_null, parse_day, volume_to_long
@@ -21,26 +21,32 @@ from barlake.schemas import PRICE_VALUES
 _GROUP = ["batch_id", "ticker"]
 
 
-def _with_validity(feed: DataFrame) -> DataFrame:
-    """Add the parsed ``day`` and whether the row's (batch, ticker) has any unreadable date."""
-    day = parse_day("date")
-    bad_group = F.max(day.isNull()).over(Window.partitionBy(*_GROUP))
-    return feed.withColumn("day", day).withColumn("group_invalid", bad_group)
+def unreadable_groups(feed: DataFrame) -> DataFrame:
+    """(batch_id, ticker) groups with at least one unreadable date text.
 
+    Only the rare bad rows are aggregated, so the result is tiny and is
+    broadcast back to the feed by adaptive execution: the feed itself is not
+    shuffled to validate it.
+    """
+    return feed.filter(parse_day("date").isNull()).select(*_GROUP).distinct()
+
+
+def clean_bars(feed: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Typed, cleaned bars: one row per (batch_id, ticker, date) of the accepted rows.
 
-def clean_bars(feed: DataFrame) -> DataFrame:
-    """Typed, cleaned bars: one row per (batch_id, ticker, date) of the accepted rows."""
-    typed = _with_validity(feed).filter(~F.col("group_invalid"))
-    values = [nan_to_null(c).alias(c) for c in PRICE_VALUES]
-    cleaned = typed.select(
+    With ``dedupe=False`` exact repeats are kept; callers that rank deliveries
+    per (ticker, date) anyway use it to skip one shuffle.
+    """
+    accepted = feed.join(unreadable_groups(feed), _GROUP, "left_anti")
+    cleaned = accepted.select(
         "batch_id",
         "ticker",
-        F.col("day").alias("date"),
-        *values,
+        parse_day("date").alias("date"),
+        *[nan_to_null(c).alias(c) for c in PRICE_VALUES],
         volume_to_long("volume").alias("volume"),
         "landed_at",
     ).filter(F.col("close").isNotNull())
-    return cleaned.dropDuplicates(["batch_id", "ticker", "date"])
+    return cleaned.dropDuplicates(["batch_id", "ticker", "date"]) if dedupe else cleaned
 
 
 def quarantine_bars(feed: DataFrame) -> DataFrame:
@@ -49,7 +55,8 @@ def quarantine_bars(feed: DataFrame) -> DataFrame:
     ``PARSE_ERROR`` rejects every row of a (batch, ticker) with an unreadable
     date; ``NO_CLOSE`` rejects the remaining rows without a close.
     """
-    flagged = _with_validity(feed).select(
+    bad = unreadable_groups(feed).withColumn("group_invalid", F.lit(True))
+    flagged = feed.join(bad, _GROUP, "left").select(
         "batch_id",
         "ticker",
         F.col("date").alias("date_text"),

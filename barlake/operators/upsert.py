@@ -37,13 +37,25 @@ def latest_deliveries(delivered: DataFrame) -> DataFrame:
     )
 
 
-def apply_deliveries(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    """Final price table: each winner replaces the stored row entirely; nothing is deleted."""
-    new_rows = winners.select(
-        "ticker", "date", *BAR_VALUES, F.col("requested_at").alias("fetched_at")
+def apply_deliveries(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Final price table: the latest delivery of each key replaces the stored row entirely.
+
+    Stored rows and every delivery go through one ranking per (ticker, date):
+    deliveries by request order, the stored row last.  The landed feed is
+    scanned and shuffled once, and nothing is deleted.
+    """
+    candidates = delivered.select(
+        *KEY, *BAR_VALUES, F.col("requested_at").alias("fetched_at"),
+        F.col("requested_at").alias("_o1"), F.col("batch_id").alias("_o2"),
+    ).unionByName(
+        stored.select(
+            *KEY, *BAR_VALUES, "fetched_at",
+            F.lit(None).cast("timestamp").alias("_o1"), F.lit(None).cast("long").alias("_o2"),
+        )
     )
-    kept = stored.join(winners.select(*KEY), KEY, "left_anti")
-    return kept.select(*PRICE_COLUMNS).unionByName(new_rows)
+    w = Window.partitionBy(*KEY).orderBy(F.desc_nulls_last("_o1"), F.desc_nulls_last("_o2"))
+    ranked = candidates.withColumn("_rn", F.row_number().over(w))
+    return ranked.filter(F.col("_rn") == 1).select(*PRICE_COLUMNS)
 
 
 def classify_upserts(stored: DataFrame, winners: DataFrame) -> DataFrame:

@@ -67,14 +67,23 @@ class Market:
     def delivered(self) -> DataFrame:
         return upsert.with_request_order(self.clean, self.batches)
 
+    @cached_property
+    def candidates(self) -> DataFrame:
+        """Accepted deliveries with their request time, exact repeats not yet removed.
+
+        Ranking per (ticker, date) picks one of identical repeats anyway, so
+        the price path skips the de-duplication shuffle.
+        """
+        return upsert.with_request_order(feed_ops.clean_bars(self.feed, dedupe=False), self.batches)
+
     @cached_property
     def winners(self) -> DataFrame:
-        return upsert.latest_deliveries(self.delivered)
+        return upsert.latest_deliveries(self.candidates)
 
     @cached_property
     def prices(self) -> DataFrame:
         """The final price table after every landed batch is applied."""
-        return upsert.apply_deliveries(self.stored, self.winners)
+        return upsert.apply_deliveries(self.stored, self.candidates)
 
     # indicators and views
     @cached_property
