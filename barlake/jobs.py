@@ -354,17 +354,18 @@ def ingest_feed(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Indicators recomputed where the feed changed prices, merged into the metrics table.
 
-    Returns the refreshed rows: each changed ticker from its earliest changed
-    date onward.
+    The stored prices seed a fresh store; applying the feed refreshes the
+    metrics of each changed ticker from its earliest changed date onward
+    (earlier bars serve as context).  Returns those refreshed rows, read back
+    from the merged metrics table.
     """
-    from barlake.plans.pipeline import changed_keys, refresh_metrics as refresh
-    from barlake.plans.pipeline import PriceStore, seed_store, apply_feed
+    from barlake.plans.pipeline import PriceStore, apply_feed, seed_store
     from barlake.session import work_dir
 
     m = Market(spark, folder)
-    changed = changed_keys(m.stored, m.winners)
-    refreshed = refresh(m.prices, changed)
     price_store = PriceStore(work_dir(spark, "refresh"))
     seed_store(spark, price_store, m.stored)
-    apply_feed(spark, price_store, m.feed, m.batches)
-    return refreshed
+    changed = apply_feed(spark, price_store, m.feed, m.batches)
+    start = changed.groupBy("ticker").agg(F.min("date").alias("_from"))
+    merged = price_store.read_metrics(spark)
+    return merged.join(start, "ticker").filter(F.col("date") >= F.col("_from")).drop("_from")
