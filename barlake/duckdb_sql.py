@@ -431,3 +431,92 @@ LOOKBACK_METRICS_SQL = _BASE.replace(
     "FROM prices\n),\nm1",
     "FROM prices WHERE date >= DATE '2026-01-01' - INTERVAL 90 DAY AND date < DATE '2026-01-01'\n),\nm1",
 ) + "SELECT * FROM metrics"
+
+MAX_DRAWDOWN_SQL = _BASE + """,
+dd AS (
+  SELECT ticker, date, close,
+    max(close) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak
+  FROM prices
+),
+dd2 AS (SELECT *, CASE WHEN peak > 0 THEN 1 - close / peak END AS drawdown FROM dd),
+trough AS (
+  SELECT * FROM dd2 WHERE drawdown IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY drawdown DESC, date) = 1
+)
+SELECT t.ticker, t.drawdown AS max_drawdown,
+  (SELECT min(p.date) FROM prices p WHERE p.ticker = t.ticker AND p.date <= t.date AND p.close = t.peak) AS peak_date,
+  t.peak AS peak_close, t.date AS trough_date, t.close AS trough_close
+FROM trough t
+"""
+
+RECENT_SPIKES_SQL = VOLUME_SPIKES_SQL.replace(_BASE, _BASE + ", spikes AS (", 1) + """)
+SELECT ticker, date, close, volume,
+  CAST(row_number() OVER (PARTITION BY ticker ORDER BY date DESC) AS INTEGER) AS rank
+FROM spikes WHERE is_spike
+QUALIFY rank <= 5
+"""
+
+TOP_MOVERS_SQL = GAINERS_LOSERS_SQL.replace(_BASE, _BASE + ", board AS (", 1) + """)
+SELECT 'TOP' AS which, ticker, change_pct FROM board WHERE rank = 1
+UNION ALL
+SELECT 'BOTTOM', ticker, change_pct FROM board WHERE rank = (SELECT max(rank) FROM board)
+"""
+
+BEST_WORST_PERFORMERS_SQL = PERIOD_SUMMARY_SQL.replace(_BASE, _BASE + ", summary AS (", 1) + """)
+SELECT * FROM (SELECT 'BEST' AS which, ticker, annualised_return_pct FROM summary
+               WHERE annualised_return_pct IS NOT NULL ORDER BY annualised_return_pct DESC, ticker LIMIT 1)
+UNION ALL
+SELECT * FROM (SELECT 'WORST', ticker, annualised_return_pct FROM summary
+               WHERE annualised_return_pct IS NOT NULL ORDER BY annualised_return_pct, ticker LIMIT 1)
+"""
+
+RSI_GRID_SQL = _BASE + """,
+r AS (SELECT ticker, date, rsi_14 FROM metrics WHERE rsi_14 IS NOT NULL),
+grid AS (SELECT DISTINCT date FROM r ORDER BY date DESC LIMIT 60),
+on_grid AS (SELECT r.* FROM r JOIN grid USING (date))
+SELECT * FROM on_grid
+UNION ALL
+SELECT DISTINCT ticker, NULL::DATE, NULL::DOUBLE FROM r WHERE ticker NOT IN (SELECT ticker FROM on_grid)
+"""
+
+TOP_CORRELATED_PAIRS_SQL = RETURN_CORRELATION_SQL.replace(_BASE, _BASE + ", pairs AS (", 1) + """)
+SELECT ticker_a, ticker_b, corr, 1 AS rank FROM pairs WHERE corr IS NOT NULL
+ORDER BY corr DESC, ticker_a, ticker_b LIMIT 1
+"""
+
+ROLLING_BENCHMARK_CORRELATION_SQL = EXCESS_RETURNS_SQL.replace(_BASE, _BASE + ", ex AS (", 1) + """)
+SELECT ticker, date,
+  CASE WHEN count(*) OVER w = 30 AND stddev_samp(daily_return) OVER w <> 0 AND stddev_samp(benchmark_return) OVER w <> 0
+       THEN corr(daily_return, benchmark_return) OVER w END AS corr_30
+FROM ex
+WINDOW w AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)
+"""
+
+WATCHLIST_GAINERS_SQL = _BASE + _SNAPSHOT_ROWS + """,
+board AS (
+  SELECT ticker, round(close, 2) AS close, round(daily_return * 100, 2) AS change_pct, round(rsi_14, 1) AS rsi,
+    CASE WHEN round(daily_return * 100, 2) >= 0 THEN 'UP' ELSE 'DOWN' END AS direction, daily_return
+  FROM latest JOIN metrics USING (ticker, date) WHERE daily_return IS NOT NULL
+)
+SELECT m.list_id, b.ticker, b.close, b.change_pct, b.rsi, b.direction,
+  CAST(row_number() OVER (PARTITION BY m.list_id ORDER BY b.daily_return DESC, b.ticker) AS INTEGER) AS rank_in_list
+FROM members m JOIN board b USING (ticker)
+"""
+
+WATCHLIST_CORRELATION_SQL = RETURN_CORRELATION_SQL.replace(_BASE, _BASE + ", pairs AS (", 1) + """),
+members AS (SELECT DISTINCT list_id, upper(trim(ticker)) AS ticker FROM watchlists WHERE removed_at IS NULL)
+SELECT a.list_id, p.ticker_a, p.ticker_b, p.n_dates, p.corr
+FROM members a JOIN members b ON a.list_id = b.list_id AND a.ticker < b.ticker
+JOIN pairs p ON p.ticker_a = a.ticker AND p.ticker_b = b.ticker
+"""
+
+RUN_SUMMARIES_SQL = """
+SELECT run_id, run_at,
+  '[Price Ingest] ' || status || ' — ' || strftime(run_at AT TIME ZONE 'UTC', '%Y-%m-%d') AS subject,
+  'Date    : ' || strftime(run_at AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') || chr(10) ||
+  'Status  : ' || status || chr(10) ||
+  'Tickers : ' || replace(tickers, ',', ', ') || chr(10) ||
+  'Rows    : ' || CAST(rows_inserted AS VARCHAR) || chr(10) ||
+  'Error   : ' || CASE WHEN error_msg IS NULL OR error_msg = '' THEN 'None' ELSE error_msg END AS body
+FROM (SELECT DISTINCT * FROM run_log)
+"""
