@@ -52,13 +52,24 @@ def price_with_metrics(prices: DataFrame, metrics: DataFrame) -> DataFrame:
     )
 
 
-def read_bars(prices: DataFrame, as_of: str, lookback_days: int = 90) -> DataFrame:
-    """Bars in ``as_of - lookback_days <= date < as_of`` (the end is exclusive)."""
+def for_tickers(df: DataFrame, tickers) -> DataFrame:
+    """Restrict to a universe: a list of tickers, or a one-column DataFrame of them."""
+    if isinstance(tickers, DataFrame):
+        return df.join(tickers.select(F.col(tickers.columns[0]).alias("ticker")), "ticker", "left_semi")
+    return df.filter(F.col("ticker").isin(list(tickers)))
+
+
+def read_bars(prices: DataFrame, as_of: str, lookback_days: int = 90, tickers=None) -> DataFrame:
+    """Bars in ``as_of - lookback_days <= date < as_of`` (the end is exclusive).
+
+    The date range is a plain filter, so it reaches the Parquet scan.
+    """
     end = F.to_date(F.lit(as_of))
     window = (F.col("date") >= F.date_sub(end, lookback_days)) & (F.col("date") < end)
-    return prices.filter(window).select(
-        "ticker", "date", "open", "high", "low", "close", "adj_close", "volume"
-    )
+    rows = prices.filter(window)
+    if tickers is not None:
+        rows = for_tickers(rows, tickers)
+    return rows.select("ticker", "date", "open", "high", "low", "close", "adj_close", "volume")
 
 
 def latest_snapshot(prices: DataFrame, metrics: DataFrame) -> DataFrame:

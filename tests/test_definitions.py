@@ -260,3 +260,11 @@ def test_latest_snapshot_zones_use_rounded_rsi(spark):
     p = bars(spark, [10.0])
     r = reports.latest_snapshot(p, compute_metrics(p)).collect()[0]
     assert r.rsi_zone == "NONE" and r.direction == "DOWN" and r.daily_ret_pct is None
+
+
+def test_read_bars_window_end_is_exclusive_and_tickers_filter(spark):
+    p = bars(spark, [1.0] * 10).unionByName(bars(spark, [2.0] * 10, ticker="BBB"))
+    as_of = (DAY0 + dt.timedelta(days=9)).isoformat()
+    rows = reports.read_bars(p, as_of, lookback_days=3, tickers=["BBB"]).collect()
+    assert sorted(r.date for r in rows) == [DAY0 + dt.timedelta(days=d) for d in (6, 7, 8)]
+    assert {r.ticker for r in rows} == {"BBB"}
