@@ -6,7 +6,7 @@ Every pair of tickers is correlated over the dates *that pair* shares, so
 calendars may differ (two exchanges, late listings).  Joining the returns to
 themselves on ``date`` would emit every pair of rows of a date - quadratic in
 the universe per date, in rows.  Instead the universe is cut into blocks of
-about ``block_size`` tickers and the history into calendar-year chunks.  Each
+about ``block_size`` tickers (512 by default) and the history into calendar-year chunks.  Each
 (block pair, year) is one group whose dense date x ticker matrices are
 multiplied in numpy (``applyInPandas``), giving per-pair sums of the six
 moments (n, sx, sy, sxx, syy, sxy).  Those partial sums are added across years
@@ -101,7 +101,7 @@ def pearson_from_moments(n: Column, sx, sy, sxx, syy, sxy) -> Column:
     return F.when((n >= 2) & ~flat_x & ~flat_y, r)
 
 
-def return_correlation(returns: DataFrame, block_size: int = 256) -> DataFrame:
+def return_correlation(returns: DataFrame, block_size: int = 512) -> DataFrame:
     """Pearson r of daily returns for every pair of tickers over their shared dates.
 
     ``returns`` has ``ticker, date, ret`` with non-NULL ``ret``.  One row per
