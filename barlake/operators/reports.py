@@ -30,6 +30,12 @@ def last_rows(df: DataFrame, n: int, key: str = "ticker", order: str = "date") -
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= n).drop("_rn")
 
 
+def in_series_order(df: DataFrame) -> DataFrame:
+    """Final output sorted by ticker, then date, for display; never sort before that."""
+    cols = [c for c in ("ticker", "date") if c in df.columns]
+    return df.orderBy(*cols)
+
+
 def row_count(prices: DataFrame) -> DataFrame:
     return prices.agg(F.count(F.lit(1)).alias("n"))
 

@@ -46,3 +46,16 @@ def read_watchlists(spark: SparkSession, folder: str) -> DataFrame:
 def read_wide_download(spark: SparkSession, folder: str) -> DataFrame:
     """One multi-ticker download in the vendor's wide layout."""
     return spark.read.schema(schemas.WIDE_DOWNLOAD).parquet(_path(folder, "wide_download"))
+
+
+def read_landed_bars(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Landed vendor bars in Parquet, CSV (with a header row) or JSON lines, with the declared schema.
+
+    Date texts stay text, so cleaning can reject unreadable ones per batch.
+    """
+    reader = spark.read.schema(schemas.BAR_FEED)
+    if fmt == "csv":
+        return reader.option("header", "true").option("nanValue", "NaN").csv(path)
+    if fmt == "json":
+        return reader.json(path)
+    return reader.parquet(path)

@@ -268,3 +268,22 @@ def test_read_bars_window_end_is_exclusive_and_tickers_filter(spark):
     rows = reports.read_bars(p, as_of, lookback_days=3, tickers=["BBB"]).collect()
     assert sorted(r.date for r in rows) == [DAY0 + dt.timedelta(days=d) for d in (6, 7, 8)]
     assert {r.ticker for r in rows} == {"BBB"}
+
+
+def test_landed_csv_and_json_read_like_parquet(spark, tmp_path):
+    from barlake.sources import tables
+    from tests.conftest import data_dir
+
+    feed = tables.read_bar_feed(spark, data_dir("sf0.001"))
+    feed.write.option("header", "true").csv(str(tmp_path / "csv"))
+    feed.write.json(str(tmp_path / "json"))
+    for fmt in ("csv", "json"):
+        back = tables.read_landed_bars(spark, str(tmp_path / fmt), fmt)
+        assert feed.exceptAll(back).count() == 0 and back.exceptAll(feed).count() == 0
+
+
+def test_series_order(spark):
+    p = bars(spark, [1.0, 2.0]).unionByName(bars(spark, [3.0], ticker="AAB"))
+    rows = reports.in_series_order(p).collect()
+    assert [(r.ticker, r.date) for r in rows] == [
+        ("AAA", DAY0), ("AAA", DAY0 + dt.timedelta(days=1)), ("AAB", DAY0)]
