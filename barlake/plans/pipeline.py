@@ -15,6 +15,7 @@ leaves all tables unchanged and a failed run is recovered by rerunning it.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from dataclasses import dataclass
 
@@ -114,6 +115,38 @@ def refresh_metrics(prices: DataFrame, changed: DataFrame) -> DataFrame:
     return metrics.join(start, "ticker").filter(F.col("date") >= F.col("_from")).drop("_from")
 
 
+# sma_200 is the longest window: a changed bar affects itself and the next 199
+# rows, and recomputing it needs the 199 rows before it.
+CONTEXT_ROWS = 199
+
+
+def refresh_from_store(
+    spark: SparkSession, price_store: PriceStore, changed: DataFrame, context_days: int = 400
+) -> DataFrame:
+    """``refresh_metrics`` reading only the months that the refresh needs.
+
+    Each changed ticker needs its rows from ``CONTEXT_ROWS`` bars before its
+    earliest change.  Month partitions from ``context_days`` before the
+    earliest change are read; a ticker with fewer than ``CONTEXT_ROWS`` bars in
+    that span before its change (sparse or newly listed) takes its whole
+    history instead.  The result equals a recomputation over whole histories.
+    """
+    start = changed.groupBy("ticker").agg(F.min("date").alias("_from"))
+    first = start.agg(F.min("_from").alias("d")).first().d
+    if first is None:
+        return compute_metrics(price_store.read_prices(spark).limit(0))
+    bound = first - dt.timedelta(days=context_days)
+    table = spark.read.parquet(price_store.prices)
+    recent = table.filter(F.col("month") >= F.lit(bound.replace(day=1))).filter(F.col("date") >= F.lit(bound))
+    recent = recent.select(*schemas.PRICES.fieldNames()).join(start, "ticker")
+    context = recent.filter(F.col("date") < F.col("_from")).groupBy("ticker").agg(F.count(F.lit(1)).alias("n"))
+    short = start.join(context, "ticker", "left").filter(F.coalesce(F.col("n"), F.lit(0)) < CONTEXT_ROWS)
+    covered = recent.join(short.select("ticker"), "ticker", "left_anti").drop("_from")
+    full = price_store.read_prices(spark).join(short.select("ticker"), "ticker", "left_semi")
+    metrics = compute_metrics(covered.unionByName(full))
+    return metrics.join(start, "ticker").filter(F.col("date") >= F.col("_from")).drop("_from")
+
+
 def apply_feed(
     spark: SparkSession, price_store: PriceStore, feed: DataFrame, batches: DataFrame
 ) -> DataFrame:
@@ -141,7 +174,7 @@ def apply_feed(
     )
     store.merge_by_key(spark, price_store.prices, STORED_PRICES, new_rows, KEY, price_store.staging)
 
-    refreshed = refresh_metrics(price_store.read_prices(spark), changed)
+    refreshed = refresh_from_store(spark, price_store, changed)
     replaced = changed.groupBy("ticker").agg(F.min("date").alias("_from"))
     old = price_store.read_metrics(spark).join(replaced, "ticker").filter(F.col("date") >= F.col("_from"))
     store.merge_by_key(
