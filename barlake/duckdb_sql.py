@@ -520,3 +520,131 @@ SELECT run_id, run_at,
   'Error   : ' || CASE WHEN error_msg IS NULL OR error_msg = '' THEN 'None' ELSE error_msg END AS body
 FROM (SELECT DISTINCT * FROM run_log)
 """
+
+# The wide download as long bars: one row per date and non-empty ticker column.
+_WIDE_LONG = r"""
+wide_cells AS (
+  UNPIVOT wide_download ON COLUMNS(* EXCLUDE (date)) INTO NAME col VALUE bar
+),
+wide_long AS (
+  SELECT regexp_replace(regexp_replace(upper(col), '^IDX_', '^'), '_NS$', '.NS') AS ticker,
+    CAST(date AS DATE) AS date,
+    CASE WHEN (lower(bar.open::VARCHAR) LIKE '%nan') THEN NULL ELSE bar.open END AS open,
+    CASE WHEN (lower(bar.high::VARCHAR) LIKE '%nan') THEN NULL ELSE bar.high END AS high,
+    CASE WHEN (lower(bar.low::VARCHAR) LIKE '%nan') THEN NULL ELSE bar.low END AS low,
+    bar.close AS close,
+    CASE WHEN (lower(bar.adj_close::VARCHAR) LIKE '%nan') THEN NULL ELSE bar.adj_close END AS adj_close,
+    COALESCE(CAST(trunc(CASE WHEN (lower(bar.volume::VARCHAR) LIKE '%nan') THEN NULL ELSE bar.volume END) AS BIGINT), 0)
+      AS volume
+  FROM wide_cells
+  WHERE bar IS NOT NULL AND bar.close IS NOT NULL AND NOT (lower(bar.close::VARCHAR) LIKE '%nan')
+),
+"""
+
+_BASE_WITH_WIDE = _BASE.replace("WITH feed AS (", "WITH " + _WIDE_LONG + "feed AS (", 1)
+
+WIDE_TO_LONG_SQL = _BASE_WITH_WIDE + "SELECT * FROM wide_long"
+
+UNION_FEEDS_SQL = _BASE_WITH_WIDE + """
+SELECT 'feed' AS source, ticker, date, open, high, low, close, adj_close, volume FROM clean_bars
+UNION ALL
+SELECT 'wide' AS source, ticker, date, open, high, low, close, adj_close, volume FROM wide_long
+"""
+
+# Indicators over the wide download alone: the price table is replaced by its bars.
+WIDE_DOWNLOAD_METRICS_SQL = _BASE_WITH_WIDE.replace(
+    "FROM prices\n),\nm1", "FROM wide_long\n),\nm1"
+) + "SELECT * FROM metrics"
+
+# The ten tickers of the wide download with their column names, in binary ticker order.
+_WIDE_TICKERS = [
+    ("AXIY", "axiy"), ("EIGZ", "eigz"), ("HTZW", "htzw"), ("ITDA", "itda"), ("LEXX", "lexx"),
+    ("PPUY", "ppuy"), ("TASZ", "tasz"), ("WLLX", "wllx"), ("XLPA.NS", "xlpa_ns"), ("^TMX", "idx_tmx"),
+]
+
+# Column order of the wide download itself.
+_WIDE_COLUMN_ORDER = ["idx_tmx", "htzw", "wllx", "lexx", "axiy", "ppuy", "eigz", "tasz", "itda", "xlpa_ns"]
+
+_WIDE_COLUMN = dict((c, t) for t, c in _WIDE_TICKERS)
+
+RETURNS_WIDE_SQL = WIDE_DOWNLOAD_METRICS_SQL.replace(
+    "SELECT * FROM metrics", ", wret AS (SELECT * FROM metrics WHERE daily_return IS NOT NULL)\nSELECT date, "
+    + ", ".join(f"max(CASE WHEN ticker = '{_WIDE_COLUMN[c]}' THEN daily_return END) AS {c}" for c in _WIDE_COLUMN_ORDER)
+    + "\nFROM wret GROUP BY date"
+)
+
+CORRELATION_MATRIX_SQL = WIDE_DOWNLOAD_METRICS_SQL.replace(
+    "SELECT * FROM metrics",
+    """, wret AS (SELECT ticker, date, daily_return FROM metrics WHERE daily_return IS NOT NULL),
+tickers AS (SELECT * FROM (VALUES """
+    + ", ".join(f"('{t}', {i + 1})" for i, (t, _) in enumerate(_WIDE_TICKERS))
+    + """) v(ticker, row_no)),
+cells AS (
+  SELECT a.ticker AS row_t, b.ticker AS col_t,
+    CASE WHEN count(*) >= 2 AND stddev_samp(a.daily_return) > 0 AND stddev_samp(b.daily_return) > 0
+         THEN CASE WHEN a.ticker = b.ticker THEN 1.0 ELSE corr(a.daily_return, b.daily_return) END END AS corr
+  FROM wret a JOIN wret b ON a.date = b.date
+  GROUP BY a.ticker, b.ticker
+)
+SELECT t.ticker, CAST(t.row_no AS INTEGER) AS row_no, """
+    + ", ".join(
+        f"max(CASE WHEN c.col_t = '{tk}' AND {i + 1} <= t.row_no THEN c.corr END) AS {col}"
+        for i, (tk, col) in enumerate(_WIDE_TICKERS)
+    )
+    + "\nFROM tickers t LEFT JOIN cells c ON c.row_t = t.ticker GROUP BY t.ticker, t.row_no",
+)
+
+DIVERSIFIERS_SQL = RETURN_CORRELATION_SQL.replace(_BASE, _BASE + ", pairs AS (", 1) + """),
+sides AS (
+  SELECT ticker_a AS ticker, corr FROM pairs WHERE corr IS NOT NULL
+  UNION ALL
+  SELECT ticker_b AS ticker, corr FROM pairs WHERE corr IS NOT NULL
+),
+per AS (
+  SELECT ticker, count(*) AS n_peers, avg(CASE WHEN corr < 0.10 THEN 1.0 ELSE 0.0 END) AS share_below,
+    avg(corr) AS mean_corr
+  FROM sides GROUP BY ticker
+)
+SELECT *, CAST(row_number() OVER (ORDER BY share_below DESC, mean_corr, ticker) AS INTEGER) AS rank FROM per
+"""
+
+CROSSOVER_BACKTEST_SQL = _BASE + _SIGNAL_ROWS + """,
+trades AS (
+  SELECT b.ticker, b.date AS entry_date, b.close AS entry_close,
+    (SELECT min(s.date) FROM sig s WHERE s.ticker = b.ticker AND s.signal = 'SELL' AND s.date > b.date) AS sell_date
+  FROM sig b WHERE b.signal = 'BUY'
+),
+ends AS (SELECT ticker, max(date) AS last_date FROM sig GROUP BY ticker),
+exits AS (
+  SELECT t.*, s.close AS exit_close,
+    CASE WHEN t.entry_close <> 0 THEN s.close / t.entry_close - 1 END AS ret
+  FROM trades t JOIN ends e USING (ticker)
+  JOIN sig s ON s.ticker = t.ticker AND s.date = coalesce(t.sell_date, e.last_date)
+)
+SELECT ticker, count(*) AS n_trades,
+  CAST(arg_max(CASE WHEN sell_date IS NULL THEN 1 ELSE 0 END, entry_date) AS INTEGER) AS n_open,
+  coalesce(product(1 + ret) FILTER (WHERE ret IS NOT NULL) - 1, 0.0) AS total_return,
+  avg(CASE WHEN ret > 0 THEN 1.0 ELSE 0.0 END) FILTER (WHERE ret IS NOT NULL) AS win_rate,
+  max(entry_date) AS last_entry_date
+FROM exits GROUP BY ticker
+"""
+
+
+def _per_batch_indicators() -> str:
+    """The indicator expressions of the price table, partitioned by batch over cleaned bars."""
+    import re
+
+    chunk = _BASE[_BASE.index("m0 AS ("):_BASE.index("joined AS (")]
+    chunk = chunk.replace("PARTITION BY ticker", "PARTITION BY batch_id, ticker")
+    chunk = chunk.replace("SELECT ticker, date,", "SELECT batch_id, ticker, date,")
+    chunk = chunk.replace("FROM prices\n", "FROM clean_bars\n")
+    chunk = re.sub(r"\bm([012])\b", r"bm\1", chunk).replace("metrics AS (", "bmetrics AS (")
+    return chunk
+
+
+BATCH_WINDOW_METRICS_SQL = _BASE.replace("joined AS (", _per_batch_indicators() + "joined AS (", 1) + """
+SELECT ticker, date, batch_id, daily_return, volatility_7d, volatility_30d, sma_10, sma_50, sma_200, rsi_14,
+  volume_avg_10
+FROM bmetrics JOIN feed_batches USING (batch_id)
+QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY requested_at DESC, batch_id DESC) = 1
+"""
