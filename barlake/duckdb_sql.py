@@ -648,3 +648,27 @@ SELECT ticker, date, batch_id, daily_return, volatility_7d, volatility_30d, sma_
 FROM bmetrics JOIN feed_batches USING (batch_id)
 QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY requested_at DESC, batch_id DESC) = 1
 """
+
+DATABASE_ROUNDTRIP_SQL = "SELECT * FROM stored_prices"
+
+REFRESH_METRICS_SQL = UPSERT_PRICES_SQL.replace(_BASE, _BASE + ", actions AS (", 1) + """),
+starts AS (SELECT ticker, min(date) AS first_changed FROM actions WHERE action IN ('INSERT', 'UPDATE') GROUP BY ticker)
+SELECT m.* FROM metrics m JOIN starts s ON s.ticker = m.ticker AND m.date >= s.first_changed
+"""
+
+# Connected components by reachability: every ticker reaches itself and the
+# neighbours of what it reaches; the cluster is the smallest ticker reached.
+CORRELATION_CLUSTERS_SQL = RETURN_CORRELATION_SQL.replace(_BASE, _BASE + ", pairs AS (", 1).replace(
+    "WITH feed AS (", "WITH RECURSIVE feed AS (", 1
+) + """),
+links AS (SELECT ticker_a AS a, ticker_b AS b FROM pairs WHERE n_dates >= 60 AND corr >= 0.8),
+edges AS (SELECT a, b FROM links UNION SELECT b, a FROM links),
+nodes AS (SELECT DISTINCT ticker FROM metrics WHERE daily_return IS NOT NULL),
+reach(ticker, other) AS (
+  SELECT ticker, ticker FROM nodes
+  UNION
+  SELECT r.ticker, e.b FROM reach r JOIN edges e ON e.a = r.other
+),
+labels AS (SELECT ticker, min(other) AS cluster FROM reach GROUP BY ticker)
+SELECT ticker, cluster, count(*) OVER (PARTITION BY cluster) AS cluster_size FROM labels
+"""
