@@ -176,6 +176,18 @@ SELECT date, count(*) AS n_tickers, count(*) FILTER (daily_return > 0) AS n_up,
 FROM joined WHERE ticker <> '^TMX' GROUP BY date
 """
 
+EXCHANGE_BREADTH_SQL = _BASE + """,
+listed AS (
+  SELECT *, CASE WHEN ticker LIKE '^%' THEN 'INDEX' WHEN ticker LIKE '%.NS' THEN 'NSE' ELSE 'US' END AS exchange
+  FROM joined
+)
+SELECT date, exchange, count(*) AS n_tickers, count(*) FILTER (daily_return > 0) AS n_up,
+  count(*) FILTER (daily_return < 0) AS n_down, count(*) FILTER (daily_return = 0) AS n_flat,
+  count(sma_50) AS n_with_sma50, count(*) FILTER (sma_50 IS NOT NULL AND close > sma_50) AS n_above_sma50,
+  100.0 * count(*) FILTER (sma_50 IS NOT NULL AND close > sma_50) / NULLIF(count(sma_50), 0) AS pct_above_sma50
+FROM listed WHERE exchange <> 'INDEX' GROUP BY date, exchange
+"""
+
 UPSERT_PRICES_SQL = _BASE + """
 SELECT w.ticker, w.date, w.batch_id,
   CASE WHEN s.ticker IS NULL THEN 'INSERT'
@@ -432,6 +444,14 @@ LOOKBACK_METRICS_SQL = _BASE.replace(
     "FROM prices WHERE date >= DATE '2026-01-01' - INTERVAL 90 DAY AND date < DATE '2026-01-01'\n),\nm1",
 ) + "SELECT * FROM metrics"
 
+DRAWDOWN_SERIES_SQL = _BASE + """
+SELECT ticker, date, close, peak_close, CASE WHEN peak_close > 0 THEN 1 - close / peak_close END AS drawdown
+FROM (SELECT ticker, date, close,
+        max(close) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+          AS peak_close
+      FROM prices)
+"""
+
 MAX_DRAWDOWN_SQL = _BASE + """,
 dd AS (
   SELECT ticker, date, close,
@@ -672,3 +692,10 @@ reach(ticker, other) AS (
 labels AS (SELECT ticker, min(other) AS cluster FROM reach GROUP BY ticker)
 SELECT ticker, cluster, count(*) OVER (PARTITION BY cluster) AS cluster_size FROM labels
 """
+
+TRADE_LOG_SQL = CROSSOVER_BACKTEST_SQL[:CROSSOVER_BACKTEST_SQL.index("SELECT ticker, count(*) AS n_trades")].replace(
+    "SELECT t.*, s.close AS exit_close,", "SELECT t.*, s.date AS exit_date, s.close AS exit_close,", 1
+) + """
+SELECT ticker, entry_date, entry_close, exit_date, exit_close, sell_date IS NOT NULL AS closed, ret AS trade_return
+FROM exits
+"""

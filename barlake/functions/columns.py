@@ -64,6 +64,20 @@ def direction(pct: str | Column) -> Column:
     return F.when(col(pct) >= 0, F.lit("UP")).otherwise(F.lit("DOWN"))
 
 
+def exchange(ticker: str | Column) -> Column:
+    """The listing a ticker belongs to, read from its symbol.
+
+    Index symbols start with ``^`` (INDEX); Indian listings end in ``.NS``
+    (NSE); plain symbols are US listings (US).
+    """
+    t = col(ticker)
+    return (
+        F.when(t.startswith("^"), F.lit("INDEX"))
+        .when(t.endswith(".NS"), F.lit("NSE"))
+        .otherwise(F.lit("US"))
+    )
+
+
 def any_differs(left: str, right: str, columns: list[str]) -> Column:
     """True when any column differs between two aliases, a NULL equalling only a NULL."""
     return reduce(

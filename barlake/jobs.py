@@ -204,6 +204,10 @@ def daily_breadth(spark: SparkSession, folder: str) -> DataFrame:
     return reports.daily_breadth(Market(spark, folder).joined)
 
 
+def exchange_breadth(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.exchange_breadth(Market(spark, folder).joined)
+
+
 def history_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return reports.history_gaps(Market(spark, folder).prices)
 
@@ -212,6 +216,10 @@ def monthly_returns(spark: SparkSession, folder: str) -> DataFrame:
     return reports.monthly_returns(Market(spark, folder).prices)
 
 
+def drawdown_series(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.drawdown_series(Market(spark, folder).prices)
+
+
 def max_drawdown(spark: SparkSession, folder: str) -> DataFrame:
     return reports.max_drawdown(Market(spark, folder).prices)
 
@@ -238,6 +246,10 @@ def active_signals(spark: SparkSession, folder: str) -> DataFrame:
     return signals.active_signals(_signals(Market(spark, folder)))
 
 
+def trade_log(spark: SparkSession, folder: str) -> DataFrame:
+    return signals.trade_log(_signals(Market(spark, folder)))
+
+
 def crossover_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return signals.crossover_backtest(_signals(Market(spark, folder)))
 

@@ -13,7 +13,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlake.functions.columns import direction, round_half_up, rsi_zone
+from barlake.functions.columns import direction, exchange, round_half_up, rsi_zone
 from barlake.schemas import KEY
 
 TRADING_DAYS = 252
@@ -261,11 +261,10 @@ def rsi_grid(metrics: DataFrame, n_dates: int = 60) -> DataFrame:
     return on_grid.select("ticker", "date", "rsi_14").unionByName(empty)
 
 
-def daily_breadth(joined: DataFrame, exclude: str = "^TMX") -> DataFrame:
-    """Per date: tickers up, down, flat, and the share above their 50-bar average."""
-    rows = joined.filter(F.col("ticker") != exclude)
+def _breadth(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Tickers up, down, flat, and the share above their 50-bar average, per ``keys``."""
     r = F.col("daily_return")
-    agg = rows.groupBy("date").agg(
+    agg = rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_tickers"),
         F.count_if(r > 0).alias("n_up"),
         F.count_if(r < 0).alias("n_down"),
@@ -281,6 +280,22 @@ def daily_breadth(joined: DataFrame, exclude: str = "^TMX") -> DataFrame:
     )
 
 
+def daily_breadth(joined: DataFrame, exclude: str = "^TMX") -> DataFrame:
+    """Per date: tickers up, down, flat, and the share above their 50-bar average."""
+    return _breadth(joined.filter(F.col("ticker") != exclude), ["date"])
+
+
+def exchange_breadth(joined: DataFrame) -> DataFrame:
+    """Breadth per date and listing (US, NSE), index symbols left out.
+
+    The two listings keep different holiday calendars, so a market-wide count
+    on a date when only one of them traded mixes a full market with an empty
+    one; splitting by listing keeps each day's breadth about one market.
+    """
+    listed = joined.select("*", exchange("ticker").alias("exchange"))
+    return _breadth(listed.filter(F.col("exchange") != "INDEX"), ["date", "exchange"])
+
+
 def history_gaps(prices: DataFrame, max_days: int = 5) -> DataFrame:
     """Consecutive bars of a ticker more than ``max_days`` calendar days apart."""
     w = Window.partitionBy("ticker").orderBy("date")
@@ -308,6 +323,23 @@ def monthly_returns(prices: DataFrame) -> DataFrame:
     )
 
 
+def drawdown_series(prices: DataFrame) -> DataFrame:
+    """Per bar: the running peak close so far and the fall from it.
+
+    ``drawdown`` is ``1 - close / peak_close`` (0 at a new high), NULL when the
+    peak is not positive.  One running-max window per ticker; the deepest row
+    of each ticker is what ``max_drawdown`` reports.
+    """
+    run = Window.partitionBy("ticker").orderBy("date").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    rows = prices.select("ticker", "date", "close", F.max("close").over(run).alias("peak_close"))
+    return rows.withColumn(
+        "drawdown",
+        F.when(F.col("peak_close") > 0, 1 - F.col("close") / F.col("peak_close")),
+    )
+
+
 def max_drawdown(prices: DataFrame) -> DataFrame:
     """Largest peak-to-trough fall in close over each ticker's history.
 

@@ -2,7 +2,7 @@
 
 All signal logic is a per-ticker ordered window, so it shuffles once on
 ``ticker``; the backtest pairs each BUY with the next signal using ``lead``
-rather than any self-join.
+rather than any self-join, and the backtest aggregates the per-trade log.
 """
 
 from __future__ import annotations
@@ -53,41 +53,59 @@ def active_signals(signals: DataFrame) -> DataFrame:
     return latest.select("ticker", "s.date", "s.signal")
 
 
-def crossover_backtest(signals: DataFrame) -> DataFrame:
-    """Trades held from a BUY to the next SELL, compounded per ticker.
+def trade_log(signals: DataFrame) -> DataFrame:
+    """One row per trade: held from a BUY to the next SELL.
 
-    A trade still open closes at the ticker's last row.  SELLs without an open
-    trade are ignored.  Signals alternate, so the signal after a BUY is a SELL
-    or nothing.
+    A trade still open at the end is valued at the ticker's last signal row
+    (``closed`` is false and ``exit_date`` is that row's date).  SELLs without
+    an open trade are ignored.  Signals alternate, so the signal after a BUY
+    is a SELL or nothing; each BUY is paired with it by ``lead`` over the
+    signal rows of its ticker, never by a self-join.
     """
-    w_all = Window.partitionBy("ticker").orderBy("date").rowsBetween(
+    rest = Window.partitionBy("ticker").orderBy("date").rowsBetween(
         Window.currentRow, Window.unboundedFollowing
     )
     ordered = Window.partitionBy("ticker").orderBy("date")
-    last_close = F.last("close").over(w_all)
     marked = signals.select(
-        "ticker", "date", "close", "signal", last_close.alias("last_close")
+        "ticker", "date", "close", "signal",
+        F.last("date").over(rest).alias("last_date"),
+        F.last("close").over(rest).alias("last_close"),
     ).filter(F.col("signal").isNotNull())
-    trades = marked.select(
+    buys = marked.select(
         "*",
         F.lead("signal").over(ordered).alias("next_signal"),
+        F.lead("date").over(ordered).alias("next_date"),
         F.lead("close").over(ordered).alias("next_close"),
     ).filter(F.col("signal") == "BUY")
-    closed = F.col("next_signal") == "SELL"
-    exit_close = F.when(closed, F.col("next_close")).otherwise(F.col("last_close"))
-    trades = trades.select(
+    closed = F.coalesce(F.col("next_signal") == "SELL", F.lit(False))
+    trades = buys.select(
         "ticker",
-        "date",
-        F.coalesce(closed, F.lit(False)).alias("closed"),
-        (F.try_divide(exit_close, F.col("close")) - 1).alias("ret"),
+        F.col("date").alias("entry_date"),
+        F.col("close").alias("entry_close"),
+        F.when(closed, F.col("next_date")).otherwise(F.col("last_date")).alias("exit_date"),
+        F.when(closed, F.col("next_close")).otherwise(F.col("last_close")).alias("exit_close"),
+        closed.alias("closed"),
+    )
+    return trades.withColumn(
+        "trade_return", F.try_divide(F.col("exit_close"), F.col("entry_close")) - 1
     )
-    agg = trades.groupBy("ticker").agg(
+
+
+def crossover_backtest(signals: DataFrame) -> DataFrame:
+    """The trades of ``trade_log`` compounded per ticker.
+
+    ``n_open`` is 1 when the latest trade is still open; ``total_return`` is
+    0 for a ticker without a valued trade.
+    """
+    agg = trade_log(signals).groupBy("ticker").agg(
         F.count(F.lit(1)).alias("n_trades"),
-        F.max_by(F.col("closed"), F.col("date")).alias("_last_closed"),
-        F.product(1 + F.col("ret")).alias("_growth"),
-        F.count("ret").alias("_n_ret"),
-        F.avg(F.when(F.col("ret").isNotNull(), (F.col("ret") > 0).cast("double"))).alias("win_rate"),
-        F.max("date").alias("last_entry_date"),
+        F.max_by(F.col("closed"), F.col("entry_date")).alias("_last_closed"),
+        F.product(1 + F.col("trade_return")).alias("_growth"),
+        F.count("trade_return").alias("_n_ret"),
+        F.avg(
+            F.when(F.col("trade_return").isNotNull(), (F.col("trade_return") > 0).cast("double"))
+        ).alias("win_rate"),
+        F.max("entry_date").alias("last_entry_date"),
     )
     return agg.select(
         "ticker",

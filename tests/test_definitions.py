@@ -18,6 +18,11 @@ from barlake.schemas import BAR_FEED, PRICES
 DAY0 = dt.date(2024, 1, 1)
 
 
+def day(i):
+    """The ``i``-th consecutive day from DAY0."""
+    return DAY0 + dt.timedelta(days=i)
+
+
 def bars(spark, closes, ticker="AAA", volumes=None, opens=None):
     """A price table with one row per close on consecutive days."""
     rows = []
@@ -206,6 +211,70 @@ def test_backtest_pairs_each_buy_with_the_next_sell(spark):
     assert r.win_rate == 1.0 and r.last_entry_date == DAY0 + dt.timedelta(days=4)
 
 
+def test_trade_log_lists_each_trade(spark):
+    rows = [
+        ("AAA", DAY0 + dt.timedelta(days=i), c, s)
+        for i, (c, s) in enumerate(
+            [(10.0, "SELL"), (10.0, "BUY"), (12.0, None), (11.0, "SELL"), (20.0, "BUY"), (25.0, None)]
+        )
+    ]
+    # a ticker whose only BUY is at a zero close: the trade is listed, its return unknown
+    rows += [("BBB", DAY0, 0.0, "BUY"), ("BBB", DAY0 + dt.timedelta(days=1), 3.0, "SELL")]
+    df = spark.createDataFrame(rows, "ticker string, date date, close double, signal string")
+    got = sorted(signals.trade_log(df).collect(), key=lambda r: (r.ticker, r.entry_date))
+    assert [(r.ticker, r.entry_date, r.entry_close, r.exit_date, r.exit_close, r.closed) for r in got] == [
+        ("AAA", day(1), 10.0, day(3), 11.0, True),
+        ("AAA", day(4), 20.0, day(5), 25.0, False),
+        ("BBB", day(0), 0.0, day(1), 3.0, True),
+    ]
+    assert [r.trade_return for r in got[:2]] == pytest.approx([0.1, 0.25]) and got[2].trade_return is None
+
+
+def test_drawdown_series_tracks_the_running_peak(spark):
+    out = sorted(reports.drawdown_series(bars(spark, [10.0, 12.0, 9.0, 12.0, 6.0, 8.0])).collect(),
+                 key=lambda r: r.date)
+    assert [r.peak_close for r in out] == [10.0, 12.0, 12.0, 12.0, 12.0, 12.0]
+    assert [r.drawdown for r in out] == pytest.approx([0.0, 0.0, 0.25, 0.0, 0.5, 1 / 3])
+
+
+def test_drawdown_series_deepest_row_is_max_drawdown(spark):
+    import random
+
+    rng = random.Random(11)
+    frames = []
+    for t in ("AAA", "BBB", "CCC"):
+        closes = [max(0.5, 50 + rng.gauss(0, 8)) for _ in range(40)]
+        frames.append(bars(spark, closes, ticker=t))
+    p = frames[0].unionByName(frames[1]).unionByName(frames[2])
+    deepest = {r.ticker: r.d for r in reports.drawdown_series(p).groupBy("ticker").agg(
+        F.max("drawdown").alias("d")).collect()}
+    summary = {r.ticker: r.max_drawdown for r in reports.max_drawdown(p).collect()}
+    assert deepest.keys() == summary.keys()
+    for t in deepest:
+        assert deepest[t] == pytest.approx(summary[t])
+
+
+def test_exchange_from_symbol(spark):
+    from barlake.functions.columns import exchange
+
+    df = spark.createDataFrame([("^TMX",), ("ABCD",), ("WXYZ.NS",), ("NS",)], "ticker string")
+    got = {r.ticker: r.x for r in df.select("ticker", exchange("ticker").alias("x")).collect()}
+    assert got == {"^TMX": "INDEX", "ABCD": "US", "WXYZ.NS": "NSE", "NS": "US"}
+
+
+def test_exchange_breadth_splits_listings_and_drops_the_index(spark):
+    p = (bars(spark, [10.0, 11.0, 10.0], ticker="AAA")
+         .unionByName(bars(spark, [5.0, 4.0, 4.0], ticker="BBB.NS"))
+         .unionByName(bars(spark, [100.0, 101.0, 99.0], ticker="^TMX")))
+    joined = reports.price_with_metrics(p, compute_metrics(p))
+    out = {(r.date, r.exchange): (r.n_tickers, r.n_up, r.n_down, r.n_flat)
+           for r in reports.exchange_breadth(joined).collect()}
+    assert out == {
+        (day(0), "US"): (1, 0, 0, 0), (day(1), "US"): (1, 1, 0, 0), (day(2), "US"): (1, 0, 1, 0),
+        (day(0), "NSE"): (1, 0, 0, 0), (day(1), "NSE"): (1, 0, 1, 0), (day(2), "NSE"): (1, 0, 0, 1),
+    }
+
+
 def test_connected_components_chain_links(spark):
     from barlake.operators.analytics import connected_components
 
