@@ -29,7 +29,6 @@ from barlake.operators import runs, upsert
 from barlake.operators.indicators import compute_metrics
 from barlake.plans import store
 from barlake.schemas import KEY
-from barlake.session import checkpoint_dir
 
 
 # The stored price table also remembers which batch wrote each row (NULL for
@@ -162,19 +161,24 @@ def apply_feed(
         ["batch_id", "ticker", "date_text"], price_store.staging,
     )
 
-    # Both are checkpointed (written out) before the price table is rewritten,
-    # so they never read files the merge replaces.
-    checkpoint_dir(spark)
+    # Both are written out before the price table is rewritten, so they never
+    # read files the merge replaces.
     current = spark.read.parquet(price_store.prices)
     delivered = upsert.with_request_order(clean, batches)
-    winners = newer_than_stored(upsert.latest_deliveries(delivered), current).checkpoint()
-    changed = changed_keys(current.select(*schemas.PRICES.fieldNames()), winners).checkpoint()
+    winners = store.materialise(
+        spark, newer_than_stored(upsert.latest_deliveries(delivered), current), price_store.staging
+    )
+    changed = store.materialise(
+        spark, changed_keys(current.select(*schemas.PRICES.fieldNames()), winners), price_store.staging
+    )
     new_rows = winners.select(
         *KEY, *schemas.BAR_VALUES, F.col("requested_at").alias("fetched_at"), "batch_id"
     )
     store.merge_by_key(spark, price_store.prices, STORED_PRICES, new_rows, KEY, price_store.staging)
 
-    refreshed = refresh_from_store(spark, price_store, changed)
+    # The merge reads the refreshed rows three times (rows, touched months,
+    # replaced keys); writing them out once runs the indicator windows once.
+    refreshed = store.materialise(spark, refresh_from_store(spark, price_store, changed), price_store.staging)
     replaced = changed.groupBy("ticker").agg(F.min("date").alias("_from"))
     old = price_store.read_metrics(spark).join(replaced, "ticker").filter(F.col("date") >= F.col("_from"))
     store.merge_by_key(
