@@ -5,12 +5,20 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from barlake.llm import decontamination, line_templates, near_duplicates, packing, quality, token_files
+from barlake.llm import decontamination, host_reputation, line_templates, near_duplicates, packing, quality, token_files, toxicity
 from barlake.session import work_dir
 
 #: Tokens of a training sequence.
 SEQUENCE = 4096
+URL_RULES = [
+    host_reputation.Rule("allow", "com", "/"),
+    host_reputation.Rule("block", "example.com", "/en/"),
+    host_reputation.Rule("allow", "www.example.com", "/en/"),
+    host_reputation.Rule("block", "net", "/es/"),
+    host_reputation.Rule("block", "net", "/fr/"),
+]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -55,3 +63,23 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
     path = work_dir(spark, "token-ids")
     token_files.write_token_files(_table(spark, folder, "documents"), path, _tokenizer(), end_id=2)
     return token_files.read_token_files(spark, path)
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for each document, learnt from four fifths of the labelled ones."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labelled = docs.join(_table(spark, folder, "labels").select("doc_id", "toxic"), "doc_id").filter(~held_out)
+    scored = toxicity.score(docs, toxicity.fit(labelled.select("text", "toxic")))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages to allow, by url rules and by how good the labelled pages of their host are.
+
+    A page has the labels of the document with its number; low quality or toxicity make it bad.
+    """
+    labels = _table(spark, folder, "labels")
+    bad = F.greatest(1 - F.col("quality"), F.col("toxic"))
+    outcomes = labels.select(F.col("doc_id").alias("page_id"), bad.alias("bad"))
+    return host_reputation.judge_urls(_table(spark, folder, "pages"), URL_RULES, outcomes)
