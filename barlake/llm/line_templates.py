@@ -50,24 +50,29 @@ def repeated_lines(docs: DataFrame, min_tokens: int = MIN_TOKENS, depth: int = D
     return again.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
 
 
+def _cleaned(docs: DataFrame, min_tokens: int, depth: int) -> tuple[DataFrame, list[Column]]:
+    """``docs`` with the array ``__lines`` of what to drop, null for most, and its columns with the text cleaned."""
+    found = repeated_lines(docs, min_tokens, depth).select(F.col("doc_id").alias("__id"), F.col("lines").alias("__lines"))
+    joined = docs.join(found, F.col("doc_id") == F.col("__id"), "left")
+    kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("__lines", i))
+    text = F.when(F.col("__lines").isNull(), F.col("text")).otherwise(F.concat_ws("\n", kept))
+    return joined, [text.alias("text") if c == "text" else F.col(c) for c in docs.columns]
+
+
 def drop_repeated_lines(docs: DataFrame, min_tokens: int = MIN_TOKENS, depth: int = DEPTH) -> DataFrame:
     """``docs`` with ``text`` less its repeated lines, and the array ``dropped_lines`` beside its columns.
 
     Documents without such lines, null texts included, stay as they are, with an empty array. Rows that
     share a ``doc_id`` are taken as one document: a line between them is no repetition, and a line
-    number dropped from one is dropped from all.
+    number dropped from one is dropped from all. Rows without a ``doc_id`` stay as they are.
     """
-    found = repeated_lines(docs, min_tokens, depth).select(F.col("doc_id").alias("__id"), F.col("lines").alias("__lines"))
-    joined = docs.join(found, F.col("doc_id") == F.col("__id"), "left")
-    kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("__lines", i))
-    text = F.when(F.col("__lines").isNull(), F.col("text")).otherwise(F.concat_ws("\n", kept))
-    others = [text.alias("text") if c == "text" else F.col(c) for c in docs.columns]
+    joined, columns = _cleaned(docs, min_tokens, depth)
     dropped = F.array_sort(F.coalesce("__lines", F.array().cast("array<int>")))
-    return joined.select(*others, dropped.alias("dropped_lines"))
+    return joined.select(*columns, dropped.alias("dropped_lines"))
 
 
 def keep_first_lines(docs: DataFrame, min_tokens: int = MIN_TOKENS, depth: int = DEPTH) -> DataFrame:
     """``docs`` less its repeated lines, and less the documents of which nothing else is left."""
-    cleaned = drop_repeated_lines(docs.select(*docs.columns), min_tokens, depth)
-    emptied = (F.size("dropped_lines") > 0) & (F.trim(F.regexp_replace("text", r"\s+", " ")) == "")
-    return cleaned.filter(~emptied).select(docs.columns)
+    joined, columns = _cleaned(docs, min_tokens, depth)
+    left = joined.select(*columns, F.col("__lines").isNotNull().alias("__cut"))
+    return left.filter(~F.col("__cut") | F.coalesce(F.col("text").rlike(r"\S"), F.lit(True))).select(docs.columns)
