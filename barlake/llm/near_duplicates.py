@@ -28,8 +28,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barlake.llm.components import components
 from barlake.llm.words import _BASE, blocks, find_words, hash_runs, hash_words, mix
-from barlake.operators.analytics import connected_components
 from barlake.session import work_dir
 
 #: Shingles of a neighbourhood that two blocks hold together, about 100 MB with their texts.
@@ -104,14 +104,13 @@ def _tree(points: np.ndarray, counts: np.ndarray, sizes: np.ndarray) -> _Box:
 
 
 def links(sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Pairs of linked sets that connect all sets which links connect.
+    """Pairs of sets that connect all sets which links connect, each with the first of its component.
 
     With both sides 0 and 1 present, only pairs across them are looked at.
     """
     sizes = np.array([len(s) for s in sets])
     counts = np.array([np.bincount((s >> np.uint64(40)).astype(np.int64) % _GROUPS, minlength=_GROUPS) for s in sets], np.int32)
     label = np.arange(len(sets))
-    found: list[tuple[int, int]] = []
 
     def compare(a: np.ndarray, b: np.ndarray) -> None:
         both = sizes[a][:, None] + sizes[b]
@@ -123,8 +122,8 @@ def links(sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[tuple[
                 continue
             common = len(np.intersect1d(sets[x], sets[y], assume_unique=True))
             if 100 * common >= percent * (sizes[x] + sizes[y] - common):
-                found.append((int(x), int(y)))
-                label[label == label[y]] = label[x]
+                low, high = sorted((label[x], label[y]))
+                label[label == high] = low
 
     def join(a: _Box, b: _Box) -> None:
         if a.largest * 100 < b.smallest * percent or b.largest * 100 < a.smallest * percent:
@@ -147,7 +146,7 @@ def links(sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[tuple[
     sides = [np.flatnonzero(side == k) for k in (0, 1)]
     trees = [_tree(points, counts, sizes) for points in sides if len(points)]
     join(trees[0], trees[-1])
-    return found
+    return [(int(label[k]), int(k)) for k in np.flatnonzero(label != np.arange(len(sets)))]
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -189,9 +188,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     cell = sketches.select(F.explode("cells").alias("cell"), "node")
     first = F.first("node").over(Window.partitionBy("cell").orderBy("node"))
     near = cell.select(first.alias("src"), F.col("node").alias("dst")).filter("src <> dst").distinct()
-    near = near.checkpoint()
-    nodes = near.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    around = connected_components(nodes, near).withColumnRenamed("label", "around")
+    around = components(near).withColumnRenamed("label", "around")
 
     one = sketches.filter("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
     members = one.join(around, "node")
@@ -201,9 +198,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     members = members.select("doc_id", "node", "around", "block", others.alias("other"))
     low, high = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
     grouped = texts.join(members, "doc_id").dropDuplicates(["node", "other"]).select("node", "text", "block", "around", low, high)
-    found = grouped.groupBy("around", "low", "high").applyInArrow(connect, "src bigint, dst bigint").checkpoint()
+    found = grouped.groupBy("around", "low", "high").applyInArrow(connect, "src bigint, dst bigint")
 
-    linked = connected_components(found.select(F.explode(F.array("src", "dst")).alias("node")).distinct(), found)
+    linked = components(found)
     groups = one.join(linked, "node", "left").withColumn("label", F.coalesce("label", "node"))
     smallest = groups.groupBy("label").agg(F.min("doc_id").alias("component_id"))
     component = groups.join(smallest, "label").select("node", "component_id")
