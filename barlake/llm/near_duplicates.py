@@ -36,7 +36,7 @@ from barlake.session import work_dir
 BLOCK_SHINGLES = 2_000_000
 _GROUPS = 64
 _LEAF = 32
-_SPARE = 2
+_SPARE = 2.5
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -47,6 +47,11 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
         yield np.unique(hash_runs(hashes[start:end], min(size, max(1, end - start))))
 
 
+def _node(shingles: np.ndarray) -> np.int64:
+    """A number for the whole set."""
+    return mix(mix(shingles).sum(dtype=np.uint64, keepdims=True)).view(np.int64)[0]
+
+
 def _sums(values: np.ndarray, groups: np.ndarray, count: int) -> np.ndarray:
     """The sum of each group's 64-bit values, without the carry."""
     low = np.bincount(groups, (values & np.uint64(0xFFFFFFFF)).astype(float), count).astype(np.uint64)
@@ -66,8 +71,8 @@ def cells(shingles: np.ndarray, percent: int, levels: list[int]) -> np.ndarray:
     """Keys of which two linked, unequal sets share at least one.
 
     Linked sets of at most ``n`` shingles differ in at most ``2 * n * (100 - percent) / (100 + percent)``.
-    With two more groups than that, a set with up to two empty groups shares one that isn't empty; only
-    a set with more of them needs keys for its empty groups too.
+    There are more groups than that, by more than are likely to be empty, so that linked sets share one
+    that isn't. Only a set with more empty groups needs keys for those too, which many sets share.
     """
     level = int(np.searchsorted(levels, len(shingles), "right")) - 1
     keys = []
@@ -75,12 +80,14 @@ def cells(shingles: np.ndarray, percent: int, levels: list[int]) -> np.ndarray:
         differences = 2 * (levels[tag + 1] - 1) * (100 - percent) // (100 + percent)
         if not differences:
             continue
-        count = differences + 1 + _SPARE
+        least = levels[max(level, tag - 1)]  # shingles of a set with this tag
+        spare = int(_SPARE * (1 + differences * np.exp(-least / (differences + 1))))
+        count = differences + 1 + spare
         groups = (shingles % np.uint64(count)).astype(np.int64)
         filled = np.bincount(groups, minlength=count) > 0
         own = mix(_sums(shingles, groups, count) + np.arange(count, dtype=np.uint64) * _BASE)
         own = mix(own + np.uint64(tag))
-        keys.append(own if count - filled.sum() > _SPARE else own[filled])
+        keys.append(own if count - filled.sum() > spare else own[filled])
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
@@ -165,19 +172,21 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
                 counts, nodes, keys = [], [], []
                 for shingles in shingle_sets(part.column("text"), size):
                     counts.append(len(shingles))
-                    nodes.append(mix(mix(shingles).sum(dtype=np.uint64, keepdims=True))[0] if len(shingles) else None)
+                    nodes.append(int(_node(shingles)) if len(shingles) else None)
                     keys.append(cells(shingles, percent, levels).view(np.int64) if len(shingles) else [])
-                node = pa.array([None if x is None else int(x.view(np.int64)) for x in nodes], pa.int64())
-                columns = [part.column("doc_id"), pa.array(counts, pa.int64()), node, pa.array(keys, pa.list_(pa.int64()))]
+                columns = [part.column("doc_id"), pa.array(counts, pa.int64()), pa.array(nodes, pa.int64()), pa.array(keys, pa.list_(pa.int64()))]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "node", "cells"])
 
     def connect(group: pa.Table) -> pa.Table:
         own = group.sort_by("node").combine_chunks()
         parts = [part for batch in own.to_batches() for part in blocks(batch, "text")]
         sets = [s for part in parts for s in shingle_sets(part.column("text"), size)]
-        side = (own.column("block").to_numpy() != own.column("low").to_numpy()).astype(int)
         nodes = own.column("node").to_numpy()
-        pairs = np.array(links(sets, side, percent), np.int64).reshape(-1, 2)
+        first = {n: k for k, (n, s) in enumerate(zip(nodes, sets)) if _node(s) == n}  # rows may share a doc_id
+        rows = np.array(list(first.values()), np.int64)
+        side = (own.column("block").to_numpy() != own.column("low").to_numpy()).astype(int)[rows]
+        nodes = nodes[rows]
+        pairs = np.array(links([sets[k] for k in rows], side, percent), np.int64).reshape(-1, 2)
         return pa.table({"src": nodes[pairs[:, 0]], "dst": nodes[pairs[:, 1]]})
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -195,9 +204,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     blocks_of = members.groupBy("around").agg(F.ceil(2 * F.sum("n") / BLOCK_SHINGLES).cast("int").alias("n_blocks"))
     members = members.join(blocks_of, "around").withColumn("block", F.pmod("node", "n_blocks").cast("int"))
     others = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
-    members = members.select("doc_id", "node", "around", "block", others.alias("other"))
     low, high = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
-    grouped = texts.join(members, "doc_id").dropDuplicates(["node", "other"]).select("node", "text", "block", "around", low, high)
+    placed = texts.join(members, "doc_id").select("node", "text", "around", "block", others.alias("other"))
+    grouped = placed.select("node", "text", "block", "around", low, high)
     found = grouped.groupBy("around", "low", "high").applyInArrow(connect, "src bigint, dst bigint")
 
     linked = components(found)

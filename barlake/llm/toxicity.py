@@ -175,7 +175,7 @@ def fit(labelled: DataFrame) -> Detector | None:
     texts = labelled.filter("text is not null and toxic in (0, 1)").select("text", "toxic", F.xxhash64("text").alias("id"))
     texts = texts.dropDuplicates(["id"])
     sample = [texts.filter(F.col("toxic") == k).orderBy("id").limit(SAMPLE) for k in (0, 1)]
-    sample = sample[0].unionByName(sample[1]).checkpoint()
+    sample = sample[0].unionByName(sample[1]).repartition("id").checkpoint()
     words = F.filter(F.split(F.lower("text"), r"[^\p{L}]+"), lambda w: w != "")
     pairs = F.arrays_zip(words.alias("word"), F.concat(F.array(F.lit("")), words).alias("before"))
     found = sample.select("toxic", F.explode(pairs).alias("pair")).select("toxic", "pair.word", "pair.before")
