@@ -27,8 +27,8 @@ def nan_to_null(c: str | Column) -> Column:
 
 
 def volume_to_long(c: str | Column) -> Column:
-    """Landed volume as shares: NaN and NULL become 0, fractions truncate toward zero."""
-    return F.coalesce(nan_to_null(c).cast("long"), F.lit(0).cast("long"))
+    """Landed volume as shares: NaN, NULL and infinity become 0, fractions truncate toward zero."""
+    return F.coalesce(nan_to_null(c).try_cast("long"), F.lit(0).cast("long"))
 
 
 def parse_day(text: str | Column) -> Column:
@@ -45,8 +45,11 @@ def is_valid_day(text: str | Column) -> Column:
 
 
 def round_half_up(c: str | Column, places: int) -> Column:
-    """Decimal rounding with halves away from zero (Spark's ``round`` on doubles)."""
-    return F.round(col(c), places)
+    """Decimal rounding with halves away from zero.
+
+    The value is taken to ten decimals first, so that a mean stored just below a half still counts as one.
+    """
+    return F.round(col(c).try_cast("decimal(38,10)"), places).cast("double")
 
 
 def rsi_zone(rsi: str | Column, high: float = 70.0, low: float = 30.0) -> Column:
@@ -86,12 +89,15 @@ def any_differs(left: str, right: str, columns: list[str]) -> Column:
     )
 
 
-def utc_wall_clock(ts: str | Column) -> Column:
-    """A timestamp's UTC wall-clock time as a time-zone-free timestamp."""
-    local = col(ts).cast("timestamp_ntz")
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), local)
+def utc_text(ts: str | Column, length: int = 19) -> Column:
+    """The first ``length`` characters of ``yyyy-MM-dd HH:mm:ss`` in UTC, whatever the session time zone.
+
+    It counts from 1970 without a time zone, as local times repeat or are skipped when clocks change.
+    """
+    since = F.make_dt_interval(secs=F.floor(F.unix_micros(col(ts)) / 1_000_000))
+    return F.substring((F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + since).cast("string"), 1, length)
 
 
-def utc_text(ts: str | Column, fmt: str) -> Column:
-    """Format a timestamp as wall-clock text in UTC, whatever the session time zone."""
-    return F.date_format(utc_wall_clock(ts), fmt)
+def stripped(c: str | Column) -> Column:
+    """Text without white space of any kind around it."""
+    return F.regexp_replace(col(c), r"(?U)^\s+|\s+$", "")

@@ -6,21 +6,20 @@ Every pair of tickers is correlated over the dates *that pair* shares, so
 calendars may differ (two exchanges, late listings).  Joining the returns to
 themselves on ``date`` would emit every pair of rows of a date - quadratic in
 the universe per date, in rows.  Instead the universe is cut into blocks of
-about ``block_size`` tickers (512 by default) and the history into calendar-year chunks.  Each
+``n_blocks`` parts and the history into calendar-year chunks.  Each
 (block pair, year) is one group whose dense date x ticker matrices are
 multiplied in numpy (``applyInPandas``), giving per-pair sums of the six
 moments (n, sx, sy, sxx, syy, sxy).  Those partial sums are added across years
 with an ordinary partial/final aggregate and turned into Pearson's r.
 
 A group holds at most two blocks x one year of returns, so its size is bounded
-by ``2 * block_size * 366`` rows whatever the universe; each return is sent to
+by ``2 * n_tickers / n_blocks * 366`` rows; each return is sent to
 one group per block, so the shuffle grows with ``rows * n_blocks`` rather than
 with ``rows * n_tickers``.
 """
 
 from __future__ import annotations
 
-import math
 import sys
 
 import numpy as np
@@ -101,14 +100,13 @@ def pearson_from_moments(n: Column, sx, sy, sxx, syy, sxy) -> Column:
     return F.when((n >= 2) & ~flat_x & ~flat_y, r)
 
 
-def return_correlation(returns: DataFrame, block_size: int = 512) -> DataFrame:
+def return_correlation(returns: DataFrame, n_blocks: int = 4) -> DataFrame:
     """Pearson r of daily returns for every pair of tickers over their shared dates.
 
     ``returns`` has ``ticker, date, ret`` with non-NULL ``ret``.  One row per
-    unordered pair ``ticker_a < ticker_b`` sharing at least one date.
+    unordered pair ``ticker_a < ticker_b`` sharing at least one date.  ``n_blocks``
+    sets how finely the work is cut: choose one for every 500 tickers or so.
     """
-    n_tickers = returns.select("ticker").distinct().count()
-    n_blocks = max(1, math.ceil(n_tickers / block_size))
     blk = F.pmod(F.xxhash64("ticker"), F.lit(n_blocks)).cast("int")
     tagged = returns.select("ticker", "date", "ret", blk.alias("blk"), F.year("date").alias("chunk"))
     other = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("other")

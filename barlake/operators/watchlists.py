@@ -11,13 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barlake.functions.columns import stripped
+
 
 def watchlist_members(watchlists: DataFrame) -> DataFrame:
     """Current members, one row per (list_id, normalised ticker), earliest ``added_at``."""
     current = watchlists.filter(F.col("removed_at").isNull()).select(
         "list_id",
-        F.trim("list_name").alias("list_name"),
-        F.upper(F.trim("ticker")).alias("ticker"),
+        stripped("list_name").alias("list_name"),
+        F.upper(stripped("ticker")).alias("ticker"),
         "added_at",
     )
     return current.groupBy("list_id", "ticker").agg(

@@ -15,13 +15,14 @@ leaves all tables unchanged and a failed run is recovered by rerunning it.
 
 from __future__ import annotations
 
-import datetime as dt
 import os
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from barlake import schemas
 from barlake.operators import feed as feed_ops
@@ -35,6 +36,7 @@ from barlake.schemas import KEY
 # rows that predate the feed), so a late file can never overwrite a bar from a
 # later request, whatever order files are processed in.
 STORED_PRICES = StructType(schemas.PRICES.fields + [StructField("batch_id", LongType())])
+CHANGES = StructType([f for f in schemas.PRICES.fields if f.name in KEY] + [StructField("change_id", StringType())])
 
 
 @dataclass(frozen=True)
@@ -59,25 +61,41 @@ class PriceStore:
     def audit(self) -> str:
         return os.path.join(self.root, "audit")
 
+    @property
+    def changes(self) -> str:
+        return os.path.join(self.root, "_changes")
+
+    @property
+    def applied(self) -> str:
+        return os.path.join(self.root, "_applied")
+
+    @property
+    def seeded(self) -> str:
+        return os.path.join(self.root, "_seeded")
+
     @property
     def staging(self) -> str:
         return os.path.join(self.root, "_staging")
 
     def read_prices(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.prices).select(*[f.name for f in schemas.PRICES.fields])
+        return spark.read.schema(STORED_PRICES).parquet(self.prices).select(*[f.name for f in schemas.PRICES.fields])
 
     def read_metrics(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.metrics).select(*[f.name for f in schemas.METRICS.fields])
+        return spark.read.schema(schemas.METRICS).parquet(self.metrics).select(*[f.name for f in schemas.METRICS.fields])
 
 
 def seed_store(spark: SparkSession, price_store: PriceStore, stored: DataFrame) -> None:
-    """Create the price and metrics tables from an existing price table, once."""
-    if not store.exists(spark, price_store.prices):
-        rows = stored.select(*schemas.PRICES.fieldNames(), F.lit(None).cast("long").alias("batch_id"))
-        store.overwrite_months(spark, rows, price_store.prices, price_store.staging)
-    if not store.exists(spark, price_store.metrics):
-        metrics = compute_metrics(price_store.read_prices(spark))
-        store.overwrite_months(spark, metrics, price_store.metrics, price_store.staging)
+    """Create the price and metrics tables from an existing price table, once.
+
+    A seeding that was cut short starts again; nothing has been merged into the tables by then.
+    """
+    if store.exists(spark, price_store.seeded):
+        return
+    rows = stored.select(*schemas.PRICES.fieldNames(), F.lit(None).cast("long").alias("batch_id"))
+    store.overwrite_months(spark, rows, price_store.prices, price_store.staging)
+    metrics = compute_metrics(price_store.read_prices(spark))
+    store.overwrite_months(spark, metrics, price_store.metrics, price_store.staging)
+    spark.range(1).write.mode("overwrite").parquet(price_store.seeded)
 
 
 def newer_than_stored(winners: DataFrame, current: DataFrame) -> DataFrame:
@@ -114,45 +132,31 @@ def refresh_metrics(prices: DataFrame, changed: DataFrame) -> DataFrame:
     return metrics.join(start, "ticker").filter(F.col("date") >= F.col("_from")).drop("_from")
 
 
-# sma_200 is the longest window: a changed bar affects itself and the next 199
-# rows, and recomputing it needs the 199 rows before it.
-CONTEXT_ROWS = 199
+def record_changes(price_store: PriceStore, changed: DataFrame) -> None:
+    """Note changed keys before the price table is touched, so that a failed run can be caught up with."""
+    rows = changed.withColumn("change_id", F.lit(f"c{uuid.uuid4().hex}"))
+    rows.write.mode("append").partitionBy("change_id").parquet(price_store.changes)
 
 
-def refresh_from_store(
-    spark: SparkSession, price_store: PriceStore, changed: DataFrame, context_days: int = 400
-) -> DataFrame:
-    """``refresh_metrics`` reading only the months that the refresh needs.
-
-    Each changed ticker needs its rows from ``CONTEXT_ROWS`` bars before its
-    earliest change.  Month partitions from ``context_days`` before the
-    earliest change are read; a ticker with fewer than ``CONTEXT_ROWS`` bars in
-    that span before its change (sparse or newly listed) takes its whole
-    history instead.  The result equals a recomputation over whole histories.
-    """
-    start = changed.groupBy("ticker").agg(F.min("date").alias("_from"))
-    first = start.agg(F.min("_from").alias("d")).first().d
-    if first is None:
-        return compute_metrics(price_store.read_prices(spark).limit(0))
-    bound = first - dt.timedelta(days=context_days)
-    table = spark.read.parquet(price_store.prices)
-    recent = table.filter(F.col("month") >= F.lit(bound.replace(day=1))).filter(F.col("date") >= F.lit(bound))
-    recent = recent.select(*schemas.PRICES.fieldNames()).join(start, "ticker")
-    context = recent.filter(F.col("date") < F.col("_from")).groupBy("ticker").agg(F.count(F.lit(1)).alias("n"))
-    short = start.join(context, "ticker", "left").filter(F.coalesce(F.col("n"), F.lit(0)) < CONTEXT_ROWS)
-    covered = recent.join(short.select("ticker"), "ticker", "left_anti").drop("_from")
-    full = price_store.read_prices(spark).join(short.select("ticker"), "ticker", "left_semi")
-    metrics = compute_metrics(covered.unionByName(full))
-    return metrics.join(start, "ticker").filter(F.col("date") >= F.col("_from")).drop("_from")
+def open_changes(spark: SparkSession, price_store: PriceStore) -> tuple[DataFrame, list[str]]:
+    """Changed keys that the other tables may not reflect yet, failed runs included, and their change ids."""
+    changes = spark.read.schema(CHANGES).parquet(price_store.changes)
+    ids = changes.select("change_id").distinct()
+    if store.exists(spark, price_store.applied):
+        ids = ids.join(spark.read.parquet(price_store.applied), "change_id", "left_anti")
+    found = [r.change_id for r in ids.collect()]  # one for each run that is not finished
+    return changes.filter(F.col("change_id").isin(found)).select(*KEY).distinct(), found
 
 
 def apply_feed(
-    spark: SparkSession, price_store: PriceStore, feed: DataFrame, batches: DataFrame
+    spark: SparkSession, price_store: PriceStore, feed: DataFrame, batches: DataFrame,
+    derive: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
     """Apply landed rows (with their manifest) to the store.
 
-    Returns the keys whose bar was inserted or changed (already written out,
-    so it stays valid after the price table is rewritten).
+    Returns the keys whose bar was inserted or changed, by this run or by one
+    that failed before its other tables were written.  ``derive`` gets them to
+    bring further tables up to date; only then do they count as applied.
     """
     clean = feed_ops.clean_bars(feed).persist()
     status = feed_ops.ticker_status(feed, batches)
@@ -161,24 +165,23 @@ def apply_feed(
         ["batch_id", "ticker", "date_text"], price_store.staging,
     )
 
-    # Both are written out before the price table is rewritten, so they never
-    # read files the merge replaces.
-    current = spark.read.parquet(price_store.prices)
+    # Winners and changes are written out before the price table is rewritten,
+    # so they never read files the merge replaces.
+    current = spark.read.schema(STORED_PRICES).parquet(price_store.prices)
     delivered = upsert.with_request_order(clean, batches)
     winners = store.materialise(
         spark, newer_than_stored(upsert.latest_deliveries(delivered), current), price_store.staging
     )
-    changed = store.materialise(
-        spark, changed_keys(current.select(*schemas.PRICES.fieldNames()), winners), price_store.staging
-    )
+    record_changes(price_store, changed_keys(current.select(*schemas.PRICES.fieldNames()), winners))
     new_rows = winners.select(
         *KEY, *schemas.BAR_VALUES, F.col("requested_at").alias("fetched_at"), "batch_id"
     )
     store.merge_by_key(spark, price_store.prices, STORED_PRICES, new_rows, KEY, price_store.staging)
+    changed, change_ids = open_changes(spark, price_store)
 
     # The merge reads the refreshed rows three times (rows, touched months,
     # replaced keys); writing them out once runs the indicator windows once.
-    refreshed = store.materialise(spark, refresh_from_store(spark, price_store, changed), price_store.staging)
+    refreshed = store.materialise(spark, refresh_metrics(price_store.read_prices(spark), changed), price_store.staging)
     replaced = changed.groupBy("ticker").agg(F.min("date").alias("_from"))
     old = price_store.read_metrics(spark).join(replaced, "ticker").filter(F.col("date") >= F.col("_from"))
     store.merge_by_key(
@@ -188,6 +191,11 @@ def apply_feed(
 
     audit = runs.batch_audit(clean, status, batches)
     store.append_new(spark, price_store.audit, audit, ["run_id"], price_store.staging)
+    if derive:
+        derive(changed)
+    if change_ids:
+        done = spark.createDataFrame([(i,) for i in change_ids], "change_id string")
+        done.coalesce(1).write.mode("append").parquet(price_store.applied)
     clean.unpersist()
     return changed
 

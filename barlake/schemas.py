@@ -16,7 +16,6 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
-    TimestampNTZType,
     TimestampType,
 )
 
@@ -99,26 +98,8 @@ WATCHLISTS = StructType(
     ]
 )
 
-_BAR_STRUCT = StructType([StructField(c, DoubleType()) for c in BAR_VALUES])
-
-# Columns of the vendor's wide multi-ticker download, one struct per ticker.
-WIDE_TICKER_COLUMNS = [
-    "idx_tmx",
-    "htzw",
-    "wllx",
-    "lexx",
-    "axiy",
-    "ppuy",
-    "eigz",
-    "tasz",
-    "itda",
-    "xlpa_ns",
-]
-
-WIDE_DOWNLOAD = StructType(
-    [StructField("date", TimestampNTZType())]
-    + [StructField(c, _BAR_STRUCT) for c in WIDE_TICKER_COLUMNS]
-)
+# Type of each ticker's column in the vendor's wide multi-ticker download.
+WIDE_BAR = StructType([StructField(c, DoubleType()) for c in BAR_VALUES])
 
 METRICS = StructType(
     [StructField("ticker", StringType()), StructField("date", DateType())]

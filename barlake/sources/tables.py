@@ -44,8 +44,12 @@ def read_watchlists(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_wide_download(spark: SparkSession, folder: str) -> DataFrame:
-    """One multi-ticker download in the vendor's wide layout."""
-    return spark.read.schema(schemas.WIDE_DOWNLOAD).parquet(_path(folder, "wide_download"))
+    """One multi-ticker download in the vendor's wide layout: every column but ``date`` is a ticker's bars."""
+    wide = spark.read.parquet(_path(folder, "wide_download"))
+    odd = [f.name for f in wide.schema if f.name != "date" and f.dataType != schemas.WIDE_BAR]
+    if odd:
+        raise TypeError(f"columns of the wide download that hold no bars: {odd}")
+    return wide
 
 
 def read_landed_bars(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

@@ -143,7 +143,7 @@ def test_correlation_matches_brute_force_over_uneven_calendars(spark):
             if rng.random() < 0.8:
                 rows.append((f"T{t:02d}", DAY0 + dt.timedelta(days=d), rng.gauss(0, 0.02)))
     rets = spark.createDataFrame(rows, "ticker string, date date, ret double")
-    got = {(r.ticker_a, r.ticker_b): r for r in correlation.return_correlation(rets, block_size=5).collect()}
+    got = {(r.ticker_a, r.ticker_b): r for r in correlation.return_correlation(rets, n_blocks=3).collect()}
     series = {}
     for t, d, r in rows:
         series.setdefault(t, {})[d] = r

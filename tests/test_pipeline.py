@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from barlake import jobs
+import pytest
+
+from barlake import jobs, schemas
+from barlake.plans import pipeline
 from barlake.plans.pipeline import run_ingest
 from barlake.sources import database, tables
 from tests.conftest import data_dir
@@ -28,6 +31,29 @@ def test_ingest_writes_final_tables_and_is_idempotent(spark, tmp_path):
     assert spark.read.parquet(store.audit).count() == jobs.batch_audit(spark, folder).count()
 
 
+@pytest.mark.parametrize("step", ["record_changes", "open_changes", "refresh_metrics"])
+def test_a_rerun_completes_what_a_failed_run_left(spark, tmp_path, monkeypatch, step):
+    folder, root = data_dir("sf0.001"), str(tmp_path / "store")
+
+    def fail(*_):
+        raise RuntimeError("stopped here")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(pipeline, step, fail)
+        with pytest.raises(RuntimeError):
+            run_ingest(spark, folder, root)
+    store = run_ingest(spark, folder, root)
+    _same(store.read_prices(spark), jobs.final_prices(spark, folder))
+    _same(store.read_metrics(spark), jobs.compute_metrics(spark, folder))
+
+
+def test_a_first_run_without_stored_prices(spark, tmp_path):
+    folder, store = data_dir("sf0.001"), pipeline.PriceStore(str(tmp_path / "store"))
+    pipeline.seed_store(spark, store, spark.createDataFrame([], schemas.PRICES))
+    pipeline.apply_feed(spark, store, tables.read_bar_feed(spark, folder), tables.read_feed_batches(spark, folder))
+    assert store.read_prices(spark).count() == store.read_metrics(spark).count() > 0
+
+
 def test_refresh_metrics_rows_equal_full_recomputation(spark):
     folder = data_dir("sf0.001")
     got = jobs.refresh_metrics(spark, folder)
