@@ -8,6 +8,18 @@ from pyspark.sql import functions as F
 from barlake.session import checkpoint_dir
 
 
+def stars(edges: DataFrame) -> DataFrame:
+    """Fewer edges (``src, dst``) with the same components.
+
+    Each ``dst`` keeps its edge to the smallest of its sources, and the other sources get an edge to
+    that one. Members of a large group share most sources, so few edges are left for each.
+    """
+    sources = edges.dropna().groupBy("dst").agg(F.array_sort(F.collect_set("src")).alias("sources"))
+    ends = F.explode(F.array_append("sources", F.col("dst"))).alias("end")
+    linked = sources.select(F.col("sources")[0].alias("src"), ends).filter("src <> end")
+    return linked.select("src", F.col("end").alias("dst")).distinct()
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``node, label`` for each node of the edges (``src, dst``); the label is the component's smallest node.
 

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlake.llm.components import components
+from barlake.llm.components import components, stars
 from barlake.llm.words import _BASE, blocks, find_words, hash_runs, hash_words, mix
 from barlake.session import work_dir
 
@@ -167,13 +167,15 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     levels = size_levels(percent)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int | None] = {None}  # equal sets need their cells once; this spares most exact copies
         for batch in batches:
             for part in blocks(batch, "text"):
                 counts, nodes, keys = [], [], []
                 for shingles in shingle_sets(part.column("text"), size):
                     counts.append(len(shingles))
                     nodes.append(int(_node(shingles)) if len(shingles) else None)
-                    keys.append(cells(shingles, percent, levels).view(np.int64) if len(shingles) else [])
+                    keys.append([] if nodes[-1] in seen else cells(shingles, percent, levels).view(np.int64))
+                    seen.add(nodes[-1])
                 columns = [part.column("doc_id"), pa.array(counts, pa.int64()), pa.array(nodes, pa.int64()), pa.array(keys, pa.list_(pa.int64()))]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "node", "cells"])
 
@@ -196,8 +198,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
     cell = sketches.select(F.explode("cells").alias("cell"), "node")
     first = F.first("node").over(Window.partitionBy("cell").orderBy("node"))
-    near = cell.select(first.alias("src"), F.col("node").alias("dst")).filter("src <> dst").distinct()
-    around = components(near).withColumnRenamed("label", "around")
+    near = cell.select(first.alias("src"), F.col("node").alias("dst")).filter("src <> dst")
+    around = components(stars(near)).withColumnRenamed("label", "around")
 
     one = sketches.filter("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
     members = one.join(around, "node")
