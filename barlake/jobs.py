@@ -188,8 +188,7 @@ def best_worst_performers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gainers_losers(spark: SparkSession, folder: str) -> DataFrame:
-    m = Market(spark, folder)
-    return reports.leaderboard(reports.gainers_losers(m.prices, m.metrics))
+    return reports.leaderboard(Market(spark, folder).leaders)
 
 
 def top_movers(spark: SparkSession, folder: str) -> DataFrame:
@@ -324,15 +323,12 @@ def watchlist_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 def watchlist_gainers(spark: SparkSession, folder: str) -> DataFrame:
     m = Market(spark, folder)
-    board = reports.gainers_losers(m.prices, m.metrics)
-    return watchlists.watchlist_gainers(watchlists.watchlist_members(m.watchlists), board)
+    return watchlists.watchlist_gainers(watchlists.watchlist_members(m.watchlists), m.leaders)
 
 
 def watchlist_correlation(spark: SparkSession, folder: str) -> DataFrame:
     m = Market(spark, folder)
-    members = watchlists.watchlist_members(m.watchlists)
-    member_returns = m.returns.join(members.select("ticker").distinct(), "ticker", "left_semi")
-    return watchlists.watchlist_correlation(members, correlation.return_correlation(member_returns))
+    return watchlists.watchlist_correlation(watchlists.watchlist_members(m.watchlists), m.returns)
 
 
 def watchlist_performance(spark: SparkSession, folder: str) -> DataFrame:

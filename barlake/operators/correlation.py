@@ -43,7 +43,7 @@ BENCHMARK = "^TMX"
 ZERO_VARIANCE = 1e-12
 
 _MOMENTS_SCHEMA = (
-    "ticker_a string, ticker_b string, n long, sx double, sy double, "
+    "grp long, ticker_a string, ticker_b string, n long, sx double, sy double, "
     "sxx double, syy double, sxy double"
 )
 
@@ -74,6 +74,7 @@ def _pair_moments(pdf: pd.DataFrame) -> pd.DataFrame:
     swap = ta > tb
     out = pd.DataFrame(
         {
+            "grp": pdf["grp"].iloc[0],
             "ticker_a": np.where(swap, tb, ta),
             "ticker_b": np.where(swap, ta, tb),
             "n": n[ia, ib].astype("int64"),
@@ -100,17 +101,23 @@ def pearson_from_moments(n: Column, sx, sy, sxx, syy, sxy) -> Column:
     return F.when((n >= 2) & ~flat_x & ~flat_y, r)
 
 
-def return_correlation(returns: DataFrame, n_blocks: int = 4) -> DataFrame:
+def return_correlation(returns: DataFrame, n_blocks: int = 4, within: str | None = None) -> DataFrame:
     """Pearson r of daily returns for every pair of tickers over their shared dates.
 
     ``returns`` has ``ticker, date, ret`` with non-NULL ``ret``.  One row per
     unordered pair ``ticker_a < ticker_b`` sharing at least one date.  ``n_blocks``
     sets how finely the work is cut: choose one for every 500 tickers or so.
+    ``within`` names a whole-number column of groups: only tickers of one group
+    are paired, and the result has that column too.
     """
+    group = F.lit(0) if within is None else F.col(within)
     blk = F.pmod(F.xxhash64("ticker"), F.lit(n_blocks)).cast("int")
-    tagged = returns.select("ticker", "date", "ret", blk.alias("blk"), F.year("date").alias("chunk"))
+    tagged = returns.select(
+        group.cast("long").alias("grp"), "ticker", "date", "ret", blk.alias("blk"), F.year("date").alias("chunk")
+    )
     other = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("other")
     fanned = tagged.select("*", other).select(
+        "grp",
         "ticker",
         "date",
         "ret",
@@ -119,15 +126,16 @@ def return_correlation(returns: DataFrame, n_blocks: int = 4) -> DataFrame:
         F.least("blk", "other").alias("lo"),
         F.greatest("blk", "other").alias("hi"),
     )
-    moments = fanned.groupBy("lo", "hi", "chunk").applyInPandas(_pair_moments, _MOMENTS_SCHEMA)
-    sums = moments.groupBy("ticker_a", "ticker_b").agg(
+    moments = fanned.groupBy("grp", "lo", "hi", "chunk").applyInPandas(_pair_moments, _MOMENTS_SCHEMA)
+    sums = moments.groupBy("grp", "ticker_a", "ticker_b").agg(
         F.sum("n").alias("n_dates"),
         *[F.sum(c).alias(c) for c in ["sx", "sy", "sxx", "syy", "sxy"]],
     )
     corr = pearson_from_moments(
         F.col("n_dates").cast("double"), F.col("sx"), F.col("sy"), F.col("sxx"), F.col("syy"), F.col("sxy")
     )
-    return sums.select("ticker_a", "ticker_b", "n_dates", corr.alias("corr"))
+    groups = [] if within is None else [F.col("grp").alias(within)]
+    return sums.select(*groups, "ticker_a", "ticker_b", "n_dates", corr.alias("corr"))
 
 
 def _safe_corr(x: Column, y: Column, over=None) -> Column:

@@ -36,8 +36,9 @@ def compute_metrics(
     prices: DataFrame,
     price_col: str = "close",
     partition: str | list[str] = "ticker",
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Key plus the eight indicators, one row per input bar.
+    """Key plus the eight indicators, one row per input bar, with the bar's columns ``keep`` beside them.
 
     ``daily_return`` is ``price / previous price - 1`` (NULL on the first row or
     after a zero price); the volatilities are sample standard deviations of 7
@@ -52,6 +53,7 @@ def compute_metrics(
     base = prices.select(
         *keys,
         "date",
+        *keep,
         price.alias("_p"),
         F.col("volume").cast("double").alias("_v"),
         (F.try_divide(price, prev) - 1).alias("daily_return"),
@@ -68,6 +70,7 @@ def compute_metrics(
     out = base.select(
         *keys,
         "date",
+        *keep,
         "daily_return",
         trailing(ret, 7, F.stddev_samp, w).alias("volatility_7d"),
         trailing(ret, 30, F.stddev_samp, w).alias("volatility_30d"),
@@ -77,4 +80,4 @@ def compute_metrics(
         rsi.alias("rsi_14"),
         trailing(F.col("_v"), 10, F.avg, w).alias("volume_avg_10"),
     )
-    return out.select(*keys, "date", *METRIC_COLUMNS)
+    return out.select(*keys, "date", *keep, *METRIC_COLUMNS)

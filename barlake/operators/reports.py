@@ -17,6 +17,11 @@ from barlake.functions.columns import direction, exchange, round_half_up, rsi_zo
 from barlake.schemas import KEY
 
 TRADING_DAYS = 252
+PRICE_WITH_METRICS = (
+    "ticker", "date", "open", "high", "low", "close", "volume",
+    "daily_return", "sma_10", "sma_50", "sma_200",
+    "volatility_7d", "volatility_30d", "rsi_14",
+)
 
 
 def _rank(order, out: str = "rank"):
@@ -51,11 +56,7 @@ def latest_prices(prices: DataFrame) -> DataFrame:
 
 def price_with_metrics(prices: DataFrame, metrics: DataFrame) -> DataFrame:
     """Bars left-joined to their indicators (the combined view)."""
-    return prices.join(metrics, KEY, "left").select(
-        "ticker", "date", "open", "high", "low", "close", "volume",
-        "daily_return", "sma_10", "sma_50", "sma_200",
-        "volatility_7d", "volatility_30d", "rsi_14",
-    )
+    return prices.join(metrics, KEY, "left").select(*PRICE_WITH_METRICS)
 
 
 def for_tickers(df: DataFrame, tickers) -> DataFrame:
@@ -80,10 +81,14 @@ def read_bars(prices: DataFrame, as_of: str, lookback_days: int = 90, tickers=No
 
 def latest_snapshot(prices: DataFrame, metrics: DataFrame) -> DataFrame:
     """Where each ticker stands on its latest day: rounded values, RSI zone, direction."""
-    j = latest_prices(prices).join(metrics, KEY, "left")
+    return snapshot_rows(latest_prices(prices).join(metrics, KEY, "left"))
+
+
+def snapshot_rows(latest: DataFrame) -> DataFrame:
+    """The snapshot of bars that have their indicators beside them."""
     ret_pct = round_half_up(F.col("daily_return") * 100, 2)
     rsi = round_half_up("rsi_14", 1)
-    return j.select(
+    return latest.select(
         "ticker",
         "date",
         round_half_up("close", 2).alias("close"),
@@ -109,8 +114,12 @@ def rsi_zone_counts(snapshot: DataFrame) -> DataFrame:
 
 def volume_spikes(prices: DataFrame, metrics: DataFrame, factor: float = 2.0) -> DataFrame:
     """Bars with a ten-day average volume, flagged when volume exceeds ``factor`` times it."""
-    j = prices.join(metrics.filter(F.col("volume_avg_10").isNotNull()), KEY, "inner")
-    return j.select(
+    return spike_rows(prices.join(metrics, KEY, "inner"), factor)
+
+
+def spike_rows(bars: DataFrame, factor: float = 2.0) -> DataFrame:
+    """``volume_spikes`` of bars that have their indicators beside them."""
+    return bars.filter(F.col("volume_avg_10").isNotNull()).select(
         "ticker", "date", "close", "volume", "volume_avg_10",
         (F.col("volume") > factor * F.col("volume_avg_10")).alias("is_spike"),
     )
@@ -198,14 +207,18 @@ def period_summary(joined: DataFrame, periods: int = TRADING_DAYS) -> DataFrame:
 
 def _best_and_worst(df: DataFrame, value: str) -> DataFrame:
     """Two rows: the greatest and the least ``value`` (ties to the smallest ticker)."""
-    rows = df.filter(F.col(value).isNotNull())
-    best = rows.select(F.lit("BEST").alias("which"), "ticker", value).orderBy(
-        F.desc(value), F.asc("ticker")
-    ).limit(1)
-    worst = rows.select(F.lit("WORST").alias("which"), "ticker", value).orderBy(
-        F.asc(value), F.asc("ticker")
-    ).limit(1)
-    return best.unionByName(worst)
+    row = F.struct("ticker", value)
+    ends = df.filter(F.col(value).isNotNull()).agg(
+        F.min_by(row, F.struct(-F.col(value), F.col("ticker"))).alias("BEST"),
+        F.min_by(row, F.struct(F.col(value), F.col("ticker"))).alias("WORST"),
+    )
+    return _one_row_each(ends, ["BEST", "WORST"])
+
+
+def _one_row_each(ends: DataFrame, names: list[str]) -> DataFrame:
+    """The structs of a single row as rows of their own, named in ``which``; none where they are NULL."""
+    rows = F.explode(F.array(*[F.struct(F.lit(n).alias("which"), F.col(n).alias("row")) for n in names]))
+    return ends.select(rows.alias("r")).filter("r.row is not null").select("r.which", "r.row.*")
 
 
 def best_worst_performers(summary: DataFrame) -> DataFrame:
@@ -214,11 +227,13 @@ def best_worst_performers(summary: DataFrame) -> DataFrame:
 
 def gainers_losers(prices: DataFrame, metrics: DataFrame) -> DataFrame:
     """Latest-day leaderboard by daily return, with rounded labels."""
-    j = latest_prices(prices).join(metrics, KEY, "inner").filter(
-        F.col("daily_return").isNotNull()
-    )
+    return leader_rows(latest_prices(prices).join(metrics, KEY, "inner"))
+
+
+def leader_rows(latest: DataFrame) -> DataFrame:
+    """The leaderboard's rows from latest bars that have their indicators beside them."""
     change = round_half_up(F.col("daily_return") * 100, 2)
-    return j.select(
+    return latest.filter(F.col("daily_return").isNotNull()).select(
         "ticker",
         round_half_up("close", 2).alias("close"),
         change.alias("change_pct"),
@@ -238,11 +253,9 @@ def leaderboard(board: DataFrame) -> DataFrame:
 
 def top_movers(ranked: DataFrame) -> DataFrame:
     """First and last rows of the leaderboard, whatever their sign."""
-    top = ranked.orderBy("rank").limit(1).select(F.lit("TOP").alias("which"), "ticker", "change_pct")
-    bottom = ranked.orderBy(F.desc("rank")).limit(1).select(
-        F.lit("BOTTOM").alias("which"), "ticker", "change_pct"
-    )
-    return top.unionByName(bottom)
+    row = F.struct("ticker", "change_pct")
+    ends = ranked.agg(F.min_by(row, "rank").alias("TOP"), F.max_by(row, "rank").alias("BOTTOM"))
+    return _one_row_each(ends, ["TOP", "BOTTOM"])
 
 
 def rsi_grid(metrics: DataFrame, n_dates: int = 60) -> DataFrame:
@@ -253,12 +266,10 @@ def rsi_grid(metrics: DataFrame, n_dates: int = 60) -> DataFrame:
     """
     with_rsi = metrics.filter(F.col("rsi_14").isNotNull()).select("ticker", "date", "rsi_14")
     grid = with_rsi.select("date").distinct().orderBy(F.desc("date")).limit(n_dates)
-    on_grid = with_rsi.join(grid, "date", "left_semi")
-    tickers = with_rsi.select("ticker").distinct()
-    empty = tickers.join(on_grid.select("ticker"), "ticker", "left_anti").select(
-        "ticker", F.lit(None).cast("date").alias("date"), F.lit(None).cast("double").alias("rsi_14")
-    )
-    return on_grid.select("ticker", "date", "rsi_14").unionByName(empty)
+    marked = with_rsi.join(grid.withColumn("on_grid", F.lit(True)), "date", "left")
+    cells = F.collect_list(F.when(F.col("on_grid"), F.struct("date", "rsi_14")))  # n_dates at most
+    rows = marked.groupBy("ticker").agg(cells.alias("cells"))
+    return rows.select("ticker", F.explode_outer("cells").alias("cell")).select("ticker", "cell.date", "cell.rsi_14")
 
 
 def _breadth(rows: DataFrame, keys: list[str]) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.columns import stripped
+from barlake.operators.correlation import return_correlation
 
 
 def watchlist_members(watchlists: DataFrame) -> DataFrame:
@@ -49,12 +50,10 @@ def watchlist_gainers(members: DataFrame, board: DataFrame) -> DataFrame:
     )
 
 
-def watchlist_correlation(members: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Correlation of every pair of members within each list."""
-    a = members.select("list_id", F.col("ticker").alias("ticker_a"))
-    b = members.select("list_id", F.col("ticker").alias("ticker_b"))
-    in_list = a.join(b, "list_id").filter(F.col("ticker_a") < F.col("ticker_b"))
-    return in_list.join(pairs, ["ticker_a", "ticker_b"], "inner").select(
+def watchlist_correlation(members: DataFrame, returns: DataFrame) -> DataFrame:
+    """Correlation of every pair of members within each list; no other pairs are computed."""
+    in_list = returns.join(members.select("list_id", "ticker").distinct(), "ticker")
+    return return_correlation(in_list, n_blocks=1, within="list_id").select(
         "list_id", "ticker_a", "ticker_b", "n_dates", "corr"
     )
 

@@ -90,17 +90,27 @@ class Market:
     def metrics(self) -> DataFrame:
         return compute_metrics(self.prices)
 
+    @cached_property
+    def bars_with_metrics(self) -> DataFrame:
+        """Bars and their indicators from one pass over the prices, without a join."""
+        return compute_metrics(self.prices, keep=("open", "high", "low", "close", "volume"))
+
     @cached_property
     def joined(self) -> DataFrame:
-        return reports.price_with_metrics(self.prices, self.metrics)
+        return self.bars_with_metrics.select(*reports.PRICE_WITH_METRICS)
 
     @cached_property
     def snapshot(self) -> DataFrame:
-        return reports.latest_snapshot(self.prices, self.metrics)
+        return reports.snapshot_rows(reports.last_rows(self.bars_with_metrics, 1))
+
+    @cached_property
+    def leaders(self) -> DataFrame:
+        """Every ticker's latest day with its return, not yet ranked."""
+        return reports.leader_rows(reports.last_rows(self.bars_with_metrics, 1))
 
     @cached_property
     def spikes(self) -> DataFrame:
-        return reports.volume_spikes(self.prices, self.metrics)
+        return reports.spike_rows(self.bars_with_metrics)
 
     @cached_property
     def returns(self) -> DataFrame:

@@ -61,6 +61,10 @@ class PriceStore:
     def audit(self) -> str:
         return os.path.join(self.root, "audit")
 
+    @property
+    def failed_runs(self) -> str:
+        return os.path.join(self.root, "failed_runs")
+
     @property
     def changes(self) -> str:
         return os.path.join(self.root, "_changes")
@@ -205,8 +209,24 @@ def run_ingest(spark: SparkSession, folder: str, root: str) -> PriceStore:
     from barlake.sources import tables
 
     price_store = PriceStore(root)
+    batches = tables.read_feed_batches(spark, folder)
     seed_store(spark, price_store, tables.read_stored_prices(spark, folder))
-    apply_feed(
-        spark, price_store, tables.read_bar_feed(spark, folder), tables.read_feed_batches(spark, folder)
-    )
+    try:
+        apply_feed(spark, price_store, tables.read_bar_feed(spark, folder), batches)
+    except Exception as error:
+        log_failure(spark, price_store, batches, error)
+        raise
     return price_store
+
+
+def log_failure(spark: SparkSession, price_store: PriceStore, batches: DataFrame, error: Exception) -> None:
+    """Note when a run stopped, how many batches it was to apply and why, in ``failed_runs``.
+
+    The audit keeps one final row for each batch, so a stopped run is noted apart; its rerun
+    writes the batches' audit rows.
+    """
+    noted = batches.agg(
+        F.current_timestamp().alias("run_at"), F.count(F.lit(1)).alias("n_batches"),
+        F.lit("FAILED").alias("status"), F.lit(f"{type(error).__name__}: {error}").alias("error_msg"),
+    )
+    noted.write.mode("append").parquet(price_store.failed_runs)

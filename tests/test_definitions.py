@@ -294,7 +294,8 @@ def test_late_batches_matches_brute_force(spark):
     rows = []
     for b in range(60):
         req = base + dt.timedelta(hours=rng.randint(0, 500))
-        rows.append((b, req, req + dt.timedelta(minutes=rng.randint(1, 4000))))
+        # made up for the test: some files are stamped before their own request
+        rows.append((b, req, req + dt.timedelta(minutes=rng.randint(-3000, 4000))))
     df = spark.createDataFrame(rows, "batch_id long, requested_at timestamp, landed_at timestamp")
     got = {r.batch_id: r.n_overtaken for r in late_batches(df).collect()}
     want = {}

@@ -42,6 +42,8 @@ def test_a_rerun_completes_what_a_failed_run_left(spark, tmp_path, monkeypatch,
         patch.setattr(pipeline, step, fail)
         with pytest.raises(RuntimeError):
             run_ingest(spark, folder, root)
+    noted = spark.read.parquet(pipeline.PriceStore(root).failed_runs).collect()
+    assert [(r.status, r.error_msg) for r in noted] == [("FAILED", "RuntimeError: stopped here")]
     store = run_ingest(spark, folder, root)
     _same(store.read_prices(spark), jobs.final_prices(spark, folder))
     _same(store.read_metrics(spark), jobs.compute_metrics(spark, folder))
