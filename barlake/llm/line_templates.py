@@ -1,10 +1,12 @@
 """Drop lines that repeat across documents, with DataFrame functions only.
 
 Lines are sorted into a tree of fixed depth, as log parsers do: first by their number of tokens,
-then by their leading tokens, with tokens that hold a digit generalised to ``*``. Within a leaf, two
-lines follow one template if they also agree on the whole first or second half of their tokens; what
-differs in the other half is taken as variable fields. A template that occurs in several documents is
-kept in the one with the smallest ``doc_id`` and dropped from all others.
+then by their leading tokens, with tokens that hold a digit generalised to ``*``. The tokens after the
+leading ones are cut into five parts, and two lines of a leaf follow one template if they agree on at
+least four of these; what differs in the fifth is a variable field. Lines too short for five parts have
+to agree on all tokens, and where most tokens are numbers these are compared as they are, so that
+rows of a table stay apart. A template that occurs in several documents is kept in the one with the
+smallest ``doc_id`` and dropped from all others.
 
 Only hashes and ids are shuffled to find the templates, and a very common one is reduced to its
 smallest and largest ``doc_id`` before the shuffle.
@@ -19,27 +21,36 @@ from pyspark.sql import functions as F
 MIN_TOKENS = 6
 #: Leading tokens that lines of one leaf share.
 DEPTH = 3
+#: Parts of the other tokens, of which one may differ.
+PARTS = 5
 
 
-def _generalised(line: Column) -> Column:
-    """The line's tokens joined by single blanks, each that holds a digit as ``*``."""
-    line = F.trim(F.regexp_replace(line, r"[\t\r ]+", " "))
-    return F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"[^ 0-9]*[0-9][^ ]*", "*")).otherwise(line)
+def _generalised(line: Column, depth: int) -> Column:
+    """The line's tokens, each that holds a digit as ``*`` unless these are most of those after the leading ones."""
+    plain = F.split(line, " ")
+    tokens = F.split(F.regexp_replace(line, r"[^ 0-9]*[0-9][^ ]*", "*"), " ")
+    fields = F.size(F.filter(F.slice(tokens, depth + 1, F.size(tokens)), lambda t: t == "*"))
+    return F.when(~line.rlike("[0-9]") | (2 * fields > F.size(tokens) - depth), plain).otherwise(tokens)
+
+
+def _templates(tokens: Column, depth: int) -> Column:
+    """Hashes of the tokens without one part each, or of all tokens if there are too few for parts."""
+    n = F.size(tokens)
+    edge = [F.lit(depth) + F.floor((n - depth) * k / PARTS).cast("int") for k in range(PARTS + 1)]
+    without = [F.xxhash64(n, F.lit(k), F.slice(tokens, 1, edge[k]), F.slice(tokens, edge[k + 1] + 1, n)) for k in range(PARTS)]
+    return F.when(n < depth + PARTS, F.array(F.xxhash64(n, tokens))).otherwise(F.array(*without))
 
 
 def template_lines(docs: DataFrame, min_tokens: int = MIN_TOKENS, depth: int = DEPTH) -> DataFrame:
-    """``doc_id, line, template``, two templates for each line of at least ``min_tokens`` tokens.
+    """``doc_id, line, template``, one or ``PARTS`` templates for each line of at least ``min_tokens`` tokens.
 
-    ``line`` counts from 0. A template is the hash of the line's leaf and of one half of its tokens.
+    ``line`` counts from 0. Lines of different documents with a template in common repeat each other.
     """
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    lines = lines.select("doc_id", "line", _generalised(F.col("content")).alias("content"))
-    n = F.length("content") - F.length(F.replace("content", F.lit(" "))) + 1
-    lines = lines.withColumn("n", n).filter(F.col("n") >= min_tokens)
-    lead = F.substring_index("content", " ", depth)
-    first = F.xxhash64("n", lead, F.lit(1), F.expr("substring_index(content, ' ', n div 2)"))
-    last = F.xxhash64("n", lead, F.lit(2), F.expr("substring_index(content, ' ', n div 2 - n)"))
-    return lines.select("doc_id", "line", F.explode(F.array(first, last)).alias("template"))
+    lines = lines.select("doc_id", "line", F.trim(F.regexp_replace("content", r"[\t\r ]+", " ")).alias("content"))
+    lines = lines.filter(F.length("content") - F.length(F.replace("content", F.lit(" "))) + 1 >= min_tokens)
+    lines = lines.select("doc_id", "line", _generalised(F.col("content"), depth).alias("tokens"))
+    return lines.select("doc_id", "line", F.explode(_templates(F.col("tokens"), depth)).alias("template"))
 
 
 def repeated_lines(docs: DataFrame, min_tokens: int = MIN_TOKENS, depth: int = DEPTH) -> DataFrame:

@@ -25,6 +25,23 @@ def test_variable_fields_are_generalised(spark):
     assert all(left[k] == made_text(90 + k, 20) for k in range(1, 6))
 
 
+def test_lines_that_only_begin_alike_stay(spark):
+    rows = [(1, "I would like to thank you."), (2, "I would like some more tea."), (3, "I would like some more tea.")]
+    long = [(4, "We met on the old bridge and talked about the rain"), (5, "We met on the old bridge before anyone else was awake")]
+    left = texts_after(spark, rows + long)
+    assert left == dict(rows + long) | {3: ""}
+
+
+def test_rows_of_numbers_repeat_only_if_the_numbers_do(spark):
+    rows = [(1, "1 2 3 4 5 6 7"), (2, "8 9 10 11 12 13 14"), (3, "8 9 10 11 12 13 14"), (4, "May 1 2 3 4 5 6"), (5, "May 1 2 3 4 5 7")]
+    assert texts_after(spark, rows) == dict(rows) | {3: ""}
+
+
+def test_one_differing_field_of_words_makes_no_new_template(spark):
+    line = "This page was last changed by {} and may be shared freely"
+    assert texts_after(spark, [(1, line.format("Anna")), (2, line.format("Bert"))]) == {1: line.format("Anna"), 2: ""}
+
+
 def test_short_lines_and_lines_repeated_within_one_document_stay(spark):
     rows = [(1, f"{PASSAGE}\n{PASSAGE}\nThe end of it"), (2, f"{made_text(99, 12)}\nThe end of it")]
     assert texts_after(spark, rows) == dict(rows)
