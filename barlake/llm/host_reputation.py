@@ -3,7 +3,8 @@
 A host's share of bad pages is uncertain where few of its pages are labelled. It is therefore shrunk
 towards that of its registered domain, that towards its suffix, and that towards all pages, each by a
 beta-binomial prior whose strength comes from how much the groups below it really differ. A host is
-blocked if even the lower bound of its posterior share is above a limit.
+blocked if even the lower bound of its posterior share is above a limit. For a host without labelled
+pages the posterior is the prior, so that it is judged by the nearest level that has some.
 """
 
 from __future__ import annotations
@@ -81,10 +82,10 @@ def _shrink(groups: DataFrame) -> DataFrame:
 def reputations(outcomes: DataFrame) -> DataFrame:
     """``host, n, bad, mean, lower`` for each host of ``outcomes`` (``host``, ``bad`` 0 or 1 for each page).
 
-    ``mean`` is the posterior share of bad pages and ``lower`` its lower bound.
+    Pages with another or no ``bad`` count as not labelled; ``n`` is the number of labelled ones. ``mean`` is the posterior share of bad pages and ``lower`` its lower bound.
     """
-    known = outcomes.filter("host <> '' and bad in (0, 1)")
-    hosts = known.groupBy("host").agg(F.count("*").alias("n"), F.sum("bad").alias("bad"))
+    known = outcomes.filter("host <> ''").select("host", F.when(F.col("bad").isin(0, 1), F.col("bad")).alias("bad"))
+    hosts = known.groupBy("host").agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
     hosts = hosts.select(*_levels(F.col("host")), "n", "bad")
     total = hosts.agg(F.sum("bad").alias("bad"), F.sum("n").alias("n")).first()
     prior = F.lit((total["bad"] or 0) / (total["n"] or 1))
@@ -102,11 +103,11 @@ def judge_urls(pages: DataFrame, rules: list[Rule], outcomes: DataFrame, limit:
     """``page_id, host, path, rule, verdict, bad_share`` for each row of ``pages`` (``page_id, url``).
 
     ``outcomes`` has ``page_id`` and ``bad``. The longest fitting rule decides, else the host's
-    reputation; hosts without labelled pages are allowed, as are urls without a host.
+    reputation; urls without a host are allowed.
     """
     url = F.col("url")
     judged = pages.select("page_id", host_of(url).alias("host"), path_of(url).alias("path"))
-    seen = judged.join(outcomes.select("page_id", "bad"), "page_id").select("host", "bad")
+    seen = judged.join(outcomes.select("page_id", "bad"), "page_id", "left").select("host", "bad")
     known = reputations(seen).select("host", F.col("mean").alias("bad_share"), "lower")
     found = first_rule(F.col("host"), F.col("path"), rules)
     own = F.when(F.col("lower") > limit, "block").otherwise("allow")

@@ -27,6 +27,15 @@ def test_rules_come_first_and_bad_hosts_are_blocked(spark):
     assert all(found[100 + k].verdict == ("block" if k % 2 else "allow") for k in range(80))
 
 
+def test_hosts_without_labels_are_judged_by_their_domain(spark):
+    urls = {k: f"http://{'abc'[k % 3]}.{'bad' if k < 60 else 'good'}.org/{k}" for k in range(120)} | {200: "http://new.bad.org/", 201: "http://new.good.org/"}
+    pages = spark.createDataFrame(list(urls.items()), "page_id bigint, url string")
+    outcomes = spark.createDataFrame([(k, int(k < 60)) for k in range(120)], "page_id bigint, bad int")
+    found = {r.page_id: r for r in host_reputation.judge_urls(pages, queries.URL_RULES, outcomes).collect()}
+    assert (found[200].verdict, found[201].verdict) == ("block", "allow")
+    assert found[200].bad_share > 0.8 and found[201].bad_share < 0.2
+
+
 def test_files_have_the_licence_of_the_nearest_folder(spark):
     files = [
         ("LICENSE", "Released under the MIT License."), ("src/a.py", "x = 1"), ("src/b.py", "# Licensed under the Apache License, Version 2.0.\nx"),
