@@ -8,7 +8,7 @@ so that calls can depend on one another. Only DataFrame functions are used.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barlake.session import checkpoint_dir
@@ -52,18 +52,27 @@ def _order(calls: DataFrame) -> DataFrame:
     return placed
 
 
+def _with_link(rows: DataFrame, *order: str) -> DataFrame:
+    """Add ``link``, the id if it can be linked by it, and else in ``unlinked`` the reason why not."""
+    nth = F.row_number().over(Window.partitionBy("conv_id", "call_id").orderBy(*order))
+    reason = F.when(F.col("conv_id").isNull(), "no chat").when(F.col("call_id").isNull(), "no id").when(nth > 1, "repeated id")
+    return rows.withColumn("unlinked", reason).withColumn("link", F.when(F.col("unlinked").isNull(), F.col("call_id")))
+
+
 def format_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
-    """``conv_id, level, turn, place, status, line`` for each message and each call.
+    """``conv_id, level, turn, place, status, line`` for each message, each call and each result without one.
 
     Sorted by ``level, turn, place`` a chat's calls come after those whose results they need. ``status`` is
     ``message`` for plain messages, for calls ``ok``, ``no result``, ``unknown tool``, ``bad arguments`` or
     ``circular``, and ``no call`` for results without one. ``line`` is JSON with sorted keys and no blanks. Of calls
-    or results with the same id in one chat the first counts. Text that isn't JSON is a plain message.
+    or results with the same id in one chat the first are linked, and the others have rows of their own with the
+    status ``repeated id``. Calls without an id have ``no id``, and what has no ``conv_id`` has ``no chat``. Text that
+    isn't JSON is a plain message.
     """
     checkpoint_dir(messages.sparkSession)
     parsed = messages.withColumn("json", F.try_parse_json("text"))
     called = F.try_variant_get("json", "$.tool_calls", "array<variant>")
-    is_call = F.coalesce((F.col("role") == "assistant") & called.isNotNull(), F.lit(False))
+    is_call = F.coalesce((F.col("role") == "assistant") & (F.size(called) > 0), F.lit(False))
     result_of = F.try_variant_get("json", "$.call_id", "string")
     is_result = F.coalesce((F.col("role") == "tool") & result_of.isNotNull(), F.lit(False))
 
@@ -71,24 +80,26 @@ def format_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
     calls = parsed.filter(is_call).select("conv_id", "turn", F.posexplode(called).alias("place", "call"))
     calls = calls.select(
         "conv_id", field("id", "string").alias("call_id"),
-        F.struct("turn", "place", field("name", "string").alias("name"), F.to_json(field("arguments", "variant")).alias("arguments")).alias("call"),
-    ).filter("call_id is not null")
-    calls = calls.groupBy("conv_id", "call_id").agg(F.min("call").alias("call")).select("conv_id", "call_id", "call.*")
+        "turn", "place", field("name", "string").alias("name"), F.to_json(field("arguments", "variant")).alias("arguments"),
+    )
+    calls = _with_link(calls, "turn", "place", "name", "arguments")
     calls = calls.withColumn("needs", F.array_distinct(F.regexp_extract_all(F.coalesce("arguments", F.lit("")), F.lit(_REFERENCE), 1)))
     results = parsed.filter(is_result).select("conv_id", result_of.alias("call_id"), F.struct("turn", F.to_json(F.try_variant_get("json", "$.content", "variant")).alias("content")).alias("result"))
-    results = results.groupBy("conv_id", "call_id").agg(F.min("result").alias("result"))
+    results = _with_link(results, "result").select("conv_id", "link", F.col("call_id").alias("result_of"), "result", F.col("unlinked").alias("result_unlinked"))
 
-    linked = calls.join(results, ["conv_id", "call_id"], "full").join(_order(calls), ["conv_id", "call_id"], "left").join(tools, "name", "left")
+    levels = _order(calls.filter("link is not null")).withColumnRenamed("call_id", "link")
+    linked = calls.join(results, ["conv_id", "link"], "full").join(levels, ["conv_id", "link"], "left").join(tools, "name", "left")
     arguments = F.try_variant_get(F.try_parse_json("arguments"), "$", "map<string,variant>")
     status = (
-        F.when(F.col("turn").isNull(), "no call")
+        F.when(F.coalesce("unlinked", "result_unlinked").isNotNull(), F.coalesce("unlinked", "result_unlinked"))
+        .when(F.col("call_id").isNull(), "no call")
         .when(F.col("parameters").isNull(), "unknown tool")
         .when(~F.coalesce(_valid(arguments, F.col("parameters")), F.lit(False)), "bad arguments")
         .when(F.col("level").isNull(), "circular")
         .when(F.col("result").isNull(), "no result")
         .otherwise("ok")
     )
-    line = F.to_json(F.struct(F.try_parse_json("arguments").alias("arguments"), F.col("call_id").alias("id"), "name", F.try_parse_json("result.content").alias("result")))
+    line = F.to_json(F.struct(F.try_parse_json("arguments").alias("arguments"), F.coalesce("call_id", "result_of").alias("id"), "name", F.try_parse_json("result.content").alias("result")))
     linked = linked.select("conv_id", "level", F.coalesce("turn", "result.turn").alias("turn"), "place", status.alias("status"), line.alias("line"))
     content = F.coalesce(F.when(is_call, F.try_variant_get("json", "$.content", "string")), F.when(~is_call, F.col("text")))
     plain = parsed.filter(~is_result & (~is_call | content.isNotNull())).select(

@@ -67,6 +67,23 @@ def test_calls_are_linked_ordered_and_validated(spark):
     assert sum(r.status == "message" for r in rows) == 2
 
 
+def test_calls_that_cannot_be_linked_have_rows(spark):
+    # this chat is made up for the test
+    call = lambda **more: json.dumps({"tool_calls": [{"name": "search", "arguments": {"query": "x"}} | more]})
+    chat = [
+        ("k", 1, "assistant", call()), ("k", 2, "assistant", call(id="a")), ("k", 3, "assistant", call(id="a")), ("k", 4, "tool", '{"call_id": "a", "content": 5}'),
+        ("k", 5, "tool", '{"call_id": "a", "content": 6}'), (None, 1, "assistant", call(id="a")), (None, 1, "assistant", call(id="a")),
+        (None, 2, "tool", '{"call_id": "a", "content": 7}'), ("k", 6, "assistant", '{"tool_calls": []}'),
+    ]
+    tools = tool_calls.tool_table(spark, {"search": {"query": ("string", True)}})
+    rows = tool_calls.format_chats(spark.createDataFrame(chat, "conv_id string, turn int, role string, text string"), tools).collect()
+    assert sorted((r.conv_id or "", r.turn, r.status) for r in rows) == [
+        ("", 1, "no chat"), ("", 1, "no chat"), ("", 2, "no chat"),
+        ("k", 1, "no id"), ("k", 2, "ok"), ("k", 3, "repeated id"), ("k", 5, "repeated id"), ("k", 6, "message"),
+    ]
+    assert [json.loads(r.line)["result"] for r in rows if r.status == "ok"] == [5]
+
+
 def test_held_out_labels_are_predicted(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
