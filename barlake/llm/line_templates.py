@@ -1,9 +1,13 @@
-"""Drop lines that repeat across documents, with DataFrame functions only.
+"""Drop lines and sentences that repeat across documents, with DataFrame functions only.
 
-Lines are sorted into a tree of fixed depth, as log parsers do: first by their number of tokens,
+Each line is cut after its sentences, so that a passage is found wherever in a line it begins or ends.
+A sentence of few tokens is taken together with the next one, and what is left at the end of a line is
+dropped only if it repeats together with the piece before it.
+
+These pieces are sorted into a tree of fixed depth, as log parsers do: first by their number of tokens,
 then by their leading tokens, with tokens that hold a digit generalised to ``*``. The tokens after the
-leading ones are cut into five parts, and two lines of a leaf follow one template if they agree on at
-least four of these; what differs in the fifth is a variable field. Lines too short for five parts have
+leading ones are cut into five parts, and two pieces of a leaf follow one template if they agree on at
+least four of these; what differs in the fifth is a variable field. Pieces too short for five parts have
 to agree on all tokens, and where most tokens are numbers these are compared as they are, so that
 rows of a table stay apart. A template that occurs in several documents is kept in the one with the
 smallest ``doc_id`` and dropped from all others.
@@ -17,16 +21,34 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Shorter lines say too little to be a template and always stay.
+#: Shorter pieces say too little to be a template and always stay.
 MIN_TOKENS = 6
-#: Leading tokens that lines of one leaf share.
+#: Leading tokens that pieces of one leaf share.
 DEPTH = 3
 #: Parts of the other tokens, of which one may differ.
 PARTS = 5
 
+#: The end of a sentence, with closing quotes and brackets, before a blank or the end of the line.
+_STOP = r"""[.!?\u2026]["')\]\u00bb\u201c\u201d\u2019]*+(?=\s|$)"""
+
+
+def _pieces(line: Column, min_tokens: int) -> Column:
+    """The line cut after each sentence that ends at least ``min_tokens`` tokens after the last cut."""
+    piece = rf"\s*+(?:\S++\s++){{{min_tokens - 1}}}+(?:[^.!?\u2026]++|(?!{_STOP})[.!?\u2026])*+(?:{_STOP}\s*+|$)"
+    return F.regexp_extract_all(line, F.lit(rf"(?s){piece}|.+"), F.lit(0))
+
+
+def _tokens(text: Column) -> Column:
+    """The text with single blanks between its tokens."""
+    return F.trim(F.regexp_replace(text, r"[\t\r ]+", " "))
+
+
+def _long(text: Column, min_tokens: int) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit(" "))) + 1 >= min_tokens
+
 
 def _generalised(line: Column, depth: int) -> Column:
-    """The line's tokens, each that holds a digit as ``*`` unless these are most of those after the leading ones."""
+    """The piece's tokens, each that holds a digit as ``*`` unless these are most of those after the leading ones."""
     plain = F.split(line, " ")
     tokens = F.split(F.regexp_replace(line, r"[^ 0-9]*[0-9][^ ]*", "*"), " ")
     fields = F.size(F.filter(F.slice(tokens, depth + 1, F.size(tokens)), lambda t: t == "*"))
@@ -41,41 +63,66 @@ def _templates(tokens: Column, depth: int) -> Column:
     return F.when(n < depth + PARTS, F.array(F.xxhash64(n, tokens))).otherwise(F.array(*without))
 
 
-def template_lines(docs: DataFrame, min_tokens: int = MIN_TOKENS, depth: int = DEPTH) -> DataFrame:
-    """``doc_id, line, template``, one or ``PARTS`` templates for each line of at least ``min_tokens`` tokens.
+def templates(docs: DataFrame, min_tokens: int = MIN_TOKENS, depth: int = DEPTH) -> DataFrame:
+    """``doc_id, line, piece, template``, one or ``PARTS`` templates for each piece of a line.
 
-    ``line`` counts from 0. Lines of different documents with a template in common repeat each other.
+    ``line`` and ``piece`` count from 0. Pieces of different documents with a template in common repeat
+    each other. Lines of fewer than ``min_tokens`` tokens have no templates.
     """
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    lines = lines.select("doc_id", "line", F.trim(F.regexp_replace("content", r"[\t\r ]+", " ")).alias("content"))
-    lines = lines.filter(F.length("content") - F.length(F.replace("content", F.lit(" "))) + 1 >= min_tokens)
-    lines = lines.select("doc_id", "line", _generalised(F.col("content"), depth).alias("tokens"))
-    return lines.select("doc_id", "line", F.explode(_templates(F.col("tokens"), depth)).alias("template"))
+    # The outer forms leave out a filter on each array's size, which would compute the arrays once more.
+    lines = docs.select("doc_id", F.posexplode_outer(F.split("text", "\n")).alias("line", "content"))
+    lines = lines.filter(_long(_tokens(F.col("content")), min_tokens))
+    lines = lines.select("doc_id", "line", _pieces(F.col("content"), min_tokens).alias("pieces"))
+    n, last = F.size("pieces"), F.element_at("pieces", -1)
+    joined = F.concat(F.slice("pieces", 1, n - 1), F.array(F.concat(F.get("pieces", n - 2), last)))
+    compared = F.when((n > 1) & ~_long(_tokens(last), min_tokens), joined).otherwise(F.col("pieces"))
+    pieces = lines.select("doc_id", "line", F.posexplode_outer(compared).alias("piece", "content"))
+    pieces = pieces.select("doc_id", "line", "piece", _tokens(F.col("content")).alias("content"))
+    pieces = pieces.select("doc_id", "line", "piece", _generalised(F.col("content"), depth).alias("tokens"))
+    return pieces.select("doc_id", "line", "piece", F.explode_outer(_templates(F.col("tokens"), depth)).alias("template"))
 
 
-def repeated_lines(docs: DataFrame, min_tokens: int = MIN_TOKENS, depth: int = DEPTH) -> DataFrame:
-    """``doc_id, lines``: the lines to drop from each document that has any."""
-    lines = template_lines(docs, min_tokens, depth)
-    seen = lines.groupBy("template").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    again = lines.join(seen.filter("first < last").select("template", "first"), "template").filter("doc_id > first")
-    return again.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
+def _place(line: Column, piece: Column) -> Column:
+    """Both numbers in one, which is quick to look up in an array."""
+    return F.shiftleft(line.cast("bigint"), 32) + piece
+
+
+def repeated_pieces(docs: DataFrame, min_tokens: int = MIN_TOKENS, depth: int = DEPTH) -> DataFrame:
+    """``doc_id, pieces``: what to drop from each document that has any, as ``_place`` has them."""
+    pieces = templates(docs, min_tokens, depth)
+    seen = pieces.groupBy("template").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    again = pieces.join(seen.filter("first < last").select("template", "first"), "template").filter("doc_id > first")
+    return again.groupBy("doc_id").agg(F.collect_set(_place(F.col("line"), F.col("piece"))).alias("pieces"))
 
 
 def _cleaned(docs: DataFrame, min_tokens: int, depth: int) -> tuple[DataFrame, list[Column]]:
-    """``docs`` with the array ``__lines`` of what to drop, null for most, and its columns with the text cleaned."""
-    found = repeated_lines(docs, min_tokens, depth).select(F.col("doc_id").alias("__id"), F.col("lines").alias("__lines"))
+    """``docs`` with the arrays ``__pieces`` and ``__lines`` of what to drop and where, and its columns with the text cleaned.
+
+    Both arrays are null for most documents.
+    """
+    found = repeated_pieces(docs, min_tokens, depth).select(F.col("doc_id").alias("__id"), F.col("pieces").alias("__pieces"))
+    found = found.withColumn("__lines", F.array_distinct(F.transform("__pieces", lambda p: F.shiftright(p, 32).cast("int"))))
     joined = docs.join(found, F.col("doc_id") == F.col("__id"), "left")
-    kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("__lines", i))
-    text = F.when(F.col("__lines").isNull(), F.col("text")).otherwise(F.concat_ws("\n", kept))
+
+    def left(line: Column, i: Column) -> Column:
+        """The line less its repeated pieces, null if nothing else is in it."""
+        pieces = _pieces(line, min_tokens)
+        kept = F.array_join(F.filter(pieces, lambda _, k: ~F.array_contains("__pieces", _place(i, k))), "")
+        return F.nullif(F.rtrim(kept), F.lit(""))
+
+    def cleaned(line: Column, i: Column) -> Column:
+        return F.when(F.array_contains("__lines", i), left(line, i)).otherwise(line)
+
+    text = F.when(F.col("__pieces").isNull(), F.col("text")).otherwise(F.array_join(F.transform(F.split("text", "\n"), cleaned), "\n"))
     return joined, [text.alias("text") if c == "text" else F.col(c) for c in docs.columns]
 
 
 def drop_repeated_lines(docs: DataFrame, min_tokens: int = MIN_TOKENS, depth: int = DEPTH) -> DataFrame:
-    """``docs`` with ``text`` less its repeated lines, and the array ``dropped_lines`` beside its columns.
+    """``docs`` with ``text`` less what repeats, and beside its columns ``dropped_lines``: the lines that lost text.
 
     Documents without such lines, null texts included, stay as they are, with an empty array. Rows that
-    share a ``doc_id`` are taken as one document: a line between them is no repetition, and a line
-    number dropped from one is dropped from all. Rows without a ``doc_id`` stay as they are.
+    share a ``doc_id`` are taken as one document: a line between them is no repetition, and what is
+    dropped from one is dropped from all, by its place. Rows without a ``doc_id`` stay as they are.
     """
     joined, columns = _cleaned(docs, min_tokens, depth)
     dropped = F.array_sort(F.coalesce("__lines", F.array().cast("array<int>")))
@@ -83,7 +130,7 @@ def drop_repeated_lines(docs: DataFrame, min_tokens: int = MIN_TOKENS, depth: in
 
 
 def keep_first_lines(docs: DataFrame, min_tokens: int = MIN_TOKENS, depth: int = DEPTH) -> DataFrame:
-    """``docs`` less its repeated lines, and less the documents of which nothing else is left."""
+    """``docs`` less what repeats in them, and less the documents of which nothing else is left."""
     joined, columns = _cleaned(docs, min_tokens, depth)
-    left = joined.select(*columns, F.col("__lines").isNotNull().alias("__cut"))
+    left = joined.select(*columns, F.col("__pieces").isNotNull().alias("__cut"))
     return left.filter(~F.col("__cut") | F.coalesce(F.col("text").rlike(r"\S"), F.lit(True))).select(docs.columns)

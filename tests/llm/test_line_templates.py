@@ -42,6 +42,18 @@ def test_one_differing_field_of_words_makes_no_new_template(spark):
     assert texts_after(spark, [(1, line.format("Anna")), (2, line.format("Bert"))]) == {1: line.format("Anna"), 2: ""}
 
 
+def test_a_passage_is_found_in_the_middle_of_lines(spark):
+    first, second = f"{made_text(61, 20)}. Oh! {made_text(62, 9)}?", f'"{made_text(63, 12)}." {made_text(64, 8)}.'
+    own = [made_text(k, 11) + "." for k in range(50, 56)]
+    rows = [(1, f"{own[0]} {first} {second} {own[1]}"), (2, f"{own[2]} {first}\n{second} {own[3]}"), (3, f"{own[4]}  {first} {second} So it is.\n{own[5]}")]
+    assert texts_after(spark, rows) == {1: rows[0][1], 2: f"{own[2]}\n{own[3]}", 3: f"{own[4]}  So it is.\n{own[5]}"}
+
+
+def test_a_short_end_goes_with_the_sentence_before_it(spark):
+    rows = [(k, f"{made_text(65, 10)}. The end.\n{made_text(k, 9)}") for k in (1, 2)]
+    assert texts_after(spark, rows) == {1: rows[0][1], 2: made_text(2, 9)}
+
+
 def test_short_lines_and_lines_repeated_within_one_document_stay(spark):
     rows = [(1, f"{PASSAGE}\n{PASSAGE}\nThe end of it"), (2, f"{made_text(99, 12)}\nThe end of it")]
     assert texts_after(spark, rows) == dict(rows)
