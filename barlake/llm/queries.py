@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.llm import decontamination, host_reputation, line_templates, near_duplicates, packing, quality, token_files, toxicity
+from barlake.llm import decontamination, hard_negatives, host_reputation, line_templates, near_duplicates, packing
+from barlake.llm import page_text, quality, token_alignment, token_files, toxicity
 from barlake.session import work_dir
 
 #: Tokens of a training sequence.
@@ -25,9 +26,9 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def _tokenizer() -> str:
-    """The tokenizer's file in the folder that TOKENIZER_DIR names, the same on every machine."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def _tokenizer(name: str = "word_bpe_49k.json") -> str:
+    """A tokenizer's file in the folder that TOKENIZER_DIR names, the same on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,3 +84,24 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     bad = F.greatest(1 - F.col("quality"), F.col("toxic"))
     outcomes = labels.select(F.col("doc_id").alias("page_id"), bad.alias("bad"))
     return host_reputation.judge_urls(_table(spark, folder, "pages"), URL_RULES, outcomes)
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hundredth vector and its five nearest of the same label, the best rows of other labels.
+
+    Every seventh vector has the next label, so that anchors also meet near vectors that are labelled differently.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = _table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), label.alias("label"), F.col("embedding").alias("vector"))
+    return hard_negatives.hard_negatives(rows, F.col("id") % 100 == 0)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page."""
+    return page_text.main_text(_table(spark, folder, "pages"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary line up in each document."""
+    files = _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model")
+    return token_alignment.align_tokens(_table(spark, folder, "documents"), *files)
