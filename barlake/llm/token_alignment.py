@@ -1,7 +1,7 @@
 """Align the tokens of two tokenizers on the same texts, and count which tokens end together.
 
-One tokenizer is a byte-level BPE of the ``tokenizers`` library, the other a ``sentencepiece`` model.
-Both cut the bytes of a blank and the text. Tokens whose bytes overlap belong to one group, so groups
+One tokenizer is a byte-level BPE in a file of the ``tokenizers`` library, the other a ``sentencepiece``
+model. The first is run by ``tiktoken``, which gives the same ids in a fraction of the time. Both cut the bytes of a blank and the text. Tokens whose bytes overlap belong to one group, so groups
 end where tokens of both end. Groups are found for many texts at once by pointer jumping: each token
 points to the farthest-right token that overlaps it, and pointers are followed by doubling until each
 leads to the last token of its group.
@@ -16,11 +16,13 @@ characters. Rows that share a ``doc_id`` are separate texts.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -31,6 +33,11 @@ from barlake.session import work_dir
 
 _ALIGNED = "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, groups_sha256 string, a array<int>, b array<int>"
 _SEPARATORS = (",", "|", ";")
+#: How byte-level tokenizers cut a text before they join bytes.
+_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Bytes of text aligned at once.
+_TOGETHER = 1 << 20
+_NO_IDS = np.zeros(0, np.int64)
 
 
 def _byte_signs() -> dict[str, int]:
@@ -48,36 +55,39 @@ class Vocabulary:
         self.lengths = np.array([len(t) for t in tokens], np.int64)
         self.written = np.array([[f"{i}{s}" for i in range(len(tokens))] for s in _SEPARATORS], object)
 
-    def spells(self, ids: list[int], text: bytes) -> bool:
-        return b"".join(map(self.tokens.__getitem__, ids)) == text
+
+def _byte_level(path: str) -> tuple[tiktoken.Encoding, Vocabulary]:
+    """The tokenizer in the file, without its special tokens, whose strings are plain text here."""
+    tokenizer = Tokenizer.from_file(path)
+    signs, vocabulary = _byte_signs(), tokenizer.get_vocab(with_added_tokens=False)
+    tokens = [b""] * (max(vocabulary.values()) + 1)
+    for token, i in vocabulary.items():
+        tokens[i] = bytes(signs[c] for c in token)
+    merges = ("".join(pair) if isinstance(pair, list) else pair.replace(" ", "") for pair in json.loads(tokenizer.to_str())["model"]["merges"])
+    order = [vocabulary[token] for token in merges]
+    if order != sorted(order):
+        raise ValueError(f"the merges in {path} are not in the order of their ids")
+    ranks = {token: i for i, token in enumerate(tokens)}
+    return tiktoken.Encoding(path, pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={}), Vocabulary(tokens)
 
 
 class Aligner:
     """The two tokenizers, from files that every executor can read."""
 
     def __init__(self, byte_level: str, pieces: str):
-        self.first = Tokenizer.from_file(byte_level)
-        self.first.encode_special_tokens = True
-        signs, vocabulary = _byte_signs(), self.first.get_vocab()
-        tokens = [b""] * (max(vocabulary.values()) + 1)
-        for token, i in vocabulary.items():
-            tokens[i] = bytes(signs[c] for c in token)
-        self.a = Vocabulary(tokens)
+        self.first, self.a = _byte_level(byte_level)
         self.second = SentencePieceProcessor(model_file=pieces)
         names = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
         single = [self.second.is_byte(i) for i in range(len(names))]
         self.b = Vocabulary([bytes([int(n[3:5], 16)]) if s else n.replace("▁", " ").encode() for n, s in zip(names, single)])
 
-    def encode(self, texts: list[str | None]) -> tuple[list[list[int]], list[list[int]]]:
-        """The ids of each text by both tokenizers; none where either changes the text."""
-        spaced = [" " + (t or "") for t in texts]
-        first = [e.ids for e in self.first.encode_batch_fast(spaced, add_special_tokens=False)]
-        second = self.second.encode([t or "" for t in texts], num_threads=1)
-        for k, text in enumerate(spaced):
-            raw = text.encode()
-            if len(raw) == 1 or not self.a.spells(first[k], raw) or not self.b.spells(second[k], raw):
-                first[k], second[k] = [], []
-        return first, second
+    def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the text by both tokenizers; none where either changes the text."""
+        spaced = " " + (text or "")
+        first, second = self.first.encode_to_numpy(spaced, disallowed_special=()), self.second.encode(text or "")
+        raw = spaced.encode()
+        same = len(raw) > 1 and self.a.lengths[first].sum() == len(raw) and b"".join(map(self.b.tokens.__getitem__, second)) == raw
+        return (first.astype(np.int64), np.array(second, np.int64)) if same else (_NO_IDS, _NO_IDS)
 
 
 def last_of_group(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -97,16 +107,11 @@ def last_of_group(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, n
         pointer = farther
 
 
-def _flat(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    """All ids in a row, and each text's number of them."""
-    counts = np.array([len(i) for i in ids], np.int64)
-    return np.fromiter((i for own in ids for i in own), np.int64, counts.sum()), counts
-
-
 def align(aligner: Aligner, texts: list[str | None]) -> dict[str, list | np.ndarray]:
     """Columns of ``_ALIGNED`` without ``doc_id`` for the texts."""
-    first, second = aligner.encode(texts)
-    (a, n_a), (b, n_b) = _flat(first), _flat(second)
+    ids = [aligner.encode(text) for text in texts]
+    a, b = (np.concatenate([_NO_IDS, *side]) for side in zip(*ids)) if ids else (_NO_IDS, _NO_IDS)
+    n_a, n_b = (np.array([len(own[side]) for own in ids], np.int64) for side in (0, 1))
     a_last, b_last = last_of_group(np.cumsum(aligner.a.lengths[a]), np.cumsum(aligner.b.lengths[b]))
     ends = np.flatnonzero(b_last == np.arange(len(b)))
     group = np.concatenate([np.searchsorted(ends, a_last), np.searchsorted(ends, b_last)])
@@ -146,7 +151,7 @@ def aligned_texts(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in blocks(batch, "text"):
+            for part in blocks(batch, "text", _TOGETHER):
                 columns = align(_aligner(byte_level, pieces), part.column("text").to_pylist())
                 yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), **columns})
 
