@@ -5,15 +5,17 @@ A sentence of few tokens is taken together with the next one, and what is left a
 dropped only if it repeats together with the piece before it.
 
 These pieces are sorted into a tree of fixed depth, as log parsers do: first by their number of tokens,
-then by their leading tokens, with tokens that hold a digit generalised to ``*``. The tokens after the
-leading ones are cut into five parts, and two pieces of a leaf follow one template if they agree on at
-least four of these; what differs in the fifth is a variable field. Pieces too short for five parts have
-to agree on all tokens, and where most tokens are numbers these are compared as they are, so that
-rows of a table stay apart. A template that occurs in several documents is kept in the one with the
-smallest ``doc_id`` and dropped from all others.
-
-Only hashes and ids are shuffled to find the templates, and a very common one is reduced to its
-smallest and largest ``doc_id`` before the shuffle.
+then by their leading tokens, with tokens that hold a digit generalised to ``*``. Only pieces whose leaf
+several documents reach are looked at any further. The tokens after the leading ones are cut into five
+parts, and two pieces of a leaf follow one template if they agree on at least four of these; what differs
+in the fifth is a variable field. Pieces too short for five parts have to agree on all tokens, and where
+most tokens are numbers these are compared as they are, so that rows of a table stay apart.
+
+A piece is dropped if a document with a smaller ``doc_id`` has the same one, or has one that follows the
+same template and stays itself. So each piece that is dropped is kept once, up to its variable field.
+
+Equal pieces are one row from the start of the search for templates, however often they occur, and of a
+template only its first piece is passed on.
 """
 
 from __future__ import annotations
@@ -21,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barlake.llm.tables import written
+
 #: Shorter pieces say too little to be a template and always stay.
 MIN_TOKENS = 6
 #: Leading tokens that pieces of one leaf share.
@@ -40,7 +44,8 @@ def _pieces(line: Column, min_tokens: int) -> Column:
 
 def _tokens(text: Column) -> Column:
     """The text with single blanks between its tokens."""
-    return F.trim(F.regexp_replace(text, r"[\t\r ]+", " "))
+    odd = [F.contains(text, F.lit(blanks)) for blanks in ("  ", "\t", "\r")]  # most lines have none, which is quick to see
+    return F.trim(F.when(odd[0] | odd[1] | odd[2], F.regexp_replace(text, r"[\t\r ]+", " ")).otherwise(text))
 
 
 def _long(text: Column, min_tokens: int) -> Column:
@@ -63,23 +68,22 @@ def _templates(tokens: Column, depth: int) -> Column:
     return F.when(n < depth + PARTS, F.array(F.xxhash64(n, tokens))).otherwise(F.array(*without))
 
 
-def templates(docs: DataFrame, min_tokens: int = MIN_TOKENS, depth: int = DEPTH) -> DataFrame:
-    """``doc_id, line, piece, template``, one or ``PARTS`` templates for each piece of a line.
-
-    ``line`` and ``piece`` count from 0. Pieces of different documents with a template in common repeat
-    each other. Lines of fewer than ``min_tokens`` tokens have no templates.
-    """
+def leaves(docs: DataFrame, min_tokens: int = MIN_TOKENS, depth: int = DEPTH) -> DataFrame:
+    """``doc_id, place, leaf, content`` for each piece of at least ``min_tokens`` tokens of a line."""
     # The outer forms leave out a filter on each array's size, which would compute the arrays once more.
-    lines = docs.select("doc_id", F.posexplode_outer(F.split("text", "\n")).alias("line", "content"))
-    lines = lines.filter(_long(_tokens(F.col("content")), min_tokens))
+    lines = docs.filter("doc_id is not null").select("doc_id", F.posexplode_outer(F.split("text", "\n")).alias("line", "content"))
     lines = lines.select("doc_id", "line", _pieces(F.col("content"), min_tokens).alias("pieces"))
     n, last = F.size("pieces"), F.element_at("pieces", -1)
     joined = F.concat(F.slice("pieces", 1, n - 1), F.array(F.concat(F.get("pieces", n - 2), last)))
     compared = F.when((n > 1) & ~_long(_tokens(last), min_tokens), joined).otherwise(F.col("pieces"))
-    pieces = lines.select("doc_id", "line", F.posexplode_outer(compared).alias("piece", "content"))
-    pieces = pieces.select("doc_id", "line", "piece", _tokens(F.col("content")).alias("content"))
-    pieces = pieces.select("doc_id", "line", "piece", _generalised(F.col("content"), depth).alias("tokens"))
-    return pieces.select("doc_id", "line", "piece", F.explode_outer(_templates(F.col("tokens"), depth)).alias("template"))
+    pieces = lines.select("doc_id", "line", F.posexplode_outer(F.transform(compared, _tokens)).alias("piece", "content"))
+    content = F.col("content")
+    opening = F.substring_index(content, " ", depth)
+    plain = F.translate(opening, "0123456789", "") == opening
+    opening = F.when(plain, opening).otherwise(F.regexp_replace(opening, "[^ 0-9]*[0-9][^ ]*", "*"))
+    leaf = F.xxhash64(F.length(content) - F.length(F.replace(content, F.lit(" "))), opening)
+    pieces = pieces.filter(_long(content, min_tokens))
+    return pieces.select("doc_id", _place(F.col("line"), F.col("piece")).alias("place"), leaf.alias("leaf"), "content")
 
 
 def _place(line: Column, piece: Column) -> Column:
@@ -89,10 +93,26 @@ def _place(line: Column, piece: Column) -> Column:
 
 def repeated_pieces(docs: DataFrame, min_tokens: int = MIN_TOKENS, depth: int = DEPTH) -> DataFrame:
     """``doc_id, pieces``: what to drop from each document that has any, as ``_place`` has them."""
-    pieces = templates(docs, min_tokens, depth)
-    seen = pieces.groupBy("template").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    again = pieces.join(seen.filter("first < last").select("template", "first"), "template").filter("doc_id > first")
-    return again.groupBy("doc_id").agg(F.collect_set(_place(F.col("line"), F.col("piece"))).alias("pieces"))
+    pieces = written(leaves(docs, min_tokens, depth), "line-pieces")
+    reached = pieces.groupBy("leaf").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    shared = written(reached.filter("first < last").select("leaf"), "shared-leaves")
+    close = pieces.join(shared, "leaf").select("doc_id", "place", _generalised(F.col("content"), depth).alias("tokens"))
+    close = written(close.select("doc_id", "place", F.xxhash64("tokens").alias("text"), _templates(F.col("tokens"), depth).alias("templates")), "close-pieces")
+
+    texts = close.groupBy("text").agg(F.min("doc_id").alias("home"), F.first("templates").alias("templates"))
+    texts = written(texts, "line-texts")
+    followed = texts.select("text", "home", F.explode("templates").alias("template"))
+    firsts = followed.groupBy("template").agg(F.min(F.struct("home", "text")).alias("first"), F.count("*").alias("n")).filter("n > 1")
+    firsts = written(firsts.select("template", "first.home", "first.text"), "first-texts")
+    # A text stays if it comes first in all templates that it shares with others.
+    own = F.col("text") == F.col("first_text")
+    ranked = followed.join(firsts.select("template", F.col("text").alias("first_text"), F.col("home").alias("first_home")), "template")
+    later = ranked.filter(~own).select("text").distinct()
+    staying = firsts.join(later, "text", "left_anti").select("template", F.col("home").alias("first_home"))
+    covered = followed.join(staying, "template").filter("home > first_home").select("text").distinct()
+    again = close.select("doc_id", "place", "text").join(texts.select("text", "home"), "text")
+    again = again.join(covered.withColumn("covered", F.lit(True)), "text", "left").filter("doc_id > home or covered")
+    return again.groupBy("doc_id").agg(F.collect_set("place").alias("pieces"))
 
 
 def _cleaned(docs: DataFrame, min_tokens: int, depth: int) -> tuple[DataFrame, list[Column]]:
@@ -100,7 +120,7 @@ def _cleaned(docs: DataFrame, min_tokens: int, depth: int) -> tuple[DataFrame, l
 
     Both arrays are null for most documents.
     """
-    found = repeated_pieces(docs, min_tokens, depth).select(F.col("doc_id").alias("__id"), F.col("pieces").alias("__pieces"))
+    found = written(repeated_pieces(docs, min_tokens, depth), "repeated-pieces").select(F.col("doc_id").alias("__id"), F.col("pieces").alias("__pieces"))
     found = found.withColumn("__lines", F.array_distinct(F.transform("__pieces", lambda p: F.shiftright(p, 32).cast("int"))))
     joined = docs.join(found, F.col("doc_id") == F.col("__id"), "left")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from barlake.llm import line_templates
 from tests.llm.rows import CLASHES, documents, made_text, odd_texts, with_clashes
 
@@ -73,3 +75,52 @@ def test_odd_texts_and_clashing_columns(spark):
 
 def test_empty_table(spark):
     assert line_templates.keep_first_lines(documents(spark, [])).collect() == []
+
+
+def test_of_a_chain_of_similar_lines_no_text_is_lost(spark):
+    """The second line differs from both others in one part, but these differ from each other in two."""
+    words = made_text(80, 13).split()
+    two = [*words]
+    two[4] = two[12] = "changed"
+    rows = [(1, " ".join(words)), (2, " ".join(two[:12] + words[12:])), (3, " ".join(two)), (4, " ".join(two))]
+    assert texts_after(spark, rows) == {1: rows[0][1], 2: "", 3: rows[2][1], 4: ""}
+
+
+def plain_drops(rows: list[tuple[int, str]]) -> dict[int, set[int]]:
+    """Which lines to drop, by comparing every two lines without digits or sentence marks."""
+    lines = sorted({(tuple(line.split()), i) for i, text in rows for line in text.split("\n") if len(line.split()) >= 6})
+    home: dict[tuple, int] = {}
+    for tokens, i in lines:
+        home[tokens] = min(i, home.get(tokens, i))
+
+    def templates(tokens: tuple) -> list[tuple]:
+        n = len(tokens)
+        if n < 8:
+            return [(n, tokens)]
+        edges = [3 + (n - 3) * k // 5 for k in range(6)]
+        return [(n, k, tokens[: edges[k]], tokens[edges[k + 1] :]) for k in range(5)]
+
+    following: dict[tuple, list] = {}
+    for tokens in home:
+        for template in templates(tokens):
+            following.setdefault(template, []).append(tokens)
+    first = {t: min(home[x] for x in own) for t, own in following.items()}
+    stays = {x for x in home if all(home[x] == first[t] for t in templates(x))}
+    covered = {x for x in home if any(home[y] < home[x] and y in stays for t in templates(x) for y in following[t])}
+    return {i: {k for k, line in enumerate(text.split("\n")) if (x := tuple(line.split())) in home and (i > home[x] or x in covered)} for i, text in rows}
+
+
+def test_all_pairs_of_lines(spark):
+    """Each document has at most one line of a family, so that a template's first line is the only one of its document."""
+    rng = random.Random(5)
+    families = [made_text(300 + k, 6 + k).split() for k in range(12)]
+
+    def variant(words: list[str]) -> str:
+        words = [*words]
+        for _ in range(rng.choice([0, 0, 1, 1, 2])):
+            words[rng.randrange(3, len(words))] = rng.choice(["red", "green", "blue"])
+        return " ".join(words)
+
+    rows = [(i, "\n".join(variant(f) for f in rng.sample(families, 5))) for i in range(150)]
+    found = line_templates.drop_repeated_lines(documents(spark, rows)).collect()
+    assert {r.doc_id: set(r.dropped_lines) for r in found} == plain_drops(rows)
