@@ -3,8 +3,8 @@
 Two documents link when the Jaccard similarity of their shingle sets reaches a threshold.
 Documents with equal sets are one node from the start. The join then has two steps:
 
-1. *Cells.* A set's shingles are hashed into slightly more groups than two linked sets of that
-   size can have differences, so linked sets agree on at least one whole group. Nodes that share
+1. *Cells.* A set's shingles are hashed into more groups than two linked sets of that size can have
+   differences, so linked sets agree on at least one whole group, and on one of the larger ones. Nodes that share
    a group's content fall into one neighbourhood. Text that merely quotes the same passages does
    not, as the rest of a group differs.
 2. *Count vectors.* Within a neighbourhood, shingles are hashed into 64 groups and the group
@@ -36,7 +36,7 @@ from barlake.session import work_dir
 BLOCK_SHINGLES = 2_000_000
 _GROUPS = 64
 _LEAF = 32
-_SPARE = 2.5
+_SPARE = 1.5
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -70,9 +70,12 @@ def size_levels(percent: int, most: int = 1 << 40) -> list[int]:
 def cells(shingles: np.ndarray, percent: int, levels: list[int]) -> np.ndarray:
     """Keys of which two linked, unequal sets share at least one.
 
-    Linked sets of at most ``n`` shingles differ in at most ``2 * n * (100 - percent) / (100 + percent)``.
-    There are more groups than that, by more than are likely to be empty, so that linked sets share one
-    that isn't. Only a set with more empty groups needs keys for those too, which many sets share.
+    Linked sets of at most ``n`` shingles differ in at most ``2 * n * (100 - percent) / (100 + percent)``, so
+    of one more group than that at least one is equal in both. A set's largest groups will do: if the
+    ``differences + 1`` largest ones of a set hold ``k`` shingles or more each, one of them is equal in the
+    other set. Of two linked sets take the one with the larger ``k``: the other has keys for groups of that
+    size as well, so they share a key. Groups of few
+    shingles, which sets share by a common phrase, are left out wherever there are enough larger ones.
     """
     level = int(np.searchsorted(levels, len(shingles), "right")) - 1
     keys = []
@@ -80,14 +83,12 @@ def cells(shingles: np.ndarray, percent: int, levels: list[int]) -> np.ndarray:
         differences = 2 * (levels[tag + 1] - 1) * (100 - percent) // (100 + percent)
         if not differences:
             continue
-        least = levels[max(level, tag - 1)]  # shingles of a set with this tag
-        spare = int(_SPARE * (1 + differences * np.exp(-least / (differences + 1))))
-        count = differences + 1 + spare
+        count = int(_SPARE * (differences + 1)) + 1
         groups = (shingles % np.uint64(count)).astype(np.int64)
-        filled = np.bincount(groups, minlength=count) > 0
+        sizes = np.bincount(groups, minlength=count)
         own = mix(_sums(shingles, groups, count) + np.arange(count, dtype=np.uint64) * _BASE)
         own = mix(own + np.uint64(tag))
-        keys.append(own if count - filled.sum() > spare else own[filled])
+        keys.append(own[sizes >= np.partition(sizes, count - differences - 1)[count - differences - 1]])
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
