@@ -3,13 +3,14 @@
 Documents are cut only where they exceed a sequence. Their pieces are packed by bin
 completion on the histogram of lengths, which has at most ``capacity`` entries whatever the
 number of documents: for the largest length left, a branch-and-bound search enumerates the
-undominated ways to fill the rest of a sequence, starting from the best-fit filling, and the
+undominated ways to fill the rest of that sequence, starting from the best-fit filling, and the
 best one is repeated while its lengths last. Spark then deals the pieces out to that plan.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 from zlib import crc32
@@ -45,27 +46,28 @@ def best_filling(room: int, lengths: list[int], counts: dict[int, int], effort:
     largest that fits: any smaller one in its place is dominated.
     """
     best: list[int] = []
-    least, looked = room, 0
+    least, looked = room, 1
     path: list[int] = []
-
-    def search(room: int, top: int) -> None:
-        nonlocal best, least, looked
+    used: Counter[int] = Counter()
+    steps = [(room, bisect_right(lengths, room) - 1, True)]  # room left, next length to try, and whether it is the first
+    while steps:
+        left, at, first = steps.pop()
+        if at < 0 or not least or (looked >= effort and len(best) != len(path)):
+            if path:
+                used[path.pop()] -= 1
+            continue
+        length = lengths[at]
+        if used[length] == counts[length]:
+            steps.append((left, at - 1, first))
+            continue
+        steps.append((left, (min(at, bisect_right(lengths, left - lengths[0])) if first else at) - 1, False))
+        path.append(length)
+        used[length] += 1
+        left -= length
         looked += 1
-        if room < least:
-            best, least = path.copy(), room
-        at = bisect_right(lengths, min(room, top)) - 1
-        first = True
-        while at >= 0 and least and (looked < effort or len(best) == len(path)):
-            length = lengths[at]
-            if path.count(length) < counts[length]:
-                path.append(length)
-                search(room - length, length)
-                path.pop()
-                if first:
-                    first, at = False, min(at, bisect_right(lengths, room - lengths[0]))
-            at -= 1
-
-    search(room, room)
+        if left < least:
+            best, least = path.copy(), left
+        steps.append((left, bisect_right(lengths, min(left, length)) - 1, True))
     return best
 
 
