@@ -46,6 +46,33 @@ def _place(out: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
     out[at[:, None] + np.arange(rows.shape[1])] = rows
 
 
+def _spread(width: int) -> list[tuple[int, int, int]]:
+    """For each of 32 ids of so many bits: the 32-bit word it begins in, at which bit, and how many of its bits that word holds."""
+    return [(k * width // 32, k * width % 32, 32 - k * width % 32) for k in range(32)]
+
+
+def _narrow(ids: np.ndarray, width: int) -> np.ndarray:
+    """Each row of ids in ``width`` bits each, as bytes."""
+    ids = np.ascontiguousarray(ids.reshape(-1, 32).T)
+    words = np.zeros((width, ids.shape[1]), np.uint32)
+    for own, (word, bit, held) in zip(ids, _spread(width)):
+        words[word] |= own << np.uint32(bit)
+        if held < width:
+            words[word + 1] |= own >> np.uint32(held)
+    return np.ascontiguousarray(words.T).astype("<u4").view(np.uint8).reshape(-1, width * (BLOCK // 8))
+
+
+def _widen(packed: np.ndarray, width: int) -> np.ndarray:
+    """The ids of ``_narrow``, a row for each row of bytes."""
+    words = np.ascontiguousarray(np.ascontiguousarray(packed).view("<u4").reshape(-1, width).T)
+    ids = np.empty((32, words.shape[1]), np.uint32)
+    for k, (word, bit, held) in enumerate(_spread(width)):
+        ids[k] = words[word] >> np.uint32(bit)
+        if held < width:
+            ids[k] |= words[word + 1] << np.uint32(held)
+    return (ids & np.uint32((1 << width) - 1)).T.reshape(-1, BLOCK)
+
+
 def pack_blocks(ids: np.ndarray) -> tuple[bytes, np.ndarray]:
     """The blocks of the ids, and the byte position of each block."""
     if not len(ids):
@@ -65,9 +92,8 @@ def pack_blocks(ids: np.ndarray) -> tuple[bytes, np.ndarray]:
     _place(out, starts, header.view(np.uint8).reshape(len(table), -1))
     for bits in np.unique(width[width > 0]):
         rows = np.flatnonzero(width == bits)
-        each = np.unpackbits(table[rows].astype("<u4").view(np.uint8).reshape(len(rows), BLOCK, 4), axis=2, bitorder="little")
-        packed = np.packbits(each[:, :, :bits].reshape(len(rows), -1), axis=1, bitorder="little")
-        _place(out, starts[rows] + _HEADER.itemsize, packed)
+        inside = table[rows] & np.uint32((1 << int(bits)) - 1)
+        _place(out, starts[rows] + _HEADER.itemsize, _narrow(inside, int(bits)))
     if len(block):
         exception = np.zeros(len(block), _EXCEPTION)
         exception["position"], exception["value"] = position, table[block, position]
@@ -87,9 +113,7 @@ def unpack_blocks(data: bytes, starts: np.ndarray, n_ids: int) -> np.ndarray:
     for bits in np.unique(header["width"][header["width"] > 0]).astype(np.int64):
         rows = np.flatnonzero(header["width"] == bits)
         packed = raw[(starts[rows] + _HEADER.itemsize)[:, None] + np.arange(bits * (BLOCK // 8))]
-        each = np.zeros((len(rows), BLOCK, 32), np.uint8)
-        each[:, :, :bits] = np.unpackbits(packed, axis=1, bitorder="little").reshape(len(rows), BLOCK, bits)
-        table[rows] = np.packbits(each, axis=2, bitorder="little").view("<u4")[:, :, 0]
+        table[rows] = _widen(packed, int(bits))
     for row in np.flatnonzero(header["exceptions"]):
         at = starts[row] + _HEADER.itemsize + int(header["width"][row]) * (BLOCK // 8)
         found = np.frombuffer(data, _EXCEPTION, int(header["exceptions"][row]), int(at))
@@ -97,6 +121,13 @@ def unpack_blocks(data: bytes, starts: np.ndarray, n_ids: int) -> np.ndarray:
     return (table + header["least"][:, None]).ravel()[:n_ids]
 
 
+def _one(value: object, kind: pa.DataType) -> pa.Array:
+    """An array of this value alone; lists are taken as they are, without an object for each entry."""
+    if pa.types.is_list(kind):
+        return pa.ListArray.from_arrays(pa.array([0, len(value)], pa.int32()), pa.array(value, kind.value_type))
+    return pa.array([value], kind)
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
     """Encode the column ``text`` of ``docs`` and write it to ``path`` in ascending ``doc_id`` order.
 
@@ -114,7 +145,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
                 row = {
                     "shard": part.column("shard")[0].as_py(),
                     "segment": segment,
-                    "doc_ids": part.column("doc_id").to_pylist(),
+                    "doc_ids": part.column("doc_id"),
                     "lengths": np.diff(first) + 1,
                     "n_ids": len(ids),
                     "starts": starts.tobytes(),
@@ -122,7 +153,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
                 }
                 segment += 1
                 types = [pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int64(), pa.binary(), pa.binary()]
-                yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row.values(), types)], list(row))
+                yield pa.RecordBatch.from_arrays([_one(v, t) for v, t in zip(row.values(), types)], list(row))
 
     ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     ordered = ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
@@ -138,18 +169,19 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = False) ->
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                ids = unpack_blocks(row["data"], np.frombuffer(row["starts"], np.uint32), row["n_ids"])
-                ends = np.cumsum(row["lengths"])
-                starts = ends - row["lengths"]
-                own = [ids[a:b] for a, b in zip(starts, ends)]
+            for k in range(batch.num_rows):
+                row = {c: batch.column(c)[k] for c in batch.schema.names}
+                ids = unpack_blocks(row["data"].as_py(), np.frombuffer(row["starts"].as_py(), np.uint32), row["n_ids"].as_py())
+                lengths = row["lengths"].values.to_numpy()
+                ends = np.cumsum(lengths)
+                own = [ids[a:b] for a, b in zip(ends - lengths, ends)]
                 columns = {
-                    "shard": pa.array([row["shard"]] * len(own), pa.int32()),
-                    "segment": pa.array([row["segment"]] * len(own), pa.int32()),
-                    "doc_id": pa.array(row["doc_ids"], pa.int64()),
-                    "within": pa.array(starts, pa.int64()),
-                    "n_tokens": pa.array(row["lengths"], pa.int64()),
-                    "ids_crc32": pa.array([crc32(x.astype("<u4").tobytes()) for x in own], pa.int64()),
+                    "shard": pa.repeat(row["shard"], len(own)),
+                    "segment": pa.repeat(row["segment"], len(own)),
+                    "doc_id": row["doc_ids"].values,
+                    "within": pa.array(ends - lengths),
+                    "n_tokens": row["lengths"].values,
+                    "ids_crc32": pa.array([crc32(x.astype("<u4", copy=False)) for x in own], pa.int64()),
                 }
                 if with_ids:
                     columns["ids"] = pa.array(own, pa.list_(pa.int32()))

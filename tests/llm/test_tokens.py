@@ -138,3 +138,9 @@ def test_one_very_common_length(spark):
     rows = [(k, made_text(7, 20)) for k in range(3000)]
     found = packing.pack_documents(documents(spark, rows), tokenizer(), 1, 4096).collect()
     assert check_sequences(found, rows, 4096) == -(-3000 // (4096 // found[0].length))
+
+
+def test_thousands_of_empty_texts_fill_sequences(spark):
+    rows = [(k, [None, ""][k % 2]) for k in range(5000)]
+    found = packing.pack_documents(documents(spark, rows), tokenizer(), 1, 4096).collect()
+    assert check_sequences(found, rows, 4096) == 2
