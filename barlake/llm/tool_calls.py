@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barlake.session import checkpoint_dir
+from barlake.llm.tables import written
 
 #: Spark's names for the JSON types that a schema may ask for.
 _TYPES = {"string": "STRING", "integer": "BIGINT", "number": "BIGINT|DOUBLE|DECIMAL.*", "boolean": "BOOLEAN", "object": "OBJECT.*", "array": "ARRAY.*"}
@@ -32,29 +32,54 @@ def _valid(arguments: Column, parameters: Column) -> Column:
     return complete & F.forall(given, lambda g: F.exists(parameters, lambda p: fits(g, p)))
 
 
+def _onward(calls: DataFrame, known: DataFrame) -> DataFrame:
+    """``calls`` whose ``need`` is what their need waits for in turn, if that is known, and the bounds of their levels above that."""
+    columns = {"call_id": "need", "need": "next", "least": "below", "more": "farther"}
+    found = known.select("conv_id", *[F.col(old).alias(new) for old, new in columns.items()], F.lit(True).alias("hit"))
+    return calls.select("conv_id", "call_id", "need", "least", "more").join(found, ["conv_id", "need"], "left").select(
+        "conv_id", "call_id", F.when(F.col("hit"), F.col("next")).otherwise(F.col("need")).alias("need"),
+        F.greatest("least", F.col("below") + F.col("more")).alias("least"), (F.col("more") + F.coalesce("farther", F.lit(0))).alias("more"), "hit",
+    )
+
+
+def _jump(calls: DataFrame) -> DataFrame:
+    """Calls that wait for one other at most (``need``), each sent on to what the last of its chain waits for.
+
+    The steps double, so that a chain of n calls takes log n rounds. A call's level is the greater of ``least``
+    and ``more`` above the level of ``need``. Calls in a circle end up waiting for some call of it.
+    """
+    for _ in range(calls.count().bit_length() + 1):
+        calls = written(_onward(calls, calls), "chains")
+        if calls.filter("hit").isEmpty():
+            break
+    return calls.drop("hit")
+
+
 def _order(calls: DataFrame) -> DataFrame:
     """``conv_id, call_id, level``: 0 for calls that need no other, else one more than those they need.
 
-    Each round places the calls whose needs are all placed, so there are as many rounds as the longest
-    chain is long. Calls that need each other in a circle, or one that isn't there, get no row.
+    Chains of calls that wait for one other are placed at once; only calls that wait for several may take
+    more rounds. Calls that need each other in a circle, or one that isn't there, get no row.
     """
-    needs = calls.select("conv_id", "call_id", F.explode("needs").alias("need")).distinct().checkpoint()
-    placed = calls.filter(F.size("needs") == 0).select("conv_id", "call_id", F.lit(0).alias("level")).checkpoint()
-    fresh, level = placed, 0
-    while not needs.isEmpty() and not fresh.isEmpty():
-        level += 1
-        known = placed.select("conv_id", F.col("call_id").alias("need"), "level")
-        each = needs.join(known, ["conv_id", "need"], "left").groupBy("conv_id", "call_id")
-        fresh = each.agg(F.count_if(F.col("level").isNull()).alias("missing")).filter("missing = 0")
-        fresh = fresh.select("conv_id", "call_id", F.lit(level).alias("level")).checkpoint()
-        needs = needs.join(fresh, ["conv_id", "call_id"], "left_anti").checkpoint()
-        placed = placed.unionByName(fresh)
-    return placed
+    waiting = calls.select("conv_id", "call_id", F.explode_outer("needs").alias("need"), F.lit(0).cast("long").alias("least"), F.lit(1).cast("long").alias("more"))
+    placed = None
+    while True:
+        more = F.coalesce(F.max(F.when(F.col("need").isNotNull(), F.col("more"))), F.lit(0).cast("long"))
+        each = waiting.groupBy("conv_id", "call_id").agg(F.count("need").alias("n"), F.max("need").alias("need"), F.max("least").alias("least"), more.alias("more"))
+        known = _jump(each.filter("n < 2").drop("n"))
+        fresh = known.filter("need is null").select("conv_id", "call_id", F.col("least").alias("level"))
+        placed = fresh if placed is None else placed.unionByName(fresh)
+        rest = waiting.join(fresh, ["conv_id", "call_id"], "left_anti")
+        if fresh.isEmpty() or rest.isEmpty():
+            return placed
+        moved = _onward(rest, known).groupBy("conv_id", "call_id", "need")
+        waiting = written(moved.agg(F.max("least").alias("least"), F.max("more").alias("more")), "waiting-calls")
 
 
 def _with_link(rows: DataFrame, *order: str) -> DataFrame:
     """Add ``link``, the id if it can be linked by it, and else in ``unlinked`` the reason why not."""
-    nth = F.row_number().over(Window.partitionBy("conv_id", "call_id").orderBy(*order))
+    alone = F.when(F.col("conv_id").isNull() | F.col("call_id").isNull(), F.xxhash64(*order))  # these have nothing to be compared with
+    nth = F.row_number().over(Window.partitionBy("conv_id", "call_id", alone).orderBy(*order))
     reason = F.when(F.col("conv_id").isNull(), "no chat").when(F.col("call_id").isNull(), "no id").when(nth > 1, "repeated id")
     return rows.withColumn("unlinked", reason).withColumn("link", F.when(F.col("unlinked").isNull(), F.col("call_id")))
 
@@ -69,7 +94,6 @@ def format_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
     status ``repeated id``. Calls without an id have ``no id``, and what has no ``conv_id`` has ``no chat``. Text that
     isn't JSON is a plain message.
     """
-    checkpoint_dir(messages.sparkSession)
     parsed = messages.withColumn("json", F.try_parse_json("text"))
     called = F.try_variant_get("json", "$.tool_calls", "array<variant>")
     is_call = F.coalesce((F.col("role") == "assistant") & (F.size(called) > 0), F.lit(False))
