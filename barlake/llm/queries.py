@@ -70,8 +70,7 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for each document, learnt from four fifths of the labelled ones."""
     docs = _table(spark, folder, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    labelled = docs.join(_table(spark, folder, "labels").select("doc_id", "toxic"), "doc_id").filter(~held_out)
-    scored = toxicity.score(docs, toxicity.fit(labelled.select("text", "toxic")))
+    scored = toxicity.score(docs, toxicity.fit(docs, _table(spark, folder, "labels").filter(~held_out)))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

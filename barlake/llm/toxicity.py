@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barlake.llm.tables import written
 from barlake.llm.words import blocks, find_words
 
 #: Labelled texts used for training, of each label at most.
@@ -165,17 +166,27 @@ def train(toxic: list[str], clean: list[str], landmarks: list[str]) -> np.ndarra
     return table
 
 
-def fit(labelled: DataFrame) -> Detector | None:
-    """A detector from rows of ``text`` and ``toxic`` (0 or 1); None without both labels.
+def training_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``text, toxic`` of at most ``SAMPLE`` different texts of each label, those with the smallest hashes.
+
+    ``docs`` has ``doc_id, text`` and ``labels`` has ``doc_id, toxic`` (0 or 1). A text counts as toxic if
+    any of its copies is labelled so. The sample is chosen by ids and hashes, so that no other texts are moved.
+    """
+    hashed = docs.filter("text is not null").select("doc_id", F.xxhash64("text").alias("hash"))
+    known = hashed.join(labels.filter("toxic in (0, 1)").select("doc_id", "toxic"), "doc_id")
+    texts = known.groupBy("hash").agg(F.max("toxic").alias("toxic"), F.min("doc_id").alias("doc_id"))
+    chosen = [texts.filter(F.col("toxic") == k).orderBy("hash").limit(SAMPLE) for k in (0, 1)]
+    chosen = written(chosen[0].unionByName(chosen[1]), "training-ids")
+    found = docs.select("doc_id", "text", F.xxhash64("text").alias("hash")).join(F.broadcast(chosen), ["doc_id", "hash"])
+    return written(found.dropDuplicates(["hash"]).select("text", "toxic"), "training-texts")
 
-    Toxic words are also learnt with a letter inserted, so that such spellings lie on the right side.
 
-    At most ``SAMPLE`` different texts of each label are used, those with the smallest hashes.
+def fit(docs: DataFrame, labels: DataFrame) -> Detector | None:
+    """A detector from the texts of ``docs`` (``doc_id, text``) that ``labels`` has (``doc_id, toxic``); None without both labels.
+
+    Toxic words are also learnt with a letter inserted, so that such spellings lie on the right side.
     """
-    texts = labelled.filter("text is not null and toxic in (0, 1)").select("text", "toxic", F.xxhash64("text").alias("id"))
-    texts = texts.dropDuplicates(["id"])
-    sample = [texts.filter(F.col("toxic") == k).orderBy("id").limit(SAMPLE) for k in (0, 1)]
-    sample = sample[0].unionByName(sample[1]).repartition("id").checkpoint()
+    sample = training_texts(docs, labels)
     words = F.filter(F.split(F.lower("text"), r"[^\p{L}]+"), lambda w: w != "")
     pairs = F.arrays_zip(words.alias("word"), F.concat(F.array(F.lit("")), words).alias("before"))
     found = sample.select("toxic", F.explode(pairs).alias("pair")).select("toxic", "pair.word", "pair.before")
