@@ -49,7 +49,8 @@ def first_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
         return ((host == rule.host) | host.endswith("." + rule.host)) & path.startswith(rule.path)
 
     ordered = sorted(rules, key=lambda r: -len(r.host + r.path))
-    return F.coalesce(*[F.when(fits(r), F.struct(F.lit(r.host + r.path).alias("rule"), F.lit(r.verdict).alias("verdict"))) for r in ordered])
+    found = [F.when(fits(r), F.struct(F.lit(r.host + r.path).alias("rule"), F.lit(r.verdict).alias("verdict"))) for r in ordered]
+    return F.coalesce(*found, F.lit(None).cast("struct<rule: string, verdict: string>"))
 
 
 def _levels(host: Column) -> list[Column]:
@@ -71,7 +72,7 @@ def _shrink(groups: DataFrame) -> DataFrame:
     fit = groups.filter("n > 1").agg(
         F.sum(F.col("n") * apart).alias("apart"), F.sum(chance).alias("chance"), F.sum(F.col("n") * chance).alias("all")
     )
-    real = (F.col("apart") - F.col("chance")) / (F.col("all") - F.col("chance"))  # share of the variance
+    real = F.try_divide(F.col("apart") - F.col("chance"), F.col("all") - F.col("chance"))  # share of the variance; null if all pages agree
     strength = F.when(real > 0, 1 / real - 1).otherwise(STRONGEST)
     fit = fit.select(F.greatest(F.lit(WEAKEST), F.least(F.lit(STRONGEST), F.coalesce(strength, F.lit(STRONGEST)))).alias("strength"))
     worth = fit.first()["strength"]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -84,6 +85,34 @@ def test_calls_that_cannot_be_linked_have_rows(spark):
     assert [json.loads(r.line)["result"] for r in rows if r.status == "ok"] == [5]
 
 
+def levels_by_hand(needs: dict[str, list[str]]) -> dict[str, int]:
+    """Place calls one after another once all that they need are placed."""
+    level: dict[str, int] = {}
+    while fresh := {c: 1 + max((level[n] for n in own), default=-1) for c, own in needs.items() if c not in level and all(n in level for n in own)}:
+        level |= fresh
+    return level
+
+
+def test_levels_of_long_chains_and_tangled_calls(spark):
+    rng = random.Random(4)
+    chats = {"chain": {f"c{k}": [f"c{k + 1}"] if k < 3000 else [] for k in range(3001)}}
+    chats["circle"] = {"a": ["b"], "b": ["c"], "c": ["a"], "d": ["c", "e"], "e": [], "f": ["e"], "g": ["gone"], "h": ["g", "e"]}
+    for k in range(6):
+        chats[f"r{k}"] = {f"c{i}": [f"c{j}" for j in {rng.randrange(i) for _ in range(rng.randint(0, 3))}] if i else [] for i in range(25)}
+    rows = [(chat, call, own) for chat, needs in chats.items() for call, own in needs.items()]
+    found = tool_calls._order(spark.createDataFrame(rows, "conv_id string, call_id string, needs array<string>")).collect()
+    assert len(found) == sum(len(levels_by_hand(needs)) for needs in chats.values())
+    want = {(chat, call): level for chat, needs in chats.items() for call, level in levels_by_hand(needs).items()}
+    assert {(r.conv_id, r.call_id): r.level for r in found} == want
+
+
+def test_hosts_that_all_agree(spark):
+    pages = spark.createDataFrame([(k, f"http://{'ab'[k % 2]}.org/") for k in range(20)], "page_id bigint, url string")
+    for bad, verdict in ((0, "allow"), (1, "block")):
+        outcomes = pages.select("page_id", F.lit(bad).alias("bad"))
+        assert {r.verdict for r in host_reputation.judge_urls(pages, [], outcomes).collect()} == {verdict}
+
+
 def test_held_out_labels_are_predicted(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
@@ -93,5 +122,11 @@ def test_held_out_labels_are_predicted(spark):
 
 def test_without_toxic_labels_nothing_is_toxic(spark):
     docs = documents(spark, odd_texts())
-    detector = toxicity.fit(docs.select("text", F.lit(0).alias("toxic")))
+    detector = toxicity.fit(docs, docs.select("doc_id", F.lit(0).alias("toxic")))
     assert [r.score for r in toxicity.score(docs, detector).collect()] == [0.0] * len(odd_texts())
+
+
+def test_training_texts_are_chosen_once_and_toxic_if_any_copy_is(spark):
+    docs = documents(spark, [(1, "a b"), (2, "a b"), (3, "c"), (4, None), (5, "d"), (6, "e"), (None, "f")])
+    labels = spark.createDataFrame([(1, 0), (2, 1), (3, 0), (4, 1), (5, 2), (9, 1), (None, 1)], "doc_id bigint, toxic int")
+    assert sorted(map(tuple, toxicity.training_texts(docs, labels).collect())) == [("a b", 1), ("c", 0)]
