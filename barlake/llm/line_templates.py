@@ -69,7 +69,7 @@ def _templates(tokens: Column, depth: int) -> Column:
 
 
 def leaves(docs: DataFrame, min_tokens: int = MIN_TOKENS, depth: int = DEPTH) -> DataFrame:
-    """``doc_id, place, leaf, content`` for each piece of at least ``min_tokens`` tokens of a line."""
+    """``doc_id, place, leaf, content`` for each piece of a line; ``leaf`` is null for fewer than ``min_tokens`` tokens."""
     # The outer forms leave out a filter on each array's size, which would compute the arrays once more.
     lines = docs.filter("doc_id is not null").select("doc_id", F.posexplode_outer(F.split("text", "\n")).alias("line", "content"))
     lines = lines.select("doc_id", "line", _pieces(F.col("content"), min_tokens).alias("pieces"))
@@ -81,8 +81,8 @@ def leaves(docs: DataFrame, min_tokens: int = MIN_TOKENS, depth: int = DEPTH) ->
     opening = F.substring_index(content, " ", depth)
     plain = F.translate(opening, "0123456789", "") == opening
     opening = F.when(plain, opening).otherwise(F.regexp_replace(opening, "[^ 0-9]*[0-9][^ ]*", "*"))
-    leaf = F.xxhash64(F.length(content) - F.length(F.replace(content, F.lit(" "))), opening)
-    pieces = pieces.filter(_long(content, min_tokens))
+    n_tokens = F.length(content) - F.length(F.replace(content, F.lit(" "))) + 1
+    leaf = F.when(n_tokens >= min_tokens, F.xxhash64(n_tokens, opening))  # a filter would count the tokens once more
     return pieces.select("doc_id", _place(F.col("line"), F.col("piece")).alias("place"), leaf.alias("leaf"), "content")
 
 
@@ -93,7 +93,7 @@ def _place(line: Column, piece: Column) -> Column:
 
 def repeated_pieces(docs: DataFrame, min_tokens: int = MIN_TOKENS, depth: int = DEPTH) -> DataFrame:
     """``doc_id, pieces``: what to drop from each document that has any, as ``_place`` has them."""
-    pieces = written(leaves(docs, min_tokens, depth), "line-pieces")
+    pieces = written(leaves(docs, min_tokens, depth), "line-pieces", "zstd").filter("leaf is not null")
     reached = pieces.groupBy("leaf").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     shared = written(reached.filter("first < last").select("leaf"), "shared-leaves")
     close = pieces.join(shared, "leaf").select("doc_id", "place", _generalised(F.col("content"), depth).alias("tokens"))

@@ -71,11 +71,11 @@ def cells(shingles: np.ndarray, percent: int, levels: list[int]) -> np.ndarray:
     """Keys of which two linked, unequal sets share at least one.
 
     Linked sets of at most ``n`` shingles differ in at most ``2 * n * (100 - percent) / (100 + percent)``, so
-    of one more group than that at least one is equal in both. A set's largest groups will do: if the
-    ``differences + 1`` largest ones of a set hold ``k`` shingles or more each, one of them is equal in the
-    other set. Of two linked sets take the one with the larger ``k``: the other has keys for groups of that
-    size as well, so they share a key. Groups of few
-    shingles, which sets share by a common phrase, are left out wherever there are enough larger ones.
+    of one more group than that at least one is equal in both. So many of a set's groups have keys, the first
+    ones in an order that is the same for all sets: larger groups first, then by their hashes. Of two linked
+    sets take the one whose last key comes earlier in that order. One of its groups is equal in the other
+    set, and has a key there too, as that set's keys go on further. Groups of few shingles, which sets share
+    by a common phrase, come last.
     """
     level = int(np.searchsorted(levels, len(shingles), "right")) - 1
     keys = []
@@ -88,7 +88,7 @@ def cells(shingles: np.ndarray, percent: int, levels: list[int]) -> np.ndarray:
         sizes = np.bincount(groups, minlength=count)
         own = mix(_sums(shingles, groups, count) + np.arange(count, dtype=np.uint64) * _BASE)
         own = mix(own + np.uint64(tag))
-        keys.append(own[sizes >= np.partition(sizes, count - differences - 1)[count - differences - 1]])
+        keys.append(own[np.lexsort([own, -sizes])[: differences + 1]])
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from barlake.session import work_dir
 
 
-def written(table: DataFrame, name: str) -> DataFrame:
+def written(table: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """The table written to the shared work folder and read back.
 
     Its lineage ends there, and Spark plans with its true size. A checkpoint keeps the estimated size of
     what made it, which grows with each join of a loop until the estimate itself fills the memory.
     """
     path = work_dir(table.sparkSession, name)
-    table.write.parquet(path)
+    table.write.parquet(path, compression=compression)
     return table.sparkSession.read.schema(table.schema).parquet(path)
