@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.operators import analytics, correlation, feed, reports, runs, signals, upsert, watchlists
+from barlake.operators import analytics, correlation, feed, history, reports, runs, signals, studies, upsert, watchlists
 from barlake.operators import wide as wide_ops
 from barlake.operators.indicators import compute_metrics as metrics_of
 from barlake.plans.market import Market
+from barlake.session import work_dir
 
 AS_OF = "2026-01-01"
 LOOKBACK_DAYS = 90
@@ -377,3 +378,48 @@ def refresh_metrics(spark: SparkSession, folder: str) -> DataFrame:
     start = changed.groupBy("ticker").agg(F.min("date").alias("_from"))
     merged = price_store.read_metrics(spark)
     return merged.join(start, "ticker").filter(F.col("date") >= F.col("_from")).drop("_from")
+
+
+# history and studies
+def bar_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each bar and when it was current."""
+    m = Market(spark, folder)
+    return history.bar_versions(m.stored, m.delivered)
+
+
+def snapshot_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest snapshot as it stood at the end of every run day."""
+    m = Market(spark, folder)
+    return history.snapshot_history(m.stored, m.clean, m.batches)
+
+
+def missing_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Trading days that tickers lack, as ranges to request again."""
+    return history.missing_bars(Market(spark, folder).prices)
+
+
+def stored_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """The indicators of each bar and when a run last computed them."""
+    return history.stamped_metrics(Market(spark, folder).prices)
+
+
+def report_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest snapshot and the period summary as printed text."""
+    m = Market(spark, folder)
+    return reports.report_labels(m.snapshot, reports.period_summary(m.joined))
+
+
+def crossover_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """The crossover strategy with 13 pairs of average lengths."""
+    return studies.crossover_sweep(Market(spark, folder).prices)
+
+
+def event_study(spark: SparkSession, folder: str) -> DataFrame:
+    """What prices did after signals and volume spikes."""
+    m = Market(spark, folder)
+    return studies.event_study(m.prices, _signals(m), m.spikes)
+
+
+def volatility_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ticker's volatility over its next 30 bars, from 2025 on."""
+    return studies.volatility_forecast(Market(spark, folder).metrics, "2025-01-01", work_dir(spark, "volatility-model"))

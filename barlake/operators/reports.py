@@ -84,11 +84,12 @@ def latest_snapshot(prices: DataFrame, metrics: DataFrame) -> DataFrame:
     return snapshot_rows(latest_prices(prices).join(metrics, KEY, "left"))
 
 
-def snapshot_rows(latest: DataFrame) -> DataFrame:
-    """The snapshot of bars that have their indicators beside them."""
+def snapshot_rows(latest: DataFrame, *more: str) -> DataFrame:
+    """The snapshot of bars that have their indicators beside them, after the columns ``more``."""
     ret_pct = round_half_up(F.col("daily_return") * 100, 2)
     rsi = round_half_up("rsi_14", 1)
     return latest.select(
+        *more,
         "ticker",
         "date",
         round_half_up("close", 2).alias("close"),
@@ -382,3 +383,24 @@ def max_drawdown(prices: DataFrame) -> DataFrame:
         F.col("t.date").alias("trough_date"),
         F.col("t.close").alias("trough_close"),
     )
+
+
+def report_labels(snapshot: DataFrame, summary: DataFrame) -> DataFrame:
+    """The snapshot and period summary as text: currency, percent with or without a sign, plain numbers.
+
+    The format doesn't depend on the locale; zero has a plus sign and a missing value has no label.
+    """
+
+    def label(column: str, pattern: str, name: str):
+        value = F.col(column) + F.lit(0.0)  # makes -0.0 a plain zero
+        return F.when(value.isNotNull(), F.format_string(pattern, value)).alias(name)
+
+    return snapshot.join(summary.select("ticker", "annualised_return_pct", "avg_rsi"), "ticker").select(
+        "ticker", "date",
+        label("close", "$%.2f", "close_label"),
+        label("daily_ret_pct", "%+.2f%%", "return_label"),
+        label("vol_30d_pct", "%.2f%%", "vol_label"),
+        label("rsi_14", "%.1f", "rsi_label"),
+        label("annualised_return_pct", "%+.2f%%", "annualised_label"),
+        label("avg_rsi", "%.1f", "avg_rsi_label"),
+    )

@@ -11,17 +11,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def crossover_signals(joined: DataFrame, fast: str = "sma_10", slow: str = "sma_50", places: int = 8) -> DataFrame:
+def crossover_signals(joined: DataFrame, fast: str = "sma_10", slow: str = "sma_50", places: int = 8, keys: tuple[str, ...] = ("ticker",)) -> DataFrame:
     """BUY when the fast average moves above the slow one, SELL when it moves back.
 
     Rows missing either average are dropped first; the averages are compared
     rounded to ``places`` decimals so summation noise cannot break a tie.  A
-    ticker's first remaining row never signals.
+    ticker's first remaining row never signals. ``keys`` tell apart series of one ticker.
     """
     rows = joined.filter(F.col(fast).isNotNull() & F.col(slow).isNotNull())
     above = F.round(fast, places) > F.round(slow, places)
-    w = Window.partitionBy("ticker").orderBy("date")
-    with_above = rows.select("ticker", "date", "close", fast, slow, above.alias("above"))
+    w = Window.partitionBy(*keys).orderBy("date")
+    with_above = rows.select(*keys, "date", "close", fast, slow, above.alias("above"))
     prev = F.lag("above").over(w)
     signal = (
         F.when(F.col("above") & ~prev, F.lit("BUY"))
@@ -53,7 +53,7 @@ def active_signals(signals: DataFrame) -> DataFrame:
     return latest.select("ticker", "s.date", "s.signal")
 
 
-def trade_log(signals: DataFrame) -> DataFrame:
+def trade_log(signals: DataFrame, keys: tuple[str, ...] = ("ticker",)) -> DataFrame:
     """One row per trade: held from a BUY to the next SELL.
 
     A trade still open at the end is valued at the ticker's last signal row
@@ -62,12 +62,12 @@ def trade_log(signals: DataFrame) -> DataFrame:
     is a SELL or nothing; each BUY is paired with it by ``lead`` over the
     signal rows of its ticker, never by a self-join.
     """
-    rest = Window.partitionBy("ticker").orderBy("date").rowsBetween(
+    rest = Window.partitionBy(*keys).orderBy("date").rowsBetween(
         Window.currentRow, Window.unboundedFollowing
     )
-    ordered = Window.partitionBy("ticker").orderBy("date")
+    ordered = Window.partitionBy(*keys).orderBy("date")
     marked = signals.select(
-        "ticker", "date", "close", "signal",
+        *keys, "date", "close", "signal",
         F.last("date").over(rest).alias("last_date"),
         F.last("close").over(rest).alias("last_close"),
     ).filter(F.col("signal").isNotNull())
@@ -79,7 +79,7 @@ def trade_log(signals: DataFrame) -> DataFrame:
     ).filter(F.col("signal") == "BUY")
     closed = F.coalesce(F.col("next_signal") == "SELL", F.lit(False))
     trades = buys.select(
-        "ticker",
+        *keys,
         F.col("date").alias("entry_date"),
         F.col("close").alias("entry_close"),
         F.when(closed, F.col("next_date")).otherwise(F.col("last_date")).alias("exit_date"),
@@ -91,13 +91,13 @@ def trade_log(signals: DataFrame) -> DataFrame:
     )
 
 
-def crossover_backtest(signals: DataFrame) -> DataFrame:
+def crossover_backtest(signals: DataFrame, keys: tuple[str, ...] = ("ticker",)) -> DataFrame:
     """The trades of ``trade_log`` compounded per ticker.
 
     ``n_open`` is 1 when the latest trade is still open; ``total_return`` is
     0 for a ticker without a valued trade.
     """
-    agg = trade_log(signals).groupBy("ticker").agg(
+    agg = trade_log(signals, keys).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_trades"),
         F.max_by(F.col("closed"), F.col("entry_date")).alias("_last_closed"),
         F.product(1 + F.col("trade_return")).alias("_growth"),
@@ -108,7 +108,7 @@ def crossover_backtest(signals: DataFrame) -> DataFrame:
         F.max("entry_date").alias("last_entry_date"),
     )
     return agg.select(
-        "ticker",
+        *keys,
         "n_trades",
         F.when(F.col("_last_closed"), 0).otherwise(1).cast("int").alias("n_open"),
         F.when(F.col("_n_ret") > 0, F.col("_growth") - 1).otherwise(F.lit(0.0)).alias("total_return"),
