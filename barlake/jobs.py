@@ -7,13 +7,16 @@ caller decides whether to write, show or collect it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barlake import schemas
 from barlake.operators import analytics, correlation, feed, history, reports, runs, signals, studies, upsert, watchlists
 from barlake.operators import wide as wide_ops
 from barlake.operators.indicators import compute_metrics as metrics_of
 from barlake.plans.market import Market
+from barlake.plans.pipeline import PriceStore, apply_feed, run_ingest, run_wide_ingest, seed_store
+from barlake.plans.store import exists
 from barlake.session import work_dir
 
 AS_OF = "2026-01-01"
@@ -353,9 +356,6 @@ def run_summaries(spark: SparkSession, folder: str) -> DataFrame:
 # jobs that write tables
 def ingest_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Run the batch ingest into a fresh store and return the resulting price table."""
-    from barlake.plans.pipeline import run_ingest
-    from barlake.session import work_dir
-
     price_store = run_ingest(spark, folder, work_dir(spark, "ingest"))
     return price_store.read_prices(spark)
 
@@ -368,9 +368,6 @@ def refresh_metrics(spark: SparkSession, folder: str) -> DataFrame:
     (earlier bars serve as context).  Returns those refreshed rows, read back
     from the merged metrics table.
     """
-    from barlake.plans.pipeline import PriceStore, apply_feed, seed_store
-    from barlake.session import work_dir
-
     m = Market(spark, folder)
     price_store = PriceStore(work_dir(spark, "refresh"))
     seed_store(spark, price_store, m.stored)
@@ -423,3 +420,43 @@ def event_study(spark: SparkSession, folder: str) -> DataFrame:
 def volatility_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Each ticker's volatility over its next 30 bars, from 2025 on."""
     return studies.volatility_forecast(Market(spark, folder).metrics, "2025-01-01", work_dir(spark, "volatility-model"))
+
+
+# whole runs
+def first_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Build all tables from the landed feed alone, and return each bar with its indicators."""
+    price_store = PriceStore(work_dir(spark, "first-load"))
+    seed_store(spark, price_store, spark.createDataFrame([], schemas.PRICES), measure=False)
+    m = Market(spark, folder)
+    apply_feed(spark, price_store, m.feed, m.batches)
+    return price_store.read_prices(spark).join(price_store.read_metrics(spark), schemas.KEY)
+
+
+def interrupted_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Rehearse a failure: stop an ingest run once its prices are written, run it again, and compare the two."""
+    root = work_dir(spark, "interrupted-ingest")
+
+    def stop(step: str, rows: int | None = None) -> None:
+        if step == "prices":
+            raise RuntimeError("stopped before the metrics were written")
+
+    counts = []
+    for on_step in (stop, lambda step, rows=None: None):
+        try:
+            run_ingest(spark, folder, root, on_step)
+        except RuntimeError:
+            if on_step is not stop:
+                raise
+        price_store = PriceStore(root)
+        measured = price_store.read_metrics(spark).count() if exists(spark, price_store.metrics) else 0
+        counts.append((len(counts) + 1, price_store.read_prices(spark).count(), measured))
+    found = spark.createDataFrame(counts, "attempt int, n_prices long, n_metrics long")
+    attempt = F.row_number().over(Window.orderBy("run_at")).alias("attempt")  # two rows
+    runs_made = spark.read.parquet(price_store.runs).select(attempt, "status", "rows_fetched", "rows_inserted", "error_msg")
+    return runs_made.join(found, "attempt")
+
+
+def wide_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the wide download into the stored prices as one daily run, and return the price table."""
+    m = Market(spark, folder)
+    return run_wide_ingest(spark, m.wide, m.stored, work_dir(spark, "wide-ingest"), "2026-01-01 12:30:00").read_prices(spark)

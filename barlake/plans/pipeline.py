@@ -7,7 +7,9 @@
 * upserts the winning bar per (ticker, date) into ``prices`` (latest request wins);
 * refreshes ``metrics`` from each changed ticker's earliest changed date onward,
   with the stored history as context;
-* appends one audit row per batch to ``audit``.
+* appends one audit row per batch to ``audit``, and one row for each run, failed ones included, to ``runs``.
+
+``run_wide_ingest`` does the same for one wide download without a manifest.
 
 Every step is keyed and idempotent, so running the job again on the same input
 leaves all tables unchanged and a failed run is recovered by rerunning it.
@@ -28,8 +30,10 @@ from barlake import schemas
 from barlake.operators import feed as feed_ops
 from barlake.operators import runs, upsert
 from barlake.operators.indicators import compute_metrics
+from barlake.operators.wide import wide_columns, wide_to_long
 from barlake.plans import store
 from barlake.schemas import KEY
+from barlake.sources import tables
 
 
 # The stored price table also remembers which batch wrote each row (NULL for
@@ -62,8 +66,12 @@ class PriceStore:
         return os.path.join(self.root, "audit")
 
     @property
-    def failed_runs(self) -> str:
-        return os.path.join(self.root, "failed_runs")
+    def messages(self) -> str:
+        return os.path.join(self.root, "messages")
+
+    @property
+    def runs(self) -> str:
+        return os.path.join(self.root, "runs")
 
     @property
     def changes(self) -> str:
@@ -88,17 +96,21 @@ class PriceStore:
         return spark.read.schema(schemas.METRICS).parquet(self.metrics).select(*[f.name for f in schemas.METRICS.fields])
 
 
-def seed_store(spark: SparkSession, price_store: PriceStore, stored: DataFrame) -> None:
+def seed_store(spark: SparkSession, price_store: PriceStore, stored: DataFrame, measure: bool = True) -> None:
     """Create the price and metrics tables from an existing price table, once.
 
-    A seeding that was cut short starts again; nothing has been merged into the tables by then.
+    A seeding that was cut short starts again; nothing has been merged into the tables by then. Without
+    ``measure`` the metrics are left to the next run, as if all tickers had changed.
     """
     if store.exists(spark, price_store.seeded):
         return
     rows = stored.select(*schemas.PRICES.fieldNames(), F.lit(None).cast("long").alias("batch_id"))
     store.overwrite_months(spark, rows, price_store.prices, price_store.staging)
-    metrics = compute_metrics(price_store.read_prices(spark))
-    store.overwrite_months(spark, metrics, price_store.metrics, price_store.staging)
+    if measure:
+        metrics = compute_metrics(price_store.read_prices(spark))
+        store.overwrite_months(spark, metrics, price_store.metrics, price_store.staging)
+    else:
+        record_changes(price_store, stored.groupBy("ticker").agg(F.min("date").alias("date")))
     spark.range(1).write.mode("overwrite").parquet(price_store.seeded)
 
 
@@ -152,9 +164,47 @@ def open_changes(spark: SparkSession, price_store: PriceStore) -> tuple[DataFram
     return changes.filter(F.col("change_id").isin(found)).select(*KEY).distinct(), found
 
 
+def _no_step(step: str, rows: int | None = None) -> None:
+    """Called after each step of a run; a caller may follow the run, or stop it, with its own function."""
+
+
+def write_bars(
+    spark: SparkSession, price_store: PriceStore, bars: DataFrame, on_step: Callable = _no_step
+) -> tuple[DataFrame, list[str]]:
+    """Upsert bars (columns of ``STORED_PRICES``) into the price table and bring the metrics up to date.
+
+    ``bars`` must not read the price table. Returns the keys that changed, also by earlier runs that failed
+    before their metrics were written, and the ids under which these changes are noted.
+    """
+    current = price_store.read_prices(spark)
+    record_changes(price_store, changed_keys(current, bars))
+    store.merge_by_key(spark, price_store.prices, STORED_PRICES, bars, KEY, price_store.staging)
+    on_step("prices")
+    changed, change_ids = open_changes(spark, price_store)
+
+    # The merge reads the refreshed rows three times (rows, touched months,
+    # replaced keys); writing them out once runs the indicator windows once.
+    refreshed = store.materialise(spark, refresh_metrics(price_store.read_prices(spark), changed), price_store.staging)
+    replaced = refreshed.select(*KEY)
+    if store.exists(spark, price_store.metrics):
+        start = changed.groupBy("ticker").agg(F.min("date").alias("_from"))
+        old = price_store.read_metrics(spark).join(start, "ticker").filter(F.col("date") >= F.col("_from"))
+        replaced = old.select(*KEY).unionByName(replaced)
+    store.merge_by_key(spark, price_store.metrics, schemas.METRICS, refreshed, KEY, price_store.staging, replace=replaced)
+    on_step("metrics")
+    return changed, change_ids
+
+
+def mark_applied(spark: SparkSession, price_store: PriceStore, change_ids: list[str]) -> None:
+    """Note that all tables reflect these changes."""
+    if change_ids:
+        done = spark.createDataFrame([(i,) for i in change_ids], "change_id string")
+        done.coalesce(1).write.mode("append").parquet(price_store.applied)
+
+
 def apply_feed(
     spark: SparkSession, price_store: PriceStore, feed: DataFrame, batches: DataFrame,
-    derive: Callable[[DataFrame], None] | None = None,
+    derive: Callable[[DataFrame], None] | None = None, on_step: Callable = _no_step,
 ) -> DataFrame:
     """Apply landed rows (with their manifest) to the store.
 
@@ -169,64 +219,88 @@ def apply_feed(
         ["batch_id", "ticker", "date_text"], price_store.staging,
     )
 
-    # Winners and changes are written out before the price table is rewritten,
-    # so they never read files the merge replaces.
+    # Winners are written out before the price table is rewritten, so they
+    # never read files the merge replaces.
     current = spark.read.schema(STORED_PRICES).parquet(price_store.prices)
     delivered = upsert.with_request_order(clean, batches)
     winners = store.materialise(
         spark, newer_than_stored(upsert.latest_deliveries(delivered), current), price_store.staging
     )
-    record_changes(price_store, changed_keys(current.select(*schemas.PRICES.fieldNames()), winners))
+    on_step("clean", clean.count())
     new_rows = winners.select(
         *KEY, *schemas.BAR_VALUES, F.col("requested_at").alias("fetched_at"), "batch_id"
     )
-    store.merge_by_key(spark, price_store.prices, STORED_PRICES, new_rows, KEY, price_store.staging)
-    changed, change_ids = open_changes(spark, price_store)
-
-    # The merge reads the refreshed rows three times (rows, touched months,
-    # replaced keys); writing them out once runs the indicator windows once.
-    refreshed = store.materialise(spark, refresh_metrics(price_store.read_prices(spark), changed), price_store.staging)
-    replaced = changed.groupBy("ticker").agg(F.min("date").alias("_from"))
-    old = price_store.read_metrics(spark).join(replaced, "ticker").filter(F.col("date") >= F.col("_from"))
-    store.merge_by_key(
-        spark, price_store.metrics, schemas.METRICS, refreshed, KEY, price_store.staging,
-        replace=old.select(*KEY).unionByName(refreshed.select(*KEY)),
-    )
+    changed, change_ids = write_bars(spark, price_store, new_rows, on_step)
 
     audit = runs.batch_audit(clean, status, batches)
     store.append_new(spark, price_store.audit, audit, ["run_id"], price_store.staging)
     if derive:
         derive(changed)
-    if change_ids:
-        done = spark.createDataFrame([(i,) for i in change_ids], "change_id string")
-        done.coalesce(1).write.mode("append").parquet(price_store.applied)
+    mark_applied(spark, price_store, change_ids)
     clean.unpersist()
     return changed
 
 
-def run_ingest(spark: SparkSession, folder: str, root: str) -> PriceStore:
-    """Apply every landed batch of the data folder to the store at ``root``."""
-    from barlake.sources import tables
+class RunLog:
+    """Follows one run and writes its row to ``runs``, whether it ends or fails."""
+
+    def __init__(self, spark: SparkSession, price_store: PriceStore, on_step: Callable = _no_step):
+        self.spark, self.price_store, self.forward = spark, price_store, on_step
+        self.fetched, self.inserted = 0, 0
 
+    def on_step(self, step: str, rows: int | None = None) -> None:
+        if step == "clean":
+            self.fetched = rows
+        if step == "prices":
+            self.inserted = self.fetched
+        self.forward(step, rows)
+
+    def __enter__(self) -> RunLog:
+        return self
+
+    def __exit__(self, kind, error, trace) -> None:
+        text = None if error is None else f"{kind.__name__}: {error}"
+        row = [("SUCCESS" if error is None else "FAILED", self.fetched, self.inserted, text)]
+        noted = self.spark.createDataFrame(row, "status string, rows_fetched long, rows_inserted long, error_msg string")
+        noted.select(F.current_timestamp().alias("run_at"), "*").coalesce(1).write.mode("append").parquet(self.price_store.runs)
+
+
+def run_ingest(spark: SparkSession, folder: str, root: str, on_step: Callable = _no_step) -> PriceStore:
+    """Apply every landed batch of the data folder to the store at ``root``.
+
+    The folder's ``stored_prices`` seed a new store; without such a table it starts empty.
+    """
     price_store = PriceStore(root)
-    batches = tables.read_feed_batches(spark, folder)
-    seed_store(spark, price_store, tables.read_stored_prices(spark, folder))
-    try:
-        apply_feed(spark, price_store, tables.read_bar_feed(spark, folder), batches)
-    except Exception as error:
-        log_failure(spark, price_store, batches, error)
-        raise
+    with RunLog(spark, price_store, on_step) as log:
+        path = tables.path_of(folder, "stored_prices")
+        stored = tables.read_stored_prices(spark, folder) if store.exists(spark, path) else spark.createDataFrame([], schemas.PRICES)
+        seed_store(spark, price_store, stored, measure=False)
+        apply_feed(spark, price_store, tables.read_bar_feed(spark, folder), tables.read_feed_batches(spark, folder), on_step=log.on_step)
     return price_store
 
 
-def log_failure(spark: SparkSession, price_store: PriceStore, batches: DataFrame, error: Exception) -> None:
-    """Note when a run stopped, how many batches it was to apply and why, in ``failed_runs``.
+def run_wide_ingest(spark: SparkSession, wide: DataFrame, stored: DataFrame, root: str, run_at: str, on_step: Callable = _no_step) -> PriceStore:
+    """Merge one wide download of any tickers into the store at ``root``, which ``stored`` seeds if it is new.
 
-    The audit keeps one final row for each batch, so a stopped run is noted apart; its rerun
-    writes the batches' audit rows.
+    Each downloaded bar replaces the stored one whole and is stamped with ``run_at`` (UTC). The audit gets one row
+    for the run; running it again with the same time and file changes nothing. Without any usable close the
+    run is audited as failed, and the prices stay as they were.
     """
-    noted = batches.agg(
-        F.current_timestamp().alias("run_at"), F.count(F.lit(1)).alias("n_batches"),
-        F.lit("FAILED").alias("status"), F.lit(f"{type(error).__name__}: {error}").alias("error_msg"),
-    )
-    noted.write.mode("append").parquet(price_store.failed_runs)
+    price_store = PriceStore(root)
+    stamp = F.to_timestamp(F.lit(f"{run_at}+00:00"))
+    with RunLog(spark, price_store, on_step) as log:
+        seed_store(spark, price_store, stored, measure=False)
+        bars = wide_to_long(wide).withColumns({"fetched_at": stamp, "batch_id": F.lit(None).cast("long")})
+        bars = store.materialise(spark, bars.dropDuplicates(KEY), price_store.staging)
+        n = bars.count()
+        log.on_step("clean", n)
+        _, change_ids = write_bars(spark, price_store, bars, log.on_step)
+        audit = spark.range(1).select(
+            F.lit(f"wide {run_at}").alias("run_id"), stamp.alias("run_at"), F.lit(",".join(wide_columns(wide))).alias("tickers"),
+            F.lit(n).cast("long").alias("rows_fetched"), F.lit(n).cast("long").alias("rows_inserted"),
+            F.lit("SUCCESS" if n else "FAILED").alias("status"), F.lit(None if n else runs.NO_ROWS_MESSAGE).cast("string").alias("error_msg"),
+        )
+        store.append_new(spark, price_store.audit, audit, ["run_id"], price_store.staging)
+        store.append_new(spark, price_store.messages, runs.run_summaries(audit), ["run_id"], price_store.staging)
+        mark_applied(spark, price_store, change_ids)
+    return price_store

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from barlake import jobs, schemas
 from barlake.plans import pipeline
+from barlake.plans.market import Market
 from barlake.plans.pipeline import run_ingest
 from barlake.sources import database, tables
 from tests.conftest import data_dir
@@ -42,7 +45,7 @@ def test_a_rerun_completes_what_a_failed_run_left(spark, tmp_path, monkeypatch,
         patch.setattr(pipeline, step, fail)
         with pytest.raises(RuntimeError):
             run_ingest(spark, folder, root)
-    noted = spark.read.parquet(pipeline.PriceStore(root).failed_runs).collect()
+    noted = spark.read.parquet(pipeline.PriceStore(root).runs).collect()
     assert [(r.status, r.error_msg) for r in noted] == [("FAILED", "RuntimeError: stopped here")]
     store = run_ingest(spark, folder, root)
     _same(store.read_prices(spark), jobs.final_prices(spark, folder))
@@ -67,3 +70,44 @@ def test_refresh_metrics_rows_equal_full_recomputation(spark):
 def test_database_round_trip_is_exact(spark):
     folder = data_dir("sf0.001")
     _same(database.database_roundtrip(spark, folder), tables.read_stored_prices(spark, folder))
+
+
+def test_a_failed_run_is_logged_and_completed_by_the_next(spark):
+    folder = data_dir("sf0.001")
+    first, second = jobs.interrupted_ingest(spark, folder).orderBy("attempt").collect()
+    fetched, n = jobs.clean_bars(spark, folder).count(), jobs.final_prices(spark, folder).count()
+    assert (first.status, first.rows_fetched, first.rows_inserted, first.n_prices, first.n_metrics) == ("FAILED", fetched, fetched, n, 0)
+    assert "stopped before" in first.error_msg
+    assert tuple(second)[1:] == ("SUCCESS", fetched, fetched, None, n, n)
+
+
+def test_first_load_equals_a_feed_on_an_empty_table(spark):
+    market = Market(spark, data_dir("sf0.001"))
+    market.stored = spark.createDataFrame([], schemas.PRICES)
+    found = jobs.first_load(spark, market.folder).persist()
+    _same(found.select(*market.prices.columns), market.prices)
+    _same(found.select(*market.metrics.columns), market.metrics)
+
+
+def test_a_wide_download_is_merged_once(spark, tmp_path):
+    nan, root = float("nan"), str(tmp_path / "store")
+    bar = "struct<open: double, high: double, low: double, close: double, adj_close: double, volume: double>"
+    days = [dt.datetime(2024, 1, 2), dt.datetime(2024, 1, 3)]
+    wide = spark.createDataFrame(
+        [(days[0], (nan, 3.0, 1.0, 2.0, 2.0, 7.0), (nan,) * 6), (days[1], (1.0, 4.0, 1.0, 4.0, 4.0, nan), None)], f"date timestamp_ntz, aaa {bar}, x_ns {bar}"
+    )
+    then = dt.datetime(2024, 1, 5)
+    old = [("AAA", days[k].date() - dt.timedelta(days=1), *[1.0] * 5, 9, then) for k in (0, 1)] + [("BBB", days[0].date(), *[5.0] * 5, 9, then)]
+    stored = spark.createDataFrame(old, schemas.PRICES)
+    for _ in range(2):
+        store = pipeline.run_wide_ingest(spark, wide, stored, root, "2024-01-06 12:30:00")
+        prices = {(r.ticker, r.date.day): (r.open, r.close, r.volume, r.fetched_at.day) for r in store.read_prices(spark).collect()}
+        assert prices == {("AAA", 1): (1.0, 1.0, 9, 5), ("AAA", 2): (None, 2.0, 7, 6), ("AAA", 3): (1.0, 4.0, 0, 6), ("BBB", 2): (5.0, 5.0, 9, 5)}
+        assert {(r.ticker, r.date.day): r.daily_return for r in store.read_metrics(spark).collect()} == {("AAA", 1): None, ("AAA", 2): 1.0, ("AAA", 3): 1.0, ("BBB", 2): None}
+        audit = spark.read.parquet(store.audit).collect()
+        assert [(r.status, r.rows_inserted, r.tickers) for r in audit] == [("SUCCESS", 2, "AAA,X.NS")]
+        assert "SUCCESS" in spark.read.parquet(store.messages).first().subject
+    before = store.read_prices(spark).collect()
+    pipeline.run_wide_ingest(spark, wide.select("date", "x_ns"), stored, root, "2024-01-07 12:30:00")
+    assert sorted(store.read_prices(spark).collect()) == sorted(before)
+    assert spark.read.parquet(store.audit).filter("status = 'FAILED'").first().tickers == "X.NS"
