@@ -22,11 +22,11 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from barlake.llm.words import blocks
 from barlake.session import work_dir
@@ -36,7 +36,9 @@ _SEPARATORS = (",", "|", ";")
 #: How byte-level tokenizers cut a text before they join bytes.
 _PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Bytes of text aligned at once.
-_TOGETHER = 1 << 20
+_TOGETHER = 1 << 18
+#: Texts whose links are looked up at once.
+_LOOKED_UP = 500
 _NO_IDS = np.zeros(0, np.int64)
 
 
@@ -58,12 +60,14 @@ class Vocabulary:
 
 def _byte_level(path: str) -> tuple[tiktoken.Encoding, Vocabulary]:
     """The tokenizer in the file, without its special tokens, whose strings are plain text here."""
-    tokenizer = Tokenizer.from_file(path)
-    signs, vocabulary = _byte_signs(), tokenizer.get_vocab(with_added_tokens=False)
+    with open(path, encoding="utf-8") as file:
+        content = json.load(file)
+    special = {t["content"] for t in content["added_tokens"]}
+    signs, vocabulary = _byte_signs(), {t: i for t, i in content["model"]["vocab"].items() if t not in special}
     tokens = [b""] * (max(vocabulary.values()) + 1)
     for token, i in vocabulary.items():
         tokens[i] = bytes(signs[c] for c in token)
-    merges = ("".join(pair) if isinstance(pair, list) else pair.replace(" ", "") for pair in json.loads(tokenizer.to_str())["model"]["merges"])
+    merges = ("".join(pair) if isinstance(pair, list) else pair.replace(" ", "") for pair in content["model"]["merges"])
     order = [vocabulary[token] for token in merges]
     if order != sorted(order):
         raise ValueError(f"the merges in {path} are not in the order of their ids")
@@ -184,10 +188,10 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, n, best = shared.value
-        for batch in batches:
+        for batch in (whole.slice(k, _LOOKED_UP) for whole in batches for k in range(0, whole.num_rows, _LOOKED_UP)):
             a, b = batch.column("a"), batch.column("b")
             at = np.searchsorted(keys, a.flatten().to_numpy().astype(np.int64) << 32 | b.flatten().to_numpy())
-            links = np.diff(a.offsets.to_numpy())
+            links = pc.list_value_length(a).to_numpy()
             ends = np.cumsum(links)
             sums = [np.concatenate([[0], np.cumsum(x[at])]) for x in (best, n)]
             n_best, count_sum = (s[ends] - s[ends - links] for s in sums)
