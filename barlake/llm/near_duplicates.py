@@ -35,6 +35,7 @@ from barlake.session import work_dir
 #: Shingles of a neighbourhood that two blocks hold together, about 100 MB with their texts.
 BLOCK_SHINGLES = 2_000_000
 _GROUPS = 64
+_FINE_GROUPS = 256
 _LEAF = 32
 _SPARE = 1.5
 
@@ -157,6 +158,26 @@ def links(sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[tuple[
     return [(int(label[k]), int(k)) for k in np.flatnonzero(label != np.arange(len(sets)))]
 
 
+def _spread(shingles: np.ndarray) -> np.ndarray:
+    """How many shingles fall into each of many groups."""
+    return np.bincount((shingles >> np.uint64(32)).astype(np.int64) % _FINE_GROUPS, minlength=_FINE_GROUPS)
+
+
+def _possible(near: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """``near`` (``src, dst, members``) without pairs that cannot link, by the summed smaller counts of their groups.
+
+    Only pairs that never shared a cell with others are judged: in larger cells an edge stands for all members.
+    """
+    known = sketches.filter("spread is not null").groupBy("node").agg(F.first("spread").alias("spread"), F.first("n_shingles").alias("n"))
+    pairs = near.filter("members = 2")
+    for end in ("src", "dst"):
+        pairs = pairs.join(known.select(F.col("node").alias(end), F.col("spread").alias(f"{end}_spread"), F.col("n").alias(f"{end}_n")), end)
+    smaller = F.zip_with("src_spread", "dst_spread", lambda a, b: F.least(a, b))
+    shared = F.aggregate(smaller, F.lit(0), lambda total, n: total + n)
+    able = pairs.filter(shared * (100 + percent) >= percent * (F.col("src_n") + F.col("dst_n")))
+    return near.filter("members > 2").select("src", "dst").unionByName(able.select("src", "dst"))
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for each row of ``docs``.
 
@@ -171,14 +192,16 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         seen: set[int | None] = {None}  # equal sets need their cells once; this spares most exact copies
         for batch in batches:
             for part in blocks(batch, "text"):
-                counts, nodes, keys = [], [], []
+                counts, nodes, keys, spreads = [], [], [], []
                 for shingles in shingle_sets(part.column("text"), size):
                     counts.append(len(shingles))
                     nodes.append(int(_node(shingles)) if len(shingles) else None)
                     keys.append([] if nodes[-1] in seen else cells(shingles, percent, levels).view(np.int64))
+                    spreads.append(None if nodes[-1] in seen else _spread(shingles))
                     seen.add(nodes[-1])
-                columns = [part.column("doc_id"), pa.array(counts, pa.int64()), pa.array(nodes, pa.int64()), pa.array(keys, pa.list_(pa.int64()))]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "node", "cells"])
+                columns = [part.column("doc_id"), pa.array(counts, pa.int64()), pa.array(nodes, pa.int64())]
+                columns += [pa.array(keys, pa.list_(pa.int64())), pa.array(spreads, pa.list_(pa.int32()))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "node", "cells", "spread"])
 
     def connect(group: pa.Table) -> pa.Table:
         own = group.sort_by("node").combine_chunks()
@@ -194,13 +217,15 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     path = work_dir(spark, "sketches")
-    texts.mapInArrow(sketch, "doc_id bigint, n_shingles bigint, node bigint, cells array<bigint>").write.parquet(path)
+    texts.mapInArrow(sketch, "doc_id bigint, n_shingles bigint, node bigint, cells array<bigint>, spread array<int>").write.parquet(path)
     sketches = spark.read.parquet(path)
 
     cell = sketches.select(F.explode("cells").alias("cell"), "node")
-    first = F.first("node").over(Window.partitionBy("cell").orderBy("node"))
-    near = cell.select(first.alias("src"), F.col("node").alias("dst")).filter("src <> dst")
-    around = components(stars(near)).withColumnRenamed("label", "around")
+    group = Window.partitionBy("cell")
+    first, members = F.first("node").over(group.orderBy("node")), F.count("*").over(group)
+    near = cell.select(first.alias("src"), F.col("node").alias("dst"), members.alias("members")).filter("src <> dst")
+    near = near.groupBy("src", "dst").agg(F.max("members").alias("members"))
+    around = components(stars(_possible(near, sketches, percent))).withColumnRenamed("label", "around")
 
     one = sketches.filter("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
     members = one.join(around, "node")
