@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barlake.llm.tables import written
+from barlake.llm.tables import scratch, written
 
 #: Shorter pieces say too little to be a template and always stay.
 MIN_TOKENS = 6
@@ -93,26 +93,27 @@ def _place(line: Column, piece: Column) -> Column:
 
 def repeated_pieces(docs: DataFrame, min_tokens: int = MIN_TOKENS, depth: int = DEPTH) -> DataFrame:
     """``doc_id, pieces``: what to drop from each document that has any, as ``_place`` has them."""
-    pieces = written(leaves(docs, min_tokens, depth), "line-pieces", "zstd").filter("leaf is not null")
-    reached = pieces.groupBy("leaf").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    shared = written(reached.filter("first < last").select("leaf"), "shared-leaves")
-    close = pieces.join(shared, "leaf").select("doc_id", "place", _generalised(F.col("content"), depth).alias("tokens"))
-    close = written(close.select("doc_id", "place", F.xxhash64("tokens").alias("text"), _templates(F.col("tokens"), depth).alias("templates")), "close-pieces")
-
-    texts = close.groupBy("text").agg(F.min("doc_id").alias("home"), F.first("templates").alias("templates"))
-    texts = written(texts, "line-texts")
-    followed = texts.select("text", "home", F.explode("templates").alias("template"))
-    firsts = followed.groupBy("template").agg(F.min(F.struct("home", "text")).alias("first"), F.count("*").alias("n")).filter("n > 1")
-    firsts = written(firsts.select("template", "first.home", "first.text"), "first-texts")
-    # A text stays if it comes first in all templates that it shares with others.
-    own = F.col("text") == F.col("first_text")
-    ranked = followed.join(firsts.select("template", F.col("text").alias("first_text"), F.col("home").alias("first_home")), "template")
-    later = ranked.filter(~own).select("text").distinct()
-    staying = firsts.join(later, "text", "left_anti").select("template", F.col("home").alias("first_home"))
-    covered = followed.join(staying, "template").filter("home > first_home").select("text").distinct()
-    again = close.select("doc_id", "place", "text").join(texts.select("text", "home"), "text")
-    again = again.join(covered.withColumn("covered", F.lit(True)), "text", "left").filter("doc_id > home or covered")
-    return again.groupBy("doc_id").agg(F.collect_set("place").alias("pieces"))
+    with scratch(docs.sparkSession, "repeated-lines") as write:
+        pieces = write(leaves(docs, min_tokens, depth), "line-pieces", "zstd").filter("leaf is not null")
+        reached = pieces.groupBy("leaf").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+        shared = write(reached.filter("first < last").select("leaf"), "shared-leaves")
+        close = pieces.join(shared, "leaf").select("doc_id", "place", _generalised(F.col("content"), depth).alias("tokens"))
+        close = write(close.select("doc_id", "place", F.xxhash64("tokens").alias("text"), _templates(F.col("tokens"), depth).alias("templates")), "close-pieces")
+
+        texts = close.groupBy("text").agg(F.min("doc_id").alias("home"), F.first("templates").alias("templates"))
+        texts = write(texts, "line-texts")
+        followed = texts.select("text", "home", F.explode("templates").alias("template"))
+        firsts = followed.groupBy("template").agg(F.min(F.struct("home", "text")).alias("first"), F.count("*").alias("n")).filter("n > 1")
+        firsts = write(firsts.select("template", "first.home", "first.text"), "first-texts")
+        # A text stays if it comes first in all templates that it shares with others.
+        own = F.col("text") == F.col("first_text")
+        ranked = followed.join(firsts.select("template", F.col("text").alias("first_text"), F.col("home").alias("first_home")), "template")
+        later = ranked.filter(~own).select("text").distinct()
+        staying = firsts.join(later, "text", "left_anti").select("template", F.col("home").alias("first_home"))
+        covered = followed.join(staying, "template").filter("home > first_home").select("text").distinct()
+        again = close.select("doc_id", "place", "text").join(texts.select("text", "home"), "text")
+        again = again.join(covered.withColumn("covered", F.lit(True)), "text", "left").filter("doc_id > home or covered")
+        return written(again.groupBy("doc_id").agg(F.collect_set("place").alias("pieces")), "repeated-pieces")
 
 
 def _cleaned(docs: DataFrame, min_tokens: int, depth: int) -> tuple[DataFrame, list[Column]]:
@@ -120,7 +121,7 @@ def _cleaned(docs: DataFrame, min_tokens: int, depth: int) -> tuple[DataFrame, l
 
     Both arrays are null for most documents.
     """
-    found = written(repeated_pieces(docs, min_tokens, depth), "repeated-pieces").select(F.col("doc_id").alias("__id"), F.col("pieces").alias("__pieces"))
+    found = repeated_pieces(docs, min_tokens, depth).select(F.col("doc_id").alias("__id"), F.col("pieces").alias("__pieces"))
     found = found.withColumn("__lines", F.array_distinct(F.transform("__pieces", lambda p: F.shiftright(p, 32).cast("int"))))
     joined = docs.join(found, F.col("doc_id") == F.col("__id"), "left")
 

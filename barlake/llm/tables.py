@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from barlake.session import work_dir
 
@@ -13,6 +16,20 @@ def written(table: DataFrame, name: str, compression: str = "snappy") -> DataFra
     Its lineage ends there, and Spark plans with its true size. A checkpoint keeps the estimated size of
     what made it, which grows with each join of a loop until the estimate itself fills the memory.
     """
-    path = work_dir(table.sparkSession, name)
+    return _written(table, work_dir(table.sparkSession, name), compression)
+
+
+def _written(table: DataFrame, path: str, compression: str = "snappy") -> DataFrame:
     table.write.parquet(path, compression=compression)
     return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+@contextmanager
+def scratch(spark: SparkSession, name: str) -> Iterator[Callable[..., DataFrame]]:
+    """A function like ``written`` for tables that are needed inside this block only; they are removed at its end."""
+    folder = work_dir(spark, name)
+    try:
+        yield lambda table, name, compression="snappy": _written(table, f"{folder}/{name}", compression)
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
