@@ -29,8 +29,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.llm.components import components, stars
+from barlake.llm.tables import scratch, written
 from barlake.llm.words import _BASE, blocks, find_words, hash_runs, hash_words, mix
-from barlake.session import work_dir
 
 #: Shingles of a neighbourhood that two blocks hold together, about 100 MB with their texts.
 BLOCK_SHINGLES = 2_000_000
@@ -71,20 +71,23 @@ def size_levels(percent: int, most: int = 1 << 40) -> list[int]:
 def cells(shingles: np.ndarray, percent: int, levels: list[int]) -> np.ndarray:
     """Keys of which two linked, unequal sets share at least one.
 
-    Linked sets of at most ``n`` shingles differ in at most ``2 * n * (100 - percent) / (100 + percent)``, so
-    of one more group than that at least one is equal in both. So many of a set's groups have keys, the first
-    ones in an order that is the same for all sets: larger groups first, then by their hashes. Of two linked
-    sets take the one whose last key comes earlier in that order. One of its groups is equal in the other
-    set, and has a key there too, as that set's keys go on further. Groups of few shingles, which sets share
-    by a common phrase, come last.
+    Linked sets of ``a`` and ``b`` shingles differ in at most ``(a + b) * (100 - percent) / (100 + percent)``, so
+    of one more group than that at least one is equal in both. So many of a set's groups have keys, for the
+    largest ``b`` that it may link with, and the first ones in an order that is the same for all sets: larger
+    groups first, then by their hashes. Of two linked sets take the one whose last key comes earlier in that
+    order. One of its groups is equal in the other set, and has a key there too, as that set's keys go on
+    further. Groups of few shingles, which sets share by a common phrase, come last.
     """
-    level = int(np.searchsorted(levels, len(shingles), "right")) - 1
+    size = len(shingles)
+    level = int(np.searchsorted(levels, size, "right")) - 1
     keys = []
     for tag in (level, level + 1):  # the level of the larger set of a pair
-        differences = 2 * (levels[tag + 1] - 1) * (100 - percent) // (100 + percent)
-        if not differences:
+        most = levels[tag + 1] - 1
+        partner = min(most, size * 100 // percent)
+        differences = (size + partner) * (100 - percent) // (100 + percent)
+        if not differences or partner < levels[tag]:
             continue
-        count = int(_SPARE * (differences + 1)) + 1
+        count = int(_SPARE * (2 * most * (100 - percent) // (100 + percent) + 1)) + 1
         groups = (shingles % np.uint64(count)).astype(np.int64)
         sizes = np.bincount(groups, minlength=count)
         own = mix(_sums(shingles, groups, count) + np.arange(count, dtype=np.uint64) * _BASE)
@@ -168,8 +171,10 @@ def _possible(near: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
 
     Only pairs that never shared a cell with others are judged: in larger cells an edge stands for all members.
     """
-    known = sketches.filter("spread is not null").groupBy("node").agg(F.first("spread").alias("spread"), F.first("n_shingles").alias("n"))
     pairs = near.filter("members = 2")
+    ends = pairs.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    known = sketches.filter("spread is not null").join(ends, "node", "left_semi")
+    known = known.groupBy("node").agg(F.first("spread").alias("spread"), F.first("n_shingles").alias("n"))
     for end in ("src", "dst"):
         pairs = pairs.join(known.select(F.col("node").alias(end), F.col("spread").alias(f"{end}_spread"), F.col("n").alias(f"{end}_n")), end)
     smaller = F.zip_with("src_spread", "dst_spread", lambda a, b: F.least(a, b))
@@ -216,21 +221,22 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         return pa.table({"src": nodes[pairs[:, 0]], "dst": nodes[pairs[:, 1]]})
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    path = work_dir(spark, "sketches")
-    texts.mapInArrow(sketch, "doc_id bigint, n_shingles bigint, node bigint, cells array<bigint>, spread array<int>").write.parquet(path)
-    sketches = spark.read.parquet(path)
-
-    cell = sketches.select(F.explode("cells").alias("cell"), "node")
-    group = Window.partitionBy("cell")
-    first, members = F.first("node").over(group.orderBy("node")), F.count("*").over(group)
-    near = cell.select(first.alias("src"), F.col("node").alias("dst"), members.alias("members")).filter("src <> dst")
-    near = near.groupBy("src", "dst").agg(F.max("members").alias("members"))
+    schema = "doc_id bigint, n_shingles bigint, node bigint, cells array<bigint>, spread array<int>"
+    with scratch(spark, "cells") as write:
+        sketches = write(texts.mapInArrow(sketch, schema), "sketches")
+        cell = sketches.select(F.explode("cells").alias("cell"), "node")
+        group = Window.partitionBy("cell")
+        first, members = F.first("node").over(group.orderBy("node")), F.count("*").over(group)
+        near = cell.select(first.alias("src"), F.col("node").alias("dst"), members.alias("members")).filter("src <> dst")
+        near = written(near.groupBy("src", "dst").agg(F.max("members").alias("members")), "near")
+        sketches = written(sketches.drop("cells"), "sketches")
     around = components(stars(_possible(near, sketches, percent))).withColumnRenamed("label", "around")
 
     one = sketches.filter("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
     members = one.join(around, "node")
     blocks_of = members.groupBy("around").agg(F.ceil(2 * F.sum("n") / BLOCK_SHINGLES).cast("int").alias("n_blocks"))
     members = members.join(blocks_of, "around").withColumn("block", F.pmod("node", "n_blocks").cast("int"))
+    members = written(members, "members")  # where they are few, by their true size, texts are not shuffled to find them
     others = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
     low, high = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
     placed = texts.join(members, "doc_id").select("node", "text", "around", "block", others.alias("other"))
@@ -249,4 +255,5 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 def keep_one(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` without those that ``near_duplicates`` groups with a smaller ``doc_id``."""
     copies = near_duplicates(docs, size, percent).filter("component_id <> doc_id").select("doc_id").distinct()
+    copies = written(copies, "copies")  # with its true size known, texts are shuffled only if there are many
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from barlake.llm import near_duplicates
@@ -83,3 +84,18 @@ def test_one_of_each_group_stays(spark):
 
 def test_empty_table(spark):
     assert near_duplicates.keep_one(documents(spark, [])).collect() == []
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+def test_linked_sets_share_a_cell(percent):
+    numbers = np.random.default_rng(percent)
+    levels = near_duplicates.size_levels(percent)
+    for n in [*range(1, 40), 400, 401, 499, 500, 624, 625]:
+        for extra in {0, n * (100 - percent) // 200, n * (100 - percent) // 100}:
+            shared = numbers.integers(0, 2**63, n - extra, dtype=np.uint64)
+            for own in (extra, 0):  # the other set has as many of its own as the link allows
+                most = max(0, len(shared) * 100 // percent - len(shared) - own)
+                a, b = (np.unique(np.append(shared, numbers.integers(0, 2**63, k, dtype=np.uint64))) for k in (own, most))
+                linked = 100 * len(shared) >= percent * (len(shared) + own + most)
+                if linked and own + most:
+                    assert np.intersect1d(*(near_duplicates.cells(s, percent, levels) for s in (a, b))).size
