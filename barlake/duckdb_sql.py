@@ -699,3 +699,21 @@ TRADE_LOG_SQL = CROSSOVER_BACKTEST_SQL[:CROSSOVER_BACKTEST_SQL.index("SELECT tic
 SELECT ticker, entry_date, entry_close, exit_date, exit_close, sell_date IS NOT NULL AS closed, ret AS trade_return
 FROM exits
 """
+
+WEEKLY_BARS_SQL = _BASE + """
+SELECT DISTINCT ticker, CAST(date_trunc('week', date) AS DATE) AS week, first_value(open) OVER w AS open, max(high) OVER w AS high,
+  min(low) OVER w AS low, last_value(close) OVER w AS close, last_value(adj_close) OVER w AS adj_close,
+  CAST(sum(volume) OVER w AS BIGINT) AS volume, count(*) OVER w AS n_bars
+FROM prices
+WINDOW w AS (PARTITION BY ticker, date_trunc('week', date) ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"""
+
+SUSPECT_BARS_SQL = _BASE + """
+, near AS (SELECT *, lag(close) OVER w AS before, lead(close) OVER w AS after FROM prices WINDOW w AS (PARTITION BY ticker ORDER BY date))
+SELECT ticker, date, 'NOT_POSITIVE' AS rule, open, high, low, close, adj_close FROM near
+WHERE open <= 0 OR high <= 0 OR low <= 0 OR close <= 0 OR adj_close <= 0
+UNION ALL
+SELECT ticker, date, 'OUT_OF_RANGE', open, high, low, close, adj_close FROM near
+WHERE high < low OR open NOT BETWEEN low AND high OR close NOT BETWEEN low AND high
+UNION ALL
+SELECT ticker, date, 'LONE_JUMP', open, high, low, close, adj_close FROM near
+WHERE close > 2 * greatest(before, after) AND before + after IS NOT NULL OR close < least(before, after) / 2 AND before + after IS NOT NULL"""

@@ -460,3 +460,13 @@ def wide_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the wide download into the stored prices as one daily run, and return the price table."""
     m = Market(spark, folder)
     return run_wide_ingest(spark, m.wide, m.stored, work_dir(spark, "wide-ingest"), "2026-01-01 12:30:00").read_prices(spark)
+
+
+def weekly_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily bars rolled up into one bar per ticker and week."""
+    return history.weekly_bars(Market(spark, folder).prices)
+
+
+def suspect_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Bars whose values cannot be right, with the rule that each breaks."""
+    return history.suspect_bars(Market(spark, folder).prices)

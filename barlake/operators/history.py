@@ -1,4 +1,4 @@
-"""How the price table came to be: versions of each bar, past snapshots and missing days.
+"""How the price table came to be: versions of each bar, past snapshots, missing days, weeks and suspect values.
 
 Each bar's deliveries are compared within its own (ticker, date), so groups hold as many rows as one bar
 has deliveries. Past snapshots are worked out only for days on which something landed for a ticker, from
@@ -107,3 +107,35 @@ def stamped_metrics(prices: DataFrame) -> DataFrame:
     w = Window.partitionBy("ticker").orderBy("date")
     measured = compute_metrics(prices, keep=("fetched_at",))
     return measured.withColumn("computed_at", F.max("fetched_at").over(w)).drop("fetched_at")
+
+
+def weekly_bars(prices: DataFrame) -> DataFrame:
+    """One bar per ticker and week from Monday to Sunday, with the number of daily bars in it.
+
+    Open is that of the first day and the closes are those of the last, null where these are null.
+    """
+    first = F.min(F.struct("date", "open"))
+    last = F.max(F.struct("date", "close", "adj_close"))
+    return prices.groupBy("ticker", F.trunc("date", "week").alias("week")).agg(
+        first["open"].alias("open"), F.max("high").alias("high"), F.min("low").alias("low"), last["close"].alias("close"),
+        last["adj_close"].alias("adj_close"), F.sum("volume").alias("volume"), F.count("*").alias("n_bars"),
+    )
+
+
+def suspect_bars(prices: DataFrame) -> DataFrame:
+    """Bars with values that cannot be right, once for each rule that they break.
+
+    NOT_POSITIVE: a price of zero or less. OUT_OF_RANGE: high below low, or open or close outside them.
+    LONE_JUMP: a close more than twice, or less than half, both that of the bar before and that of the next.
+    A comparison with a null breaks no rule.
+    """
+    values = ["open", "high", "low", "close", "adj_close"]
+    w = Window.partitionBy("ticker").orderBy("date")
+    bars = prices.select(*KEY, *values, F.lag("close").over(w).alias("before"), F.lead("close").over(w).alias("after"))
+    opened, high, low, close, _, before, after = (F.col(c) for c in [*values, "before", "after"])
+    not_positive = F.least(*values) <= 0
+    out_of_range = (high < low) | (opened < low) | (opened > high) | (close < low) | (close > high)
+    jump = ((close > 2 * before) & (close > 2 * after)) | ((2 * close < before) & (2 * close < after))
+    rules = {"NOT_POSITIVE": not_positive, "OUT_OF_RANGE": out_of_range, "LONE_JUMP": jump}
+    broken = F.array_compact(F.array(*[F.when(found, F.lit(rule)) for rule, found in rules.items()]))
+    return bars.select(*KEY, F.explode(broken).alias("rule"), *values)

@@ -103,3 +103,23 @@ def test_labels(spark):
         ("$1234.50", "+0.50%", None, "70.0", "+1500.00%", "50.0"), ("$0.07", "+0.00%", "1.20%", None, None, None),
         ("$10000000.00", "-12.00%", "0.00%", "5.3", "-3.46%", "50.0"),
     ]
+
+
+def test_weeks_run_from_monday_to_sunday(spark):
+    days = [dt.date(2024, 12, 29), dt.date(2024, 12, 30), dt.date(2025, 1, 2), dt.date(2025, 1, 5)]  # Sunday, Monday, Thursday, Sunday
+    values = [(1.0, 2.0, 0.5, 1.5), (None, 3.0, 2.0, 2.5), (9.0, None, None, 4.0), (5.0, 6.0, 1.0, 5.5)]
+    rows = [("AAA", d, *v, v[3], 10, at(0)) for d, v in zip(days, values)]
+    found = sorted(tuple(r) for r in history.weekly_bars(spark.createDataFrame(rows, PRICES)).collect())
+    assert found == [
+        ("AAA", dt.date(2024, 12, 23), 1.0, 2.0, 0.5, 1.5, 1.5, 10, 1),
+        ("AAA", dt.date(2024, 12, 30), None, 6.0, 1.0, 5.5, 5.5, 30, 3),
+    ]
+
+
+def test_suspect_bars_break_each_rule(spark):
+    values = [(10.0, 10.0, 10.0, 10.0), (21.0, 21.0, 21.0, 21.0), (10.0, 10.0, 10.0, 10.0), (20.0, 20.0, 20.0, 20.0), (10.0, 9.0, 11.0, 10.0), (None, None, 12.0, 10.0), (0.0, 10.0, 0.0, 4.0), (None, 10.0, None, 10.0), (99.0, 99.0, 99.0, 99.0)]
+    rows = [("AAA", day(n), *v, v[3], 10, at(0)) for n, v in enumerate(values)]
+    found = history.suspect_bars(spark.createDataFrame(rows, PRICES)).collect()
+    assert sorted((r.date, r.rule) for r in found) == [
+        (day(1), "LONE_JUMP"), (day(4), "OUT_OF_RANGE"), (day(5), "OUT_OF_RANGE"), (day(6), "LONE_JUMP"), (day(6), "NOT_POSITIVE"),
+    ]
