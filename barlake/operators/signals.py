@@ -7,10 +7,15 @@ rather than any self-join, and the backtest aggregates the per-trade log.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def is_above(fast: str, slow: str, places: int = 8) -> Column:
+    """Whether the fast average lies above the slow one, NULL if either is missing."""
+    return F.round(fast, places) > F.round(slow, places)
+
+
 def crossover_signals(joined: DataFrame, fast: str = "sma_10", slow: str = "sma_50", places: int = 8, keys: tuple[str, ...] = ("ticker",)) -> DataFrame:
     """BUY when the fast average moves above the slow one, SELL when it moves back.
 
@@ -19,7 +24,7 @@ def crossover_signals(joined: DataFrame, fast: str = "sma_10", slow: str = "sma_
     ticker's first remaining row never signals. ``keys`` tell apart series of one ticker.
     """
     rows = joined.filter(F.col(fast).isNotNull() & F.col(slow).isNotNull())
-    above = F.round(fast, places) > F.round(slow, places)
+    above = is_above(fast, slow, places)
     w = Window.partitionBy(*keys).orderBy("date")
     with_above = rows.select(*keys, "date", "close", fast, slow, above.alias("above"))
     prev = F.lag("above").over(w)
@@ -62,14 +67,15 @@ def trade_log(signals: DataFrame, keys: tuple[str, ...] = ("ticker",)) -> DataFr
     is a SELL or nothing; each BUY is paired with it by ``lead`` over the
     signal rows of its ticker, never by a self-join.
     """
-    rest = Window.partitionBy(*keys).orderBy("date").rowsBetween(
-        Window.currentRow, Window.unboundedFollowing
+    # the whole series: a frame that starts at each row would be read anew for every row
+    series = Window.partitionBy(*keys).orderBy("date").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing
     )
     ordered = Window.partitionBy(*keys).orderBy("date")
     marked = signals.select(
         *keys, "date", "close", "signal",
-        F.last("date").over(rest).alias("last_date"),
-        F.last("close").over(rest).alias("last_close"),
+        F.last("date").over(series).alias("last_date"),
+        F.last("close").over(series).alias("last_close"),
     ).filter(F.col("signal").isNotNull())
     buys = marked.select(
         "*",

@@ -7,8 +7,8 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlake.operators.indicators import series_window, trailing
-from barlake.operators.signals import crossover_backtest, crossover_signals
+from barlake.operators.indicators import series_window, with_trailing_means
+from barlake.operators.signals import crossover_backtest, crossover_signals, is_above
 
 FAST, SLOW = (5, 10, 20, 50), (20, 50, 100, 200)
 HORIZONS = (1, 5, 10, 20)
@@ -20,14 +20,19 @@ INPUTS = ["volatility_30d", "volatility_7d", "usual_vol", "market_vol"]
 def crossover_sweep(prices: DataFrame, fast: tuple[int, ...] = FAST, slow: tuple[int, ...] = SLOW) -> DataFrame:
     """The crossover backtest for every pair of average lengths with ``fast < slow``, ranked for each ticker.
 
-    All averages come from one pass over a ticker's bars. The pairs stay with their ticker, so that signals
-    and trades need no further shuffle.
+    All averages come from one pass over a ticker's bars. Of each pair only the bars around a change of the averages'
+    order go on, and those next to a gap or an end: the others neither signal nor value a trade.
     """
     w = series_window()
-    means = {n: trailing(F.col("close"), n, F.avg, w).alias(f"mean_{n}") for n in sorted({*fast, *slow})}
-    bars = prices.select("ticker", "date", "close", *means.values())
-    pairs = [F.struct(F.lit(a).alias("fast"), F.lit(b).alias("slow"), F.col(f"mean_{a}").alias("a"), F.col(f"mean_{b}").alias("b")) for a in fast for b in slow if a < b]
-    settings = bars.select("ticker", "date", "close", F.explode(F.array(*pairs)).alias("pair")).select("ticker", "date", "close", "pair.*")
+    bars = with_trailing_means(prices.select("ticker", "date", "close"), "close", sorted({*fast, *slow}), w)
+    lengths = [(a, b) for a in fast for b in slow if a < b]
+    pairs = F.array(*[F.struct(F.lit(a).alias("fast"), F.lit(b).alias("slow"), F.col(f"mean_{a}").alias("a"), F.col(f"mean_{b}").alias("b")) for a, b in lengths])
+    above = F.array(*[is_above(f"mean_{a}", f"mean_{b}") for a, b in lengths])
+    bars = bars.select("ticker", "date", "close", pairs.alias("pairs"), above.alias("above"))
+    bars = bars.select("*", F.lag("above").over(w).alias("before"), F.lead("above").over(w).alias("after"))
+    now, before, after = F.col("above"), F.col("before"), F.col("after")
+    needed = F.filter("pairs", lambda _, i: now[i].isNotNull() & (~now[i].eqNullSafe(before[i]) | after[i].isNull()))
+    settings = bars.select("ticker", "date", "close", F.explode(needed).alias("pair")).select("ticker", "date", "close", "pair.*")
     keys = ("ticker", "fast", "slow")
     tested = crossover_backtest(crossover_signals(settings, "a", "b", keys=keys), keys)
     best = Window.partitionBy("ticker").orderBy(F.desc(F.round("total_return", 8)), "fast", "slow")

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from barlake import jobs
 from barlake.operators import studies
-from barlake.operators.indicators import compute_metrics
+from barlake.operators.indicators import compute_metrics, series_window, with_trailing_means
+from barlake.operators.signals import crossover_signals
 from barlake.session import work_dir
 from tests.conftest import data_dir
 from tests.test_definitions import bars, day
@@ -34,6 +35,25 @@ def test_sweep_by_hand(spark):
     assert by[1, 2].n_trades == 2 and by[1, 2].total_return == pytest.approx(4 / 4 * 8 / 8 - 1) and set(by) == {(1, 2), (1, 3), (2, 3)}
 
 
+def test_long_averages_from_short_sums(spark):
+    closes = [float(i * i % 17) for i in range(40)]
+    rows = bars(spark, closes).withColumn("close", F.when(F.col("date") != day(12), F.col("close")))
+    found = with_trailing_means(rows.select("ticker", "date", "close"), "close", (1, 3, 7, 16), series_window()).orderBy("date").collect()
+    closes[12] = None
+    for i, r in enumerate(found):
+        for n in (1, 3, 7, 16):
+            last = closes[max(0, i + 1 - n) : i + 1]
+            assert r[f"mean_{n}"] == (pytest.approx(mean(last)) if len(last) == n and None not in last else None)
+
+
+def test_a_sweep_hands_on_few_bars_and_reads_each_series_once(spark, monkeypatch):
+    handed = []
+    monkeypatch.setattr(studies, "crossover_signals", lambda rows, *a, **k: handed.append(rows) or crossover_signals(rows, *a, **k))
+    found = studies.crossover_sweep(bars(spark, [10 + (i // 40) % 2 * 5 for i in range(200)]), (1,), (2,))
+    assert [r.n_trades for r in found.collect()] == [2] and handed[0].count() < 15
+    assert "currentrow$(), unboundedfollowing$()" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_event_returns(spark):
     prices = bars(spark, [10, 11, 12, 9]).unionByName(bars(spark, [100, 110, 110, 99], "^TMX")).unionByName(bars(spark, [5, 4, 3, 6], "BBB"))
     events = [("AAA", day(0), "BUY"), ("BBB", day(1), "BUY"), ("AAA", day(1), None), ("^TMX", day(0), "SELL"), ("BBB", day(2), "SELL")]
