@@ -133,6 +133,19 @@ def test_correlation_example_and_flat_series(spark):
     assert out[("A", "C")].corr is None and out[("B", "C")].corr is None
 
 
+def test_correlation_cuts_a_large_universe_into_blocks_and_finishes_pairs_there(spark, monkeypatch):
+    monkeypatch.setattr(correlation, "BLOCK_TICKERS", 4)
+    monkeypatch.setattr(correlation, "STRIP_TICKERS", 2)
+    rows = [(f"T{t:02d}", DAY0 + dt.timedelta(days=97 * d), math.sin(t * d + t)) for t in range(15) for d in range(t % 3, 12)]
+    rets = spark.createDataFrame(rows, "ticker string, date date, ret double")
+    pairs = correlation.return_correlation(rets)
+    assert "HashAggregate" not in pairs._jdf.queryExecution().executedPlan().toString()  # pairs are not shuffled again
+    got = {(r.ticker_a, r.ticker_b): (r.n_dates, r.corr) for r in pairs.collect()}
+    whole = {(r.ticker_a, r.ticker_b): (r.n_dates, r.corr) for r in correlation.return_correlation(rets, n_blocks=1).collect()}
+    assert len(got) == 15 * 14 // 2 and got.keys() == whole.keys()
+    assert all(got[k] == (n, pytest.approx(r)) for k, (n, r) in whole.items())
+
+
 def test_correlation_matches_brute_force_over_uneven_calendars(spark):
     import random
 
