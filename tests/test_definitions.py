@@ -146,6 +146,13 @@ def test_correlation_cuts_a_large_universe_into_blocks_and_finishes_pairs_there(
     assert all(got[k] == (n, pytest.approx(r)) for k, (n, r) in whole.items())
 
 
+def test_each_pair_counts_for_both_tickers_and_is_found_once(spark):
+    pairs = spark.createDataFrame([("A", "B", 9, 0.05), ("A", "C", 9, 0.5)], "ticker_a string, ticker_b string, n_dates long, corr double")
+    both = correlation.mirrored(pairs.mapInArrow(lambda batches: batches, pairs.schema))
+    assert both._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    assert sorted((r.ticker, r.peer) for r in both.collect()) == [("A", "B"), ("A", "C"), ("B", "A"), ("C", "A")]
+
+
 def test_correlation_matches_brute_force_over_uneven_calendars(spark):
     import random
 
