@@ -10,6 +10,7 @@ from barlake import jobs, schemas
 from barlake.plans import pipeline
 from barlake.plans.market import Market
 from barlake.plans.pipeline import run_ingest
+from barlake.plans.store import unseen
 from barlake.sources import database, tables
 from tests.conftest import data_dir
 
@@ -111,3 +112,11 @@ def test_a_wide_download_is_merged_once(spark, tmp_path):
     pipeline.run_wide_ingest(spark, wide.select("date", "x_ns"), stored, root, "2024-01-07 12:30:00")
     assert sorted(store.read_prices(spark).collect()) == sorted(before)
     assert spark.read.parquet(store.audit).filter("status = 'FAILED'").first().tickers == "X.NS"
+
+
+def test_new_keys_are_compared_only_with_keys_near_them(spark):
+    table = spark.range(1000).selectExpr("id as batch_id", "'a' as ticker")
+    rows = spark.createDataFrame([(5, "a", 1), (5, "b", 2), (2000, "a", 3)], "batch_id long, ticker string, n int")
+    new = unseen(rows, table, ["batch_id", "ticker"])
+    assert sorted(r.n for r in new.collect()) == [2, 3]
+    assert "LeftSemi" in new._jdf.queryExecution().executedPlan().toString()
