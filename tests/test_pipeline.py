@@ -7,7 +7,8 @@ import datetime as dt
 import pytest
 
 from barlake import jobs, schemas
-from barlake.plans import pipeline
+from barlake.operators import feed as feed_ops
+from barlake.plans import pipeline, store as tables_of
 from barlake.plans.market import Market
 from barlake.plans.pipeline import run_ingest
 from barlake.plans.store import unseen
@@ -120,3 +121,11 @@ def test_new_keys_are_compared_only_with_keys_near_them(spark):
     new = unseen(rows, table, ["batch_id", "ticker"])
     assert sorted(r.n for r in new.collect()) == [2, 3]
     assert "LeftSemi" in new._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_feed_is_not_shuffled_to_find_unreadable_groups_that_are_known(spark, tmp_path):
+    feed = tables.read_bar_feed(spark, data_dir("sf0.001"))
+    bad = tables_of.materialise(spark, feed_ops.unreadable_groups(feed), str(tmp_path))
+    clean = feed_ops.clean_bars(feed, dedupe=False, bad=bad)
+    assert "BroadcastHashJoin" in clean._jdf.queryExecution().executedPlan().toString()
+    _same(clean, feed_ops.clean_bars(feed, dedupe=False))
