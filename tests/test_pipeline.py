@@ -129,3 +129,11 @@ def test_a_feed_is_not_shuffled_to_find_unreadable_groups_that_are_known(spark,
     clean = feed_ops.clean_bars(feed, dedupe=False, bad=bad)
     assert "BroadcastHashJoin" in clean._jdf.queryExecution().executedPlan().toString()
     _same(clean, feed_ops.clean_bars(feed, dedupe=False))
+
+
+def test_a_repeated_run_writes_no_bars_again(spark, tmp_path):
+    folder, root = data_dir("sf0.001"), str(tmp_path / "store")
+    for _ in range(2):
+        store = run_ingest(spark, folder, root)
+    runs = {r.run: r["count"] for r in spark.read.parquet(store.prices).groupBy("run").count().collect()}
+    assert set(runs) == {0, 1}  # the stored bars and those of the first run
