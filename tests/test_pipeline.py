@@ -8,6 +8,7 @@ import pytest
 
 from barlake import jobs, schemas
 from barlake.operators import feed as feed_ops
+from barlake.operators.indicators import compute_metrics
 from barlake.plans import pipeline, store as tables_of
 from barlake.plans.market import Market
 from barlake.plans.pipeline import run_ingest
@@ -137,3 +138,13 @@ def test_a_repeated_run_writes_no_bars_again(spark, tmp_path):
         store = run_ingest(spark, folder, root)
     runs = {r.run: r["count"] for r in spark.read.parquet(store.prices).groupBy("run").count().collect()}
     assert set(runs) == {0, 1}  # the stored bars and those of the first run
+
+
+def test_refreshed_metrics_need_only_the_bars_they_look_back_on(spark):
+    first = dt.date(2020, 1, 1)
+    rows = [("AAA", first + dt.timedelta(days=k), *[float(k % 17 + 1)] * 5, k, None, None, True, 0) for k in range(700)]
+    bars = spark.createDataFrame(rows, pipeline.STORED_PRICES)
+    changed = bars.filter("date >= '2021-11-01'").select("ticker", "date")
+    found = pipeline.refresh_metrics(bars, changed)
+    _same(found.select(*schemas.METRICS.fieldNames()), compute_metrics(bars).filter("date >= '2021-11-01'"))
+    assert found.filter("sma_200 is null").count() == 0 < found.count()
