@@ -148,3 +148,9 @@ def test_refreshed_metrics_need_only_the_bars_they_look_back_on(spark):
     found = pipeline.refresh_metrics(bars, changed)
     _same(found.select(*schemas.METRICS.fieldNames()), compute_metrics(bars).filter("date >= '2021-11-01'"))
     assert found.filter("sma_200 is null").count() == 0 < found.count()
+
+
+def test_bars_are_written_once(spark, tmp_path):
+    folder, store = data_dir("sf0.001"), run_ingest(spark, data_dir("sf0.001"), str(tmp_path / "store"))
+    staged = sum(spark.read.parquet(str(p)).count() for p in (tmp_path / "store" / "_staging").iterdir())
+    assert staged < jobs.final_prices(spark, folder).count() / 2
