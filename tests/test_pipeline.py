@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from barlake import jobs, schemas
+from barlake import jobs, schemas, session
 from barlake.operators import feed as feed_ops
 from barlake.operators.indicators import compute_metrics
 from barlake.plans import pipeline, store as tables_of
@@ -154,3 +154,11 @@ def test_bars_are_written_once(spark, tmp_path):
     folder, store = data_dir("sf0.001"), run_ingest(spark, data_dir("sf0.001"), str(tmp_path / "store"))
     staged = sum(spark.read.parquet(str(p)).count() for p in (tmp_path / "store" / "_staging").iterdir())
     assert staged < jobs.final_prices(spark, folder).count() / 2
+
+
+def test_rows_are_dealt_over_as_many_tasks_as_their_number_asks_for(spark, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 100)
+    assert session.spread(spark.range(10), 5000, "id").rdd.getNumPartitions() == 51
+    plan = jobs.batch_window_metrics(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    tasks = tables.read_bar_feed(spark, data_dir("sf0.001")).count() // 100 + 1
+    assert plan.count(f", {tasks}), REPARTITION_BY_NUM") >= 2
