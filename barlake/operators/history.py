@@ -14,6 +14,7 @@ from barlake.functions.columns import any_differs, exchange, utc_text
 from barlake.operators.indicators import compute_metrics
 from barlake.operators.reports import snapshot_rows
 from barlake.schemas import BAR_VALUES, KEY
+from barlake.session import spread
 
 #: Bars that the indicators of a snapshot look back on, the latest included.
 SNAPSHOT_BARS = 50
@@ -38,11 +39,11 @@ def bar_versions(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     return changed.select(*KEY, version, "batch_id", *BAR_VALUES, "valid_from", until)
 
 
-def known_closes(stored: DataFrame, clean: DataFrame, batches: DataFrame) -> DataFrame:
+def known_closes(stored: DataFrame, clean: DataFrame, batches: DataFrame, count: int) -> DataFrame:
     """``ticker, date, close, since, until``: which close of each bar was known from one run day to before another.
 
     Files count from the UTC day they landed on, and from the first run day at the earliest, as stored rows do.
-    Of what had landed the latest request wins.
+    Of what had landed the latest request wins. ``count`` is about the number of bars.
     """
     first_day = F.lit(batches.agg(F.min("as_of")).first()[0]).cast("date")
     landed = batches.select("batch_id", "requested_at", utc_text("landed_at", 10).cast("date").alias("since"))
@@ -50,7 +51,7 @@ def known_closes(stored: DataFrame, clean: DataFrame, batches: DataFrame) -> Dat
     rows = clean.select("batch_id", *KEY, "close").join(landed, "batch_id").select(*KEY, "since", order.alias("order"), "close")
     none = F.lit(None).cast(rows.schema["order"].dataType)
     rows = rows.unionByName(stored.select(*KEY, F.lit(None).cast("date").alias("since"), none.alias("order"), "close"))
-    rows = rows.withColumn("since", F.greatest("since", first_day))
+    rows = spread(rows.withColumn("since", F.greatest("since", first_day)), count, *KEY)
     best = rows.groupBy(*KEY, "since").agg(F.max(F.struct("order", "close")).alias("best"))
     w = Window.partitionBy(*KEY).orderBy("since")
     best = best.select(*KEY, "since", F.max("best").over(w).alias("best"))
@@ -64,7 +65,8 @@ def snapshot_history(stored: DataFrame, clean: DataFrame, batches: DataFrame) ->
     For each ticker and day with news its last bars known on that day are taken from one array of all its
     closes, which has as many entries as the ticker has bars and restatements.
     """
-    closes = known_closes(stored, clean, batches)
+    count = stored.count() + clean.count()
+    closes = spread(known_closes(stored, clean, batches, count), count, "ticker")
     bar = F.struct("date", "close", "since", "until")
     tickers = closes.groupBy("ticker").agg(F.sort_array(F.collect_list(bar), False).alias("bars"), F.collect_set("since").alias("days"))
     days = tickers.select("ticker", "bars", F.explode("days").alias("day"), F.array_sort("days").alias("days"))

@@ -8,6 +8,7 @@ import pytest
 
 from barlake import jobs, schemas, session
 from barlake.operators import feed as feed_ops
+from barlake.operators import history
 from barlake.operators.indicators import compute_metrics
 from barlake.plans import pipeline, store as tables_of
 from barlake.plans.market import Market
@@ -162,3 +163,10 @@ def test_rows_are_dealt_over_as_many_tasks_as_their_number_asks_for(spark, monke
     plan = jobs.batch_window_metrics(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     tasks = tables.read_bar_feed(spark, data_dir("sf0.001")).count() // 100 + 1
     assert plan.count(f", {tasks}), REPARTITION_BY_NUM") >= 2
+
+
+def test_past_snapshots_are_dealt_over_tasks_by_the_number_of_bars(spark, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 100)
+    market = Market(spark, data_dir("sf0.001"))
+    closes = history.known_closes(market.stored, market.clean, market.batches, 5000)
+    assert ", 51), REPARTITION_BY_NUM" in closes._jdf.queryExecution().executedPlan().toString()
