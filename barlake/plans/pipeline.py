@@ -34,6 +34,7 @@ from barlake.operators.indicators import compute_metrics, series_window
 from barlake.operators.wide import wide_columns, wide_to_long
 from barlake.plans import store
 from barlake.schemas import KEY
+from barlake.session import spread_if_large
 from barlake.sources import tables
 
 
@@ -146,10 +147,11 @@ def refresh_metrics(bars: DataFrame, changed: DataFrame) -> DataFrame:
     """Indicators of each changed ticker from its earliest changed date onward, with close and volume.
 
     ``bars`` are the rows of the stored price table. Bars before the change serve as context, as many as the
-    longest average needs. All steps go by ticker, so the bars are shuffled once.
+    longest average needs. All steps go by ticker, so the bars are shuffled once, to tasks that sort them in memory.
     """
-    start = changed.groupBy("ticker").agg(F.min("date").alias("_from"))
-    history = store.latest(bars.join(start.hint("merge"), "ticker"), KEY)
+    count = bars.count()
+    start = spread_if_large(changed.groupBy("ticker").agg(F.min("date").alias("_from")), count, "ticker")
+    history = store.latest(spread_if_large(bars, count, "ticker").join(start.hint("merge"), "ticker"), KEY)
     ahead = F.lead("date", CONTEXT_BARS).over(series_window())
     history = history.withColumn("_ahead", ahead).filter(F.col("_ahead").isNull() | (F.col("_ahead") >= F.col("_from")))
     metrics = compute_metrics(history, keep=("close", "volume", "_from"))

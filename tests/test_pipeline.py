@@ -170,3 +170,18 @@ def test_past_snapshots_are_dealt_over_tasks_by_the_number_of_bars(spark, monkey
     market = Market(spark, data_dir("sf0.001"))
     closes = history.known_closes(market.stored, market.clean, market.batches, 5000)
     assert ", 51), REPARTITION_BY_NUM" in closes._jdf.queryExecution().executedPlan().toString()
+
+
+def _tasks(spark, store) -> int:
+    """How many tasks of at most 100 rows the bars of the price table take."""
+    return spark.read.parquet(store.prices).count() // 100 + 1
+
+
+def test_refreshed_metrics_are_sorted_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    store = run_ingest(spark, data_dir("sf0.001"), str(tmp_path / "store"))
+    monkeypatch.setattr(session, "TASK_ROWS", 100)
+    bars = spark.read.schema(pipeline.STORED_PRICES).parquet(store.prices)
+    refreshed = pipeline.refresh_metrics(bars, bars.filter("changed"))
+    plan = refreshed._jdf.queryExecution().executedPlan().toString()
+    assert plan.count(f", {_tasks(spark, store)}), REPARTITION_BY_NUM") == 2
+    _same(refreshed.select(*schemas.METRICS.fieldNames()), jobs.compute_metrics(spark, data_dir("sf0.001")))
