@@ -98,10 +98,18 @@ class PriceStore:
     def read_prices(self, spark: SparkSession) -> DataFrame:
         return self.read_bars(spark).select(*schemas.PRICES.fieldNames())
 
-    def read_bars(self, spark: SparkSession, low: dt.date | None = None) -> DataFrame:
-        """The price table with all its columns, from the day ``low`` on if given."""
+    def count_bars(self, spark: SparkSession) -> int:
+        """The rows of the price table, replaced ones included; its jobs deal their rows over tasks by this number."""
+        return spark.read.schema(STORED_PRICES).parquet(self.prices).count()
+
+    def read_bars(self, spark: SparkSession, low: dt.date | None = None, count: int | None = None) -> DataFrame:
+        """The price table with all its columns, from the day ``low`` on if given.
+
+        ``count`` is the number of rows by which the tasks are sized; tables read with the same one join without a shuffle.
+        """
         rows = spark.read.schema(STORED_PRICES).parquet(self.prices)
-        return store.latest(rows if low is None else rows.filter(F.col("date") >= F.lit(low)), KEY)
+        rows = rows if low is None else rows.filter(F.col("date") >= F.lit(low))
+        return store.latest(spread_if_large(rows, self.count_bars(spark) if count is None else count, *KEY), KEY)
 
     def read_metrics(self, spark: SparkSession) -> DataFrame:
         rows = spark.read.schema(STORED_METRICS).parquet(self.metrics)
@@ -211,8 +219,10 @@ def apply_feed(
 
     run = store.last_run(spark, price_store.prices) + 1
     delivered = upsert.with_request_order(feed_ops.clean_bars(feed, dedupe=False, bad=bad), batches)
-    bars = upsert.latest_deliveries(delivered).select(*KEY, *schemas.BAR_VALUES, F.col("requested_at").alias("fetched_at"), "batch_id")
-    compared = compare_with_stored(bars, price_store.read_bars(spark, total.low))
+    count = (total.n or 0) + price_store.count_bars(spark)
+    latest = upsert.latest_deliveries(spread_if_large(delivered, count, *KEY))
+    bars = latest.select(*KEY, *schemas.BAR_VALUES, F.col("requested_at").alias("fetched_at"), "batch_id")
+    compared = compare_with_stored(bars, price_store.read_bars(spark, total.low, count))
     record_changes(compared.filter("is_later"), price_store, run)
     on_step("prices")
     changed = bring_up_to_date(spark, price_store, run)

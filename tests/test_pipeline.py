@@ -185,3 +185,12 @@ def test_refreshed_metrics_are_sorted_in_tasks_of_bounded_size(spark, tmp_path,
     plan = refreshed._jdf.queryExecution().executedPlan().toString()
     assert plan.count(f", {_tasks(spark, store)}), REPARTITION_BY_NUM") == 2
     _same(refreshed.select(*schemas.METRICS.fieldNames()), jobs.compute_metrics(spark, data_dir("sf0.001")))
+
+
+def test_deliveries_are_merged_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    folder = data_dir("sf0.001")
+    monkeypatch.setattr(session, "TASK_ROWS", 100)
+    store = run_ingest(spark, folder, str(tmp_path / "store"))
+    plan = store.read_prices(spark)._jdf.queryExecution().executedPlan().toString()
+    assert f", {_tasks(spark, store)}), REPARTITION_BY_NUM" in plan
+    _same(store.read_prices(spark), jobs.final_prices(spark, folder))
