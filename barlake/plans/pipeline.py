@@ -113,7 +113,7 @@ class PriceStore:
 
     def read_metrics(self, spark: SparkSession) -> DataFrame:
         rows = spark.read.schema(STORED_METRICS).parquet(self.metrics)
-        return store.latest(rows, KEY).select(*schemas.METRICS.fieldNames())
+        return store.latest(spread_if_large(rows, self.count_bars(spark), *KEY), KEY).select(*schemas.METRICS.fieldNames())
 
     def read_refreshed(self, spark: SparkSession) -> DataFrame:
         """What the latest run wrote to the metrics table, with the close and volume of each bar."""

@@ -194,3 +194,12 @@ def test_deliveries_are_merged_in_tasks_of_bounded_size(spark, tmp_path, monkeyp
     plan = store.read_prices(spark)._jdf.queryExecution().executedPlan().toString()
     assert f", {_tasks(spark, store)}), REPARTITION_BY_NUM" in plan
     _same(store.read_prices(spark), jobs.final_prices(spark, folder))
+
+
+def test_prices_and_metrics_join_as_they_are_read(spark, tmp_path, monkeypatch):
+    store = run_ingest(spark, data_dir("sf0.001"), str(tmp_path / "store"))
+    monkeypatch.setattr(session, "TASK_ROWS", 100)
+    both = store.read_prices(spark).join(store.read_metrics(spark), schemas.KEY)
+    plan = both._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count(f", {_tasks(spark, store)}), REPARTITION_BY_NUM"), plan.count("ENSURE_REQUIREMENTS")) == (2, 0)
+    assert both.count() == jobs.final_prices(spark, data_dir("sf0.001")).count()
