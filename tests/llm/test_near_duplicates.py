@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from barlake.llm import near_duplicates
+from barlake.llm.tables import likely
 from tests.llm.rows import documents, made_text, odd_texts, table, with_clashes
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -99,3 +100,10 @@ def test_linked_sets_share_a_cell(percent):
                 linked = 100 * len(shared) >= percent * (len(shared) + own + most)
                 if linked and own + most:
                     assert np.intersect1d(*(near_duplicates.cells(s, percent, levels) for s in (a, b))).size
+
+
+def test_few_rows_without_a_key_are_left_for_a_join(spark):
+    rows, keys = spark.range(-50_000, 50_000).selectExpr("id as doc_id", "'text' as text"), spark.range(-40_000, 40_000, 40).toDF("doc_id")
+    found = likely(rows, keys, "doc_id")
+    assert found.columns == rows.columns
+    assert found.join(keys, "doc_id").count() == 2000 <= found.count() < 2100
