@@ -7,7 +7,10 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -133,6 +136,27 @@ def test_correlation_example_and_flat_series(spark):
     assert out[("A", "C")].corr is None and out[("B", "C")].corr is None
 
 
+def test_correlation_of_two_blocks_takes_little_more_memory_than_their_returns():
+    tickers, days = 600, 1000
+    starts = pa.array(np.arange(tickers + 1) * days, pa.int32())
+    dates = pa.array(np.tile(np.arange(days), tickers), pa.int32()).cast(pa.date32())
+    rets = pa.array(np.random.default_rng(1).normal(size=tickers * days))
+    series = pa.record_batch({
+        "ticker": [f"T{k}" for k in range(tickers)],
+        "dates": pa.ListArray.from_arrays(starts, dates),
+        "rets": pa.ListArray.from_arrays(starts, rets),
+        "blk": pa.array(np.arange(tickers) % 2, pa.int32()),
+    })
+    tracemalloc.start()
+    try:
+        pairs = sum(b.num_rows for b in correlation._correlate_blocks((pa.scalar(0), pa.scalar(0), pa.scalar(1)), iter([series])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert pairs == (tickers // 2) ** 2
+    assert peak < 5 * rets.nbytes
+
+
 def test_correlation_cuts_a_large_universe_into_blocks_and_finishes_pairs_there(spark, monkeypatch):
     monkeypatch.setattr(correlation, "BLOCK_TICKERS", 4)
     monkeypatch.setattr(correlation, "STRIP_TICKERS", 2)
